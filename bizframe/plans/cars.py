@@ -402,3 +402,141 @@ def upsert_clients(current: DataFrame | None, sales_batch: DataFrame) -> DataFra
     added = dense_keys(fresh, ["__first_name_seen", "__first_line"], "id", start=int(start))
     return current.select("id", *keys).unionByName(
         added.select(F.col("id").cast("int").alias("id"), *keys))
+
+
+# --------------------------------------------------------------------------- SQL statements of the results
+# DuckDB SQL over the raw export table, written independently of the plans above.
+
+_FIELD = r'("(?:[^"]|"")*"|[^,"]*)'
+_LINE_PATTERN = "^" + ",".join([_FIELD] * 9) + "$"
+
+
+def _unq(name: str) -> str:
+    f = f"p.f.{name}"
+    return (f"CASE WHEN {f} = 'null' THEN NULL WHEN length({f}) >= 2 AND {f} LIKE '\"%\"' "
+            f"THEN replace(substr({f}, 2, length({f}) - 2), '\"\"', '\"') ELSE {f} END")
+
+
+def _initcap(s: str) -> str:
+    return (f"array_to_string(list_transform(regexp_extract_all({s}, '[\\pL\\pN]+|[^\\pL\\pN]+'), "
+            f"lambda r: CASE WHEN regexp_matches(r, '^[\\pL\\pN]') THEN upper(substr(r, 1, 1)) || lower(substr(r, 2)) "
+            f"ELSE r END), '')")
+
+
+CARS_BASE_SQL = f"""
+WITH p AS (
+  SELECT line_id, regexp_extract(line, '{_LINE_PATTERN}',
+         ['id','auto','gc','price','date','person_name','phone','discount','brand_origin']) AS f
+  FROM car_sales_csv WHERE line_no <> 1),
+sales AS (
+  SELECT line_id, CAST({_unq('id')} AS INTEGER) AS id, {_unq('auto')} AS auto,
+         CAST({_unq('gc')} AS DECIMAL(3,1)) AS gasoline_consumption,
+         CAST({_unq('price')} AS DECIMAL(9,2)) AS price, CAST({_unq('date')} AS DATE) AS date,
+         {_unq('person_name')} AS person_name, {_unq('phone')} AS phone,
+         CAST({_unq('discount')} AS SMALLINT) AS discount, {_unq('brand_origin')} AS brand_origin
+  FROM p),
+ck AS (
+  SELECT line_id, person_name, phone,
+         {_initcap("split_part(person_name, ' ', 1)")} AS first_name,
+         {_initcap("string_split(person_name, ' ')[-1]")} AS last_name
+  FROM sales),
+ckl AS (
+  SELECT *, CASE WHEN first_name IS NULL OR last_name IS NULL OR phone IS NULL THEN line_id END AS lone FROM ck),
+cg AS (
+  SELECT first_name, last_name, phone, lone, min(person_name) AS mn, min(line_id) AS ml
+  FROM ckl GROUP BY first_name, last_name, phone, lone),
+clients AS (
+  SELECT CAST(row_number() OVER (ORDER BY mn NULLS FIRST, ml) AS INTEGER) AS id,
+         first_name, last_name, phone, lone FROM cg),
+color AS (
+  SELECT CAST(row_number() OVER (ORDER BY color) AS SMALLINT) AS id, color FROM (
+    SELECT DISTINCT lower(string_split(auto, ' ')[-1]) AS color FROM sales WHERE auto IS NOT NULL)),
+country AS (
+  SELECT CAST(row_number() OVER (ORDER BY name) AS SMALLINT) AS id, name FROM (
+    SELECT DISTINCT upper(trim(brand_origin)) AS name FROM sales WHERE brand_origin IS NOT NULL)),
+brand AS (
+  SELECT CAST(row_number() OVER (ORDER BY name) AS SMALLINT) AS id, name, country FROM (
+    SELECT DISTINCT upper(split_part(s.auto, ' ', 1)) AS name, c.id AS country
+    FROM sales s LEFT JOIN country c ON upper(s.brand_origin) = c.name)),
+mp AS (
+  SELECT s.line_id, trim(list_last(string_split(split_part(s.auto, ',', 1), split_part(s.auto, ' ', 1)))) AS name,
+         b.id AS brand, CAST(s.gasoline_consumption AS FLOAT) AS gasoline_consumption
+  FROM sales s LEFT JOIN brand b ON upper(split_part(s.auto, ' ', 1)) = b.name),
+cars AS (
+  SELECT CAST(row_number() OVER (ORDER BY brand NULLS LAST, name NULLS FIRST, gasoline_consumption NULLS FIRST)
+              AS INTEGER) AS id, name, brand, gasoline_consumption
+  FROM (SELECT DISTINCT name, brand, gasoline_consumption FROM mp)),
+inv AS (
+  SELECT s.line_id AS source_line_id, m.id AS car, co.id AS color, cl.id AS client, s.price, s.discount, s.date
+  FROM sales s
+  JOIN mp ON mp.line_id = s.line_id
+  JOIN cars m ON m.name IS NOT DISTINCT FROM mp.name AND m.brand IS NOT DISTINCT FROM mp.brand
+             AND m.gasoline_consumption IS NOT DISTINCT FROM mp.gasoline_consumption
+  JOIN color co ON co.color = lower(string_split(s.auto, ' ')[-1])
+  JOIN ckl k ON k.line_id = s.line_id
+  JOIN clients cl ON cl.first_name IS NOT DISTINCT FROM k.first_name AND cl.last_name IS NOT DISTINCT FROM k.last_name
+               AND cl.phone IS NOT DISTINCT FROM k.phone AND cl.lone IS NOT DISTINCT FROM k.lone),
+invoice AS (
+  SELECT source_line_id, CAST(row_number() OVER (ORDER BY date NULLS FIRST, source_line_id) AS BIGINT) AS id,
+         car, color, client, price, discount, date FROM inv)
+"""
+
+LOAD_SQL = CARS_BASE_SQL + "SELECT line_id, id, auto, gasoline_consumption, price, date, person_name, phone, discount, brand_origin FROM sales"
+CLIENTS_SQL = CARS_BASE_SQL + "SELECT id, first_name, last_name, phone FROM clients"
+COLORS_SQL = CARS_BASE_SQL + "SELECT id, color FROM color"
+COUNTRIES_SQL = CARS_BASE_SQL + "SELECT id, name FROM country"
+BRANDS_SQL = CARS_BASE_SQL + "SELECT id, name, country FROM brand"
+MODELS_SQL = CARS_BASE_SQL + "SELECT id, name, brand, gasoline_consumption FROM cars"
+INVOICES_SQL = CARS_BASE_SQL + "SELECT * FROM invoice"
+BUILD_SQL = CARS_BASE_SQL + """
+SELECT 'clients' AS table_name, count(*) AS row_count FROM clients UNION ALL
+SELECT 'color', count(*) FROM color UNION ALL SELECT 'country', count(*) FROM country UNION ALL
+SELECT 'brand', count(*) FROM brand UNION ALL SELECT 'cars', count(*) FROM cars UNION ALL
+SELECT 'invoice', count(*) FROM invoice
+"""
+NULL_CONSUMPTION_PCT_SQL = CARS_BASE_SQL + """
+SELECT CAST(CAST(count(DISTINCT name) AS FLOAT) / CAST(100 AS FLOAT) AS FLOAT)
+       * CAST(count(DISTINCT CASE WHEN gasoline_consumption IS NULL THEN name END) AS FLOAT)
+       AS nulls_percentage_gasoline_consumption FROM cars
+"""
+_ROUND_MEAN = ("CAST(CAST((2 * sum(CAST(i.price * 100 AS HUGEINT)) + count(i.price)) // (2 * count(i.price)) "
+               "AS DOUBLE) / 100 AS DECIMAL(9,2))")
+AVG_PRICE_BRAND_YEAR_SQL = CARS_BASE_SQL + f"""
+SELECT b.name AS brand_name, CAST(year(i.date) AS INTEGER) AS year, {_ROUND_MEAN} AS price_avg
+FROM cars m LEFT JOIN invoice i ON i.car = m.id LEFT JOIN brand b ON b.id = m.brand
+GROUP BY b.name, year(i.date)
+"""
+AVG_PRICE_MONTH_SQL = CARS_BASE_SQL + f"""
+SELECT CAST(month(i.date) AS INTEGER) AS month, 2022 AS year, {_ROUND_MEAN} AS price_avg
+FROM invoice i WHERE year(i.date) = 2022 GROUP BY month(i.date)
+"""
+CARS_BY_CLIENT_SQL = CARS_BASE_SQL + """
+SELECT concat_ws(' ', c.first_name, c.last_name) AS person,
+       string_agg(b.name || ' ' || m.name, ', ' ORDER BY b.name, m.name) AS cars
+FROM invoice i JOIN clients c ON c.id = i.client JOIN cars m ON m.id = i.car JOIN brand b ON b.id = m.brand
+GROUP BY concat_ws(' ', c.first_name, c.last_name)
+"""
+PRICE_RANGE_ORIGIN_SQL = CARS_BASE_SQL + """
+, lp AS (
+  SELECT co.name AS brand_origin, CAST(i.price * 100 AS HUGEINT) AS cents, 100 - i.discount // 100 AS k
+  FROM invoice i JOIN cars m ON m.id = i.car JOIN brand b ON b.id = m.brand JOIN country co ON co.id = b.country)
+SELECT brand_origin,
+       CAST(CAST(max((2 * cents * 100 + k) // (2 * k)) AS DOUBLE) / 100 AS DECIMAL(9,2)) AS price_max,
+       CAST(CAST(min((2 * cents * 100 + k) // (2 * k)) AS DOUBLE) / 100 AS DECIMAL(9,2)) AS price_min
+FROM lp GROUP BY brand_origin
+"""
+CLIENTS_BY_PREFIX_SQL = CARS_BASE_SQL + """
+SELECT count(*) AS persons_from_usa_count FROM clients WHERE starts_with(phone, '+1')
+"""
+SALES_VIOLATIONS_SQL = CARS_BASE_SQL + """
+, d AS (SELECT id FROM sales WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)
+SELECT line_id, id, 'duplicate_id' AS rule FROM sales WHERE id IN (SELECT id FROM d)
+UNION ALL SELECT line_id, id, 'null_price' FROM sales WHERE price IS NULL
+UNION ALL SELECT line_id, id, 'null_person' FROM sales WHERE person_name IS NULL
+UNION ALL SELECT line_id, id, 'null_phone' FROM sales WHERE phone IS NULL
+UNION ALL SELECT line_id, id, 'bad_discount' FROM sales WHERE discount NOT BETWEEN 0 AND 100
+UNION ALL SELECT line_id, id, 'bad_auto' FROM sales WHERE auto IS NULL OR NOT contains(auto, ',')
+UNION ALL SELECT line_id, id, 'long_auto' FROM sales WHERE length(auto) > 30
+UNION ALL SELECT line_id, id, 'long_person' FROM sales WHERE length(person_name) > 150
+UNION ALL SELECT line_id, id, 'long_phone' FROM sales WHERE length(phone) > 25
+"""
