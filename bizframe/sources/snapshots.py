@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,18 +51,18 @@ def publish_snapshot(spark: SparkSession, root: str, tables: Mapping[str, DataFr
         df.write.mode("errorifexists").parquet(f"{base}/{name}")
         written[name] = spark.read.parquet(f"{base}/{name}")
     if checks is not None:
-        failed = []
-        for rule, violations in checks(written).items():
-            if violations.limit(1).count() > 0:
-                failed.append(rule)
-        if failed:
-            raise KeyCheckFailed(f"snapshot {snapshot} not published; broken rules: {', '.join(failed)}")
-    counts = None
-    for name, df in written.items():
-        row = df.agg(F.count(F.lit(1)).alias("row_count")).select(
+        probes = [violations.limit(1).select(F.lit(rule).alias("rule"))
+                  for rule, violations in checks(written).items()]
+        if probes:
+            # All rules are probed in one job; only the names of broken rules come back.
+            failed = [r["rule"] for r in reduce(DataFrame.unionByName, probes).collect()]
+            if failed:
+                raise KeyCheckFailed(f"snapshot {snapshot} not published; broken rules: {', '.join(failed)}")
+    counts = reduce(DataFrame.unionByName, [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(snapshot).alias("snapshot"), F.lit(name).alias("table_name"),
             F.lit(f"{base}/{name}").alias("path"), "row_count")
-        counts = row if counts is None else counts.unionByName(row)
+        for name, df in written.items()])
     counts.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{MANIFEST}")
     return (spark.read.parquet(f"{root.rstrip('/')}/{MANIFEST}")
             .where(F.col("snapshot") == snapshot).select("table_name", "row_count"))
