@@ -173,5 +173,15 @@ def clustered_write(logs: DataFrame, path: str, files: int | None = None) -> Dat
     return spark.read.parquet(path)
 
 
+CLUSTERED_WRITE_SQL = """
+SELECT visitor_uuid, user_id, event, datetime, log_date, log_id FROM user_logs
+"""
+STREAM_INGEST_SQL = """
+SELECT visitor_uuid, user_id, event, datetime, log_date, log_id,
+       CAST(date_trunc('quarter', log_date) AS DATE) AS quarter
+FROM user_logs WHERE log_date >= DATE '2021-01-01' AND log_date < DATE '2024-01-01'
+"""
+
+
 def clustered_write_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustered_write(read_table(spark, data_dir, "user_logs"), run_dir(spark, "user_logs_clustered"))
