@@ -345,7 +345,7 @@ tenure AS (
   GROUP BY r.cafe_name, m.manager_phone),
 sales AS (
   SELECT report_date AS date, cafe_name AS restaurant_name,
-         arg_max(avg_check, (received_at, coalesce(avg_check, -1e18))) AS avg_check
+         arg_max({{'v': avg_check}}, (received_at, coalesce(avg_check, -1e18))).v AS avg_check
   FROM cafe_daily_reports WHERE cafe_name IN (SELECT restaurant_name FROM rest)
   GROUP BY report_date, cafe_name)
 """
