@@ -20,22 +20,25 @@ def dense_keys(df: DataFrame, order: Sequence[str | Column], name: str = "id",
     """Add ``name`` numbering the rows ``start+1 .. start+n`` in ``order``.
 
     A global ``row_number`` would run in one task.  Instead the rows are
-    range-partitioned on the order and sorted inside each partition; one tiny
-    aggregate counts the rows of every partition, a running sum over those
-    counts (one row per partition) gives each partition its offset, and every
-    row adds its position inside the partition.  Only the per-partition counts
-    are broadcast, so the broadcast is bounded by the partition count, not the
-    data.  Give an order that is total (add a unique column as the last key)
-    when the ids must be the same on every run.
+    range-partitioned on the order, sorted inside each partition and tagged
+    with their partition and position; the tagged rows are checkpointed to
+    the shared checkpoint folder so that the count per partition and the
+    numbering read the very same rows (two separate range shuffles could
+    sample different bounds).  A running sum over the per-partition counts
+    (one row per partition) gives each partition its offset.  Only those
+    counts are broadcast, so the broadcast is bounded by the partition
+    count, not the data.  Give a total order (add a unique column as the
+    last key) when the ids must be the same on every run.
     """
     spark = df.sparkSession
     n_parts = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = _cols(order)
-    ranged = (df.repartitionByRange(n_parts, *order_cols)
+    tagged = (df.repartitionByRange(n_parts, *order_cols)
               .sortWithinPartitions(*order_cols)
               .withColumn(_PART, F.spark_partition_id())
-              .withColumn(_MONO, F.monotonically_increasing_id()))
-    sizes = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("__key_n"))
+              .withColumn(_MONO, F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    sizes = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("__key_n"))
     offsets = sizes.select(
         _PART,
         F.coalesce(F.sum("__key_n").over(
@@ -43,7 +46,7 @@ def dense_keys(df: DataFrame, order: Sequence[str | Column], name: str = "id",
         .alias("__key_off"))
     # monotonically_increasing_id puts the partition index in the upper 31 bits.
     local = F.col(_MONO) - F.shiftleft(F.col(_PART).cast("long"), 33)
-    return (ranged.join(F.broadcast(offsets), _PART)
+    return (tagged.join(F.broadcast(offsets), _PART)
             .withColumn(name, F.lit(start).cast("long") + F.col("__key_off") + local + 1)
             .drop(_PART, _MONO, "__key_off"))
 

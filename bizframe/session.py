@@ -34,8 +34,9 @@ def build_session(app_name: str = "bizframe", master: str | None = None,
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
+    # An existing session keeps its static settings; runtime SQL settings are applied.
     for key, value in conf.items():
-        if not key.startswith("spark.ui."):
+        if key.startswith("spark.sql."):
             spark.conf.set(key, value)
     return spark
 
