@@ -25,17 +25,19 @@ def not_in_count(left: DataFrame, col: str, values: DataFrame, value_col: str) -
 
     A NULL among the values makes every comparison unknown (count 0 unless the
     value set is empty); an empty value set keeps every row, NULLs included.
-    Planned as an anti join against the distinct non-NULL values plus a
-    one-row summary of the value set, never as a broadcast of the values.
+    The values are reduced to their distinct set once (which also tells
+    whether it is empty or holds a NULL); the left rows are read once through
+    an outer join against that set, never by broadcasting the raw values.
     """
-    summary = values.agg(
-        F.count(F.lit(1)).alias("__n_values"),
-        F.max(F.col(value_col).isNull().cast("int")).alias("__has_null"))
-    misses = left.join(values.where(F.col(value_col).isNotNull())
-                       .select(F.col(value_col).alias(col)).distinct(), col, "left_anti")
-    miss_count = misses.agg(F.count(F.when(F.col(col).isNotNull(), 1)).alias("__misses"))
-    all_count = left.agg(F.count(F.lit(1)).alias("__all"))
-    return (summary.crossJoin(miss_count).crossJoin(all_count)
+    distinct = values.select(F.col(value_col).alias("__v")).distinct()
+    summary = distinct.agg(F.count(F.lit(1)).alias("__n_values"),
+                           F.max(F.col("__v").isNull().cast("int")).alias("__has_null"))
+    probed = left.select(F.col(col).alias("__k")).join(
+        distinct.where(F.col("__v").isNotNull()), F.col("__k") == F.col("__v"), "left")
+    counts = probed.agg(
+        F.count(F.lit(1)).alias("__all"),
+        F.count(F.when(F.col("__k").isNotNull() & F.col("__v").isNull(), 1)).alias("__misses"))
+    return (summary.crossJoin(counts)
             .select(F.when(F.col("__n_values") == 0, F.col("__all"))
                     .when(F.col("__has_null") == 1, F.lit(0).cast("long"))
                     .otherwise(F.col("__misses")).alias("count")))
