@@ -155,3 +155,13 @@ def test_client_dimension_capitalises_and_keeps_phones_apart(spark):
     assert [g[1:] for g in got] == [("Anna-Maria", "O'Varra", "+1 1"), ("Bo", "Ek", "+7 3"),
                                     ("Bo", "Ek", "+7 2"), ("Dr.", "O'Varra", "+1 1"), ("X", "Y", None)]
     assert [g[0] for g in got] == [1, 2, 3, 4, 5]
+
+
+def test_expensive_share_counts_current_versions(spark):
+    schema = "object_id long, prices array<struct<price:decimal(9,2), date_begin:date, date_end:date>>"
+    rows = [(1, [(Decimal("1500.00"), D(2020, 1, 1), None), (Decimal("900.00"), D(2019, 1, 1), D(2019, 12, 31))]),
+            (2, [(Decimal("1000.00"), D(2020, 1, 1), None)]), (3, []), (4, None)]
+    assert delivery.expensive_share(spark.createDataFrame(rows, schema)).first()["share"] == 0.5
+    import pytest
+    with pytest.raises(Exception):
+        delivery.expensive_share(spark.createDataFrame([(3, [])], schema)).collect()
