@@ -30,11 +30,13 @@ def dense_keys(df: DataFrame, order: Sequence[str | Column], name: str = "id",
     count, not the data.  Give a total order (add a unique column as the
     last key) when the ids must be the same on every run.
     """
-    spark = df.sparkSession
-    n_parts = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = _cols(order)
-    tagged = (df.repartitionByRange(n_parts, *order_cols)
-              .sortWithinPartitions(*order_cols)
+    # Without a fixed count adaptive execution sizes the range partitions from
+    # the data; it only merges neighbouring ranges, so partition order stays
+    # the sort order.
+    ranged = (df.repartitionByRange(int(partitions), *order_cols) if partitions
+              else df.repartitionByRange(*order_cols))
+    tagged = (ranged.sortWithinPartitions(*order_cols)
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_MONO, F.monotonically_increasing_id())
               .checkpoint(eager=True))

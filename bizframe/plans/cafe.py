@@ -387,3 +387,29 @@ SELECT 'managers', count(*) FROM mgr UNION ALL
 SELECT 'restaurant_manager_work_dates', count(*) FROM tenure UNION ALL
 SELECT 'sales', count(*) FROM sales
 """
+
+# Menu entries with repeated keys resolved to their last value, at both levels.
+_MENU_ENTRIES_SQL = """
+WITH m AS (SELECT DISTINCT cafe_name, menu FROM cafe_menus),
+c AS (SELECT m.cafe_name, j.key AS category, j.value AS dishes, j.id AS pos FROM m, json_each(m.menu) j),
+c1 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY cafe_name, category ORDER BY pos DESC) AS rn FROM c)
+       WHERE rn = 1),
+d AS (SELECT c1.cafe_name, c1.category, j.key AS dish, j.value, j.type, j.id AS pos FROM c1, json_each(c1.dishes) j),
+items AS (
+  SELECT cafe_name, category, dish,
+         CAST(CASE WHEN type = 'VARCHAR' THEN json_extract_string(value, '$') ELSE value END AS INTEGER) AS price
+  FROM (SELECT *, row_number() OVER (PARTITION BY cafe_name, category, dish ORDER BY pos DESC) AS rn FROM d)
+  WHERE rn = 1),
+pizzerias AS (SELECT DISTINCT cafe_name FROM cafe_daily_reports
+              WHERE type = 'pizzeria' AND cafe_name IN (SELECT cafe_name FROM cafe_menus)),
+pizzas AS (SELECT i.* FROM items i JOIN pizzerias USING (cafe_name) WHERE i.category = 'Пицца')
+"""
+MENU_ITEMS_SQL = _MENU_ENTRIES_SQL + "SELECT cafe_name, category, dish, price FROM items"
+LARGEST_MENU_SQL = _MENU_ENTRIES_SQL + """
+, n AS (SELECT cafe_name AS name, count(*) AS count FROM pizzas GROUP BY cafe_name)
+SELECT name, count FROM n WHERE count = (SELECT max(count) FROM n)
+"""
+PRICIEST_ITEM_SQL = _MENU_ENTRIES_SQL + """
+SELECT cafe_name AS name, 'Пицца' AS type, arg_min(dish, (-price, dish)) AS pizza_name, max(price) AS price
+FROM pizzas GROUP BY cafe_name
+"""

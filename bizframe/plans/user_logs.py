@@ -122,15 +122,15 @@ def quarterly_write(logs: DataFrame, path: str, lo: str = QUARTER_RANGE[0], hi:
 
     Fresh ids are ``id_start`` plus Spark's monotonically increasing id:
     unique across the write and stable when a task is retried, their order
-    being open.  Rows outside [lo, hi) go to ``<path>_rejected``.  Rows are
-    shuffled by quarter so every quarter folder gets a few large files.
+    being open.  Rows outside [lo, hi) go to ``<path>_rejected``.  There is
+    no shuffle: each task sorts its rows by quarter and writes one file per
+    quarter it holds, and a time-ordered log keeps that to one or two.
     Returns the written table as read back.
     """
     kept, rejected = split_by_quarter_range(logs.select(*LOG_COLUMNS), lo, hi)
     fresh = kept.withColumn("log_id", F.monotonically_increasing_id() + F.lit(id_start + 1))
     spark = logs.sparkSession
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (fresh.repartition(n_parts, "quarter", "log_date")
+    (fresh.sortWithinPartitions("quarter")
      .write.mode("errorifexists").partitionBy("quarter").parquet(path))
     rejected.write.mode("errorifexists").parquet(f"{path}_rejected")
     return read_quarterly(spark, path)

@@ -61,6 +61,9 @@ CASES = [
     (cafe.yearly_change_job, cafe.YOY_CHANGE_SQL),
     (cafe.manager_turnover_job, cafe.MANAGER_TURNOVER_SQL),
     (cafe.report_duplicate_keys_job, cafe.REPORT_DUPLICATE_KEYS_SQL),
+    (cafe.menu_items_job, cafe.MENU_ITEMS_SQL),
+    (cafe.largest_menu_job, cafe.LARGEST_MENU_SQL),
+    (cafe.priciest_item_job, cafe.PRICIEST_ITEM_SQL),
     (hr.index_rates_job, hr.INDEX_RATES_SQL),
     (hr.close_projects_job, hr.CLOSE_PROJECTS_SQL),
     (hr.log_work_job, hr.LOG_WORK_SQL),
