@@ -241,6 +241,40 @@ def report_duplicate_keys(reports: DataFrame) -> DataFrame:
                           {"values": F.count_distinct("avg_check")})
 
 
+def report_corrections(reports: DataFrame) -> DataFrame:
+    """Venue-days whose bill changed after the first report arrived.
+
+    first_check comes from the earliest received report, final_check from
+    the latest one (ties resolved as in ``daily_sales``: greatest bill, NULL
+    lowest, and the reverse for the first); rows is the number of reports.
+    Only days where the two differ (NULL counts as a value) are listed.
+    """
+    per_day = reports.groupBy("report_date", "cafe_name").agg(
+        F.min(F.struct("received_at", F.struct(F.col("avg_check").isNotNull().alias("known"),
+                                               (-F.col("avg_check")).alias("neg")))).alias("__first"),
+        F.max(F.struct("received_at", "avg_check")).alias("__last"),
+        F.count(F.lit(1)).alias("rows"))
+    first = -F.col("__first.col2.neg")
+    return (per_day.select("report_date", "cafe_name", first.alias("first_check"),
+                           F.col("__last.avg_check").alias("final_check"), "rows")
+            .where(~F.col("first_check").eqNullSafe(F.col("final_check"))))
+
+
+REPORT_CORRECTIONS_SQL = """
+SELECT * FROM (
+  SELECT report_date, cafe_name,
+         arg_min({'v': avg_check}, (received_at, avg_check IS NOT NULL, -avg_check)).v AS first_check,
+         arg_max({'v': avg_check}, (received_at, coalesce(avg_check, -1e18))).v AS final_check,
+         count(*) AS rows
+  FROM cafe_daily_reports GROUP BY report_date, cafe_name)
+WHERE first_check IS DISTINCT FROM final_check
+"""
+
+
+def report_corrections_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report_corrections(read_table(spark, data_dir, "cafe_daily_reports"))
+
+
 def _report_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     reports, menus = _tables(spark, data_dir)
     rest = restaurants(reports, menus)

@@ -208,6 +208,28 @@ def work_log_violations(logs: DataFrame, employees: DataFrame, projects: DataFra
     return rule_violations(flagged, rules, ["employee_id", "project_id", "work_date", "work_hours", "logged_at"])
 
 
+def impossible_days(logs: DataFrame, max_hours: int = 24) -> DataFrame:
+    """Employee-days whose logged hours, summed over all projects, exceed ``max_hours``.
+
+    Each single entry may pass the 1-24 check while the day as a whole is
+    impossible.  Repeated rows count, as they would be paid.
+    """
+    return (logs.groupBy("employee_id", "work_date")
+            .agg(F.sum("work_hours").alias("hours"), F.count(F.lit(1)).alias("entries"))
+            .where(F.col("hours") > max_hours))
+
+
+IMPOSSIBLE_DAYS_SQL = """
+SELECT employee_id, work_date, sum(work_hours) AS hours, count(*) AS entries FROM work_logs
+GROUP BY employee_id, work_date HAVING sum(work_hours) > 24
+"""
+
+
+def impossible_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    (logs,) = _hr(spark, data_dir, "work_logs")
+    return impossible_days(logs)
+
+
 # --------------------------------------------------------------------------- runners
 
 OCTOBER_2023 = ("2023-10-01", "2023-10-31")

@@ -165,3 +165,29 @@ def test_expensive_share_counts_current_versions(spark):
     import pytest
     with pytest.raises(Exception):
         delivery.expensive_share(spark.createDataFrame([(3, [])], schema)).collect()
+
+
+def test_report_corrections_first_and_final(spark):
+    rep = spark.createDataFrame([
+        (D(2022, 1, 1), "v", Decimal("10.00"), T(2022, 1, 1, 20)),
+        (D(2022, 1, 1), "v", Decimal("12.00"), T(2022, 1, 3, 9)),
+        (D(2022, 1, 2), "v", Decimal("5.00"), T(2022, 1, 2, 20)),
+        (D(2022, 1, 2), "v", Decimal("5.00"), T(2022, 1, 2, 20)),
+        (D(2022, 1, 3), "v", None, T(2022, 1, 3, 20)),
+        (D(2022, 1, 3), "v", Decimal("7.00"), T(2022, 1, 3, 20)),
+        (D(2022, 1, 4), "v", Decimal("8.00"), T(2022, 1, 4, 20)),
+        (D(2022, 1, 4), "v", None, T(2022, 1, 5, 20))],
+        "report_date date, cafe_name string, avg_check decimal(6,2), received_at timestamp_ntz")
+    got = {r["report_date"]: (r["first_check"], r["final_check"], r["rows"]) for r in cafe.report_corrections(rep).collect()}
+    assert got == {D(2022, 1, 1): (Decimal("10.00"), Decimal("12.00"), 2),
+                   D(2022, 1, 3): (None, Decimal("7.00"), 2),
+                   D(2022, 1, 4): (Decimal("8.00"), None, 2)}
+
+
+def test_status_disagreements(spark):
+    st = spark.createDataFrame([(1, 3, T(2023, 1, 1, 10)), (1, 2, T(2023, 1, 1, 11)),
+                                (2, 4, T(2023, 1, 1, 10)), (2, 3, T(2023, 1, 1, 11)), (2, 4, T(2023, 1, 1, 12)),
+                                (3, 5, T(2023, 1, 1, 10)), (3, 6, T(2023, 1, 1, 10)), (None, 1, T(2023, 1, 1))],
+                               "order_id long, status_id int, status_dt timestamp_ntz")
+    got = [(r["order_id"], r["highest_status_id"], r["latest_status_id"]) for r in delivery.status_disagreements(st).collect()]
+    assert got == [(1, 3, 2)]

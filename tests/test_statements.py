@@ -71,6 +71,9 @@ CASES = [
     (hr.payroll_job, hr.PAYROLL_SQL),
     (hr.review_warnings_job, hr.REVIEW_WARNINGS_SQL),
     (hr.work_log_violations_job, hr.WORK_LOG_VIOLATIONS_SQL),
+    (hr.impossible_days_job, hr.IMPOSSIBLE_DAYS_SQL),
+    (delivery.status_disagreements_job, delivery.STATUS_DISAGREEMENTS_SQL),
+    (cafe.report_corrections_job, cafe.REPORT_CORRECTIONS_SQL),
 ]
 
 
