@@ -19,6 +19,7 @@ from bizframe.functions.numeric import exact_mean, round_half_up
 from bizframe.functions.text import first_token, initcap_runs, last_token
 from bizframe.operators.keys import dense_keys, new_keys_only
 from bizframe.operators.quality import duplicate_keys, fail_if, rule_violations
+from bizframe.operators.rows import extract_dimension, lookup_unique
 from bizframe.session import run_dir
 from bizframe.sources.csv_lines import parse_csv_lines
 from bizframe.sources.snapshots import publish_snapshot
@@ -74,16 +75,12 @@ def clients(sales: DataFrame) -> DataFrame:
 
 def colors(sales: DataFrame) -> DataFrame:
     """Colour dimension: lower-cased last token of ``auto``, ids in name order."""
-    names = (sales.select(F.lower(last_token(F.col("auto"))).alias("color"))
-             .where(F.col("color").isNotNull()).distinct())
-    return dense_keys(names, ["color"]).select(F.col("id").cast("smallint").alias("id"), "color")
+    return extract_dimension(sales, F.lower(last_token(F.col("auto"))), "color", "smallint")
 
 
 def countries(sales: DataFrame) -> DataFrame:
     """Country dimension: trimmed, upper-cased brand origins, ids in name order."""
-    names = (sales.select(F.upper(F.trim(F.col("brand_origin"))).alias("name"))
-             .where(F.col("name").isNotNull()).distinct())
-    return dense_keys(names, ["name"]).select(F.col("id").cast("smallint").alias("id"), "name")
+    return extract_dimension(sales, F.upper(F.trim(F.col("brand_origin"))), "name", "smallint")
 
 
 def brands(sales: DataFrame, country: DataFrame) -> DataFrame:
@@ -92,10 +89,9 @@ def brands(sales: DataFrame, country: DataFrame) -> DataFrame:
     The origin is upper-cased but not trimmed before the lookup, so a padded
     origin finds no country.  A brand mapped to two countries fails the job.
     """
-    pairs = (sales.select(F.upper(first_token(F.col("auto"))).alias("name"),
-                          F.upper(F.col("brand_origin")).alias("origin"))
-             .join(country.select(F.col("name").alias("origin"), F.col("id").alias("country")),
-                   "origin", "left")
+    named = sales.select(F.upper(first_token(F.col("auto"))).alias("name"),
+                         F.upper(F.col("brand_origin")).alias("origin")).distinct()
+    pairs = (lookup_unique(named, country.select(F.col("name").alias("origin"), "id"), ["origin"], "id", "country")
              .select("name", "country").distinct())
     per_name = pairs.groupBy("name").agg(F.count(F.lit(1)).alias("__n"), F.max("country").alias("country"))
     checked = per_name.select(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from bizframe.functions.dates import date_lit
 from bizframe.operators.quality import rule_violations
+from bizframe.operators.rows import ordered_fold, route_rows, update_where
 from bizframe.session import run_dir
 from bizframe.sources.snapshots import publish_snapshot, read_published
 from bizframe.sources.tables import read_table
@@ -60,15 +61,9 @@ def apply_rate_changes(employees: DataFrame, changes: DataFrame, skip_first: boo
     if skip_first:
         first_pos = changes.agg(F.min("pos").alias("__p0"))
         applied = changes.crossJoin(F.broadcast(first_pos)).where(F.col("pos") != F.col("__p0")).drop("__p0")
-    per_emp = applied.groupBy(F.col("employee_id").alias("id")).agg(
-        F.array_sort(F.collect_list(F.struct("pos", "rate_change"))).alias("__changes"))
-    start = employees.select("id", "rate").join(per_emp, "id")
-    trail = F.aggregate(
-        F.col("__changes"), F.array().cast("array<int>"),
-        lambda acc, c: F.concat(acc, F.array(rate_step(
-            F.when(F.size(acc) == 0, F.col("rate")).otherwise(F.element_at(acc, -1)), c["rate_change"]))))
-    steps = start.select("id", F.posexplode(trail).alias("__i", "rate")).select(
-        F.col("id").alias("employee_id"), (F.col("__i") + 1).alias("step"), "rate")
+    steps = ordered_fold(applied.withColumnRenamed("employee_id", "id"), "id", "pos", "rate_change",
+                         employees, "rate", rate_step).select(
+        F.col("id").alias("employee_id"), "step", F.col("result").alias("rate"))
     final = steps.groupBy("employee_id").agg(F.max_by("rate", "step").alias("__new"))
     updated = (employees.join(final, employees.id == final.employee_id, "left")
                .select("id", "name", F.coalesce(F.col("__new"), F.col("rate")).alias("rate")))
@@ -129,9 +124,9 @@ def close_projects(projects: DataFrame, logs: DataFrame, request_ids: DataFrame,
         F.when(gets_bonus & unused.isNotNull(), F.coalesce(F.col("__workers"), F.lit(0)))
         .otherwise(F.lit(0)).cast("long").alias("bonus_rows"),
         F.when(inactive, F.lit(CLOSED_NOTICE)).alias("notice"))
-    new_projects = (projects.join(outcome.select("id", F.lit(True).alias("__closed")), "id", "left")
-                    .select("id", "estimated_time",
-                            F.when(F.col("__closed"), F.lit(False)).otherwise(F.col("is_active")).alias("is_active")))
+    new_projects = update_where(
+        projects.join(outcome.select("id", F.lit(True).alias("__closed")), "id", "left"),
+        F.col("__closed"), {"is_active": F.lit(False)}).select("id", "estimated_time", "is_active")
     bonus_logs = (outcome.where(F.col("bonus_hours").isNotNull()).select(F.col("id").alias("project_id"), "bonus_hours")
                   .join(logs.select("project_id", "employee_id").distinct(), "project_id")
                   .select("employee_id", "project_id", date_lit(as_of).alias("work_date"),
@@ -152,10 +147,10 @@ def log_work(requests: DataFrame, projects: DataFrame) -> DataFrame:
     today = F.to_date("logged_at")
     joined = requests.join(projects.select(F.col("id").alias("project_id"), F.col("is_active").alias("__active")),
                            "project_id", "left")
-    reason = (F.when(F.col("__active") == F.lit(False), F.lit(CLOSED_NOTICE))
-              .when(~F.col("work_hours").between(1, 24), F.lit(BAD_HOURS_NOTICE)))
+    routed = route_rows(joined, [(CLOSED_NOTICE, F.col("__active") == F.lit(False)),
+                                 (BAD_HOURS_NOTICE, ~F.col("work_hours").between(1, 24))])
     review = (F.col("work_hours") > 16) | (F.col("work_date") > today) | (F.col("work_date") < F.date_sub(today, 7))
-    return (joined.withColumn("reason", reason)
+    return (routed
             .select("employee_id", "project_id", "work_date", "work_hours", "logged_at",
                     F.col("reason").isNull().alias("accepted"), "reason",
                     F.when(F.col("reason").isNull() & review, F.lit(True)).cast("boolean").alias("required_review")))
