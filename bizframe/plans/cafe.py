@@ -50,7 +50,7 @@ def restaurants(reports: DataFrame, menus: DataFrame) -> DataFrame:
 def managers(reports: DataFrame) -> DataFrame:
     """Manager dimension: phone rewritten as +7 and all digits but the first.
     A phone shared by two names fails the job."""
-    phone = F.concat(F.lit("+7"), F.expr("substring(regexp_replace(manager_phone, '[^0-9]', ''), 2)"))
+    phone = F.concat(F.lit("+7"), F.substring(digits_only(F.col("manager_phone")), 2, 1 << 20))
     pairs = reports.select(F.col("manager").alias("manager_name"), phone.alias("manager_phone")).distinct()
     per_phone = pairs.groupBy("manager_phone").agg(F.count(F.lit(1)).alias("__n"),
                                                    F.first("manager_name").alias("manager_name"))

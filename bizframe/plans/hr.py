@@ -70,16 +70,21 @@ def apply_rate_changes(employees: DataFrame, changes: DataFrame, skip_first: boo
     return updated, steps
 
 
+def history_seed(employees: DataFrame, seed_date: str = HISTORY_SEED_DATE) -> DataFrame:
+    """The first history row of every employee: its rate before any change, step 0."""
+    return employees.select(F.col("id").alias("employee_id"), F.lit(0).alias("step"), "rate",
+                            date_lit(seed_date).alias("from_date"))
+
+
+def history_steps(steps: DataFrame, as_of: str) -> DataFrame:
+    """One history row per applied change, dated ``as_of``, even if the rate did not change."""
+    return steps.select("employee_id", F.col("step").cast("int"), "rate", date_lit(as_of).alias("from_date"))
+
+
 def rate_history(employees: DataFrame, steps: DataFrame, as_of: str, seed_date: str = HISTORY_SEED_DATE
                  ) -> DataFrame:
-    """Seed rows (step 0 at ``seed_date``) plus one row per applied change at ``as_of``.
-
-    A row is written for every change, even one that left the rate unchanged.
-    """
-    seed = employees.select(F.col("id").alias("employee_id"), F.lit(0).alias("step"), "rate",
-                            date_lit(seed_date).alias("from_date"))
-    return seed.unionByName(steps.select("employee_id", F.col("step").cast("int"), "rate",
-                                         date_lit(as_of).alias("from_date")))
+    """Seed rows (step 0 at ``seed_date``) plus one row per applied change at ``as_of``."""
+    return history_seed(employees, seed_date).unionByName(history_steps(steps, as_of))
 
 
 def index_rates(employees: DataFrame, pct: int = 10, bonus_pct: int = 2) -> DataFrame:
@@ -255,12 +260,22 @@ def close_projects_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_work_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate every stored log as a booking request; publish accepted and rejected rows."""
+    """Validate every stored log as a booking request.
+
+    Accepted rows become new log rows (with their review flag, unpaid) and
+    rejected rows are kept with their reason; both are published together.
+    Returns every request with its outcome.
+    """
     logs, projects = _hr(spark, data_dir, "work_logs", "projects")
     checked = log_work(logs.select("employee_id", "project_id", "work_date", "work_hours", "logged_at"), projects)
+    accepted = checked.where("accepted").select("employee_id", "project_id", "work_date", "work_hours",
+                                                 "required_review", F.lit(False).alias("is_paid"), "logged_at")
     root = run_dir(spark, "hr_log_work")
-    publish_snapshot(spark, root, {"requests": checked})
-    return read_published(spark, root, "requests")
+    publish_snapshot(spark, root, {"work_logs_added": accepted, "rejected_requests": checked.where(~F.col("accepted"))})
+    added = read_published(spark, root, "work_logs_added").select(
+        "employee_id", "project_id", "work_date", "work_hours", "logged_at", F.lit(True).alias("accepted"),
+        F.lit(None).cast("string").alias("reason"), "required_review")
+    return added.unionByName(read_published(spark, root, "rejected_requests"))
 
 
 def best_workers_job(spark: SparkSession, data_dir: str) -> DataFrame:
