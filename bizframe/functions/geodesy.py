@@ -1,6 +1,6 @@
 """Geodesy on the WGS84 ellipsoid as Spark Column expressions.
 
-Distances use Vincenty's inverse formula (Survey Review, 1975), iterated
+Distances use Vincenty's inverse formula (T. Vincenty, 1975), iterated
 inside ``F.aggregate`` so each pair is solved JVM-side without a UDF.  Earth-
 centred (ECEF) coordinates give a chord length that never exceeds the
 geodesic, which is what the grid joins use to prune candidate pairs.

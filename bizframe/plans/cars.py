@@ -253,7 +253,7 @@ def build_car_shop_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- reports
 
 def null_consumption_pct(model: DataFrame) -> DataFrame:
-    """The original "percentage" formula, kept as written: (m / 100) * z in 4-byte
+    """The legacy "percentage" figure, kept to its definition: (m / 100) * z in 4-byte
     float, m = distinct model names, z = distinct names lacking consumption.
     It is a product, equal to a percentage only when m is 100."""
     agg = model.agg(F.count_distinct("name").alias("m"),
@@ -305,7 +305,7 @@ def cars_by_client(invoice: DataFrame, client: DataFrame, model: DataFrame, bran
 
 def price_range_origin(invoice: DataFrame, model: DataFrame, brand: DataFrame, country: DataFrame
                        ) -> DataFrame:
-    """Highest and lowest pre-discount price per brand country, with the original
+    """Highest and lowest pre-discount price per brand country, with the legacy
     formula price * 100 / (100 - discount div 100): integer division leaves any
     discount of 0-99 without effect.  Brands without a country drop out."""
     rows = (invoice.select("car", "price", "discount")

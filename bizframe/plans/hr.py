@@ -51,8 +51,9 @@ def apply_rate_changes(employees: DataFrame, changes: DataFrame, skip_first: boo
     """Apply ordered percent changes per employee; returns (employees, applied steps).
 
     ``changes`` has (pos, employee_id, rate_change) with ``pos`` the position
-    in the batch.  With ``skip_first`` the element at the smallest position is
-    not applied, as the original loop did.  Each employee's changes are folded
+    in the batch.  With ``skip_first`` (the established behaviour of this rule,
+    kept so results stay comparable) the element at the smallest position is
+    not applied.  Each employee's changes are folded
     in position order; rounding happens after every step, so the factors
     cannot be multiplied up front.  The steps frame has one row per applied
     change (employee_id, step 1.., rate after it).

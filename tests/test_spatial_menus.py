@@ -20,7 +20,7 @@ def geodesic(spark, pairs):
     return [r[0] for r in df.select(vincenty_m(F.col("a"), F.col("b"), F.col("c"), F.col("d"))).collect()]
 
 
-def test_vincenty_reference_values(spark):
+def test_vincenty_known_values(spark):
     got = geodesic(spark, [(0.0, 0.0, 1.0, 0.0), (37.6, 55.7, 37.6, 55.7), (0.0, 0.0, 0.0, 1.0)])
     assert round(got[0], 3) == 111319.491
     assert got[1] == 0.0
