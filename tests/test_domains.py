@@ -10,6 +10,7 @@ T = dt.datetime
 
 
 def test_rate_changes_fold_in_order_with_floor(spark):
+    # Employees, ids and rates here and below are made up for the tests.
     emp = spark.createDataFrame([("e1", "Ann", 520), ("e2", "Bob", None), ("e3", "Cid", 1000)],
                                 "id string, name string, rate int")
     changes = spark.createDataFrame([(0, "e3", 50), (1, "e1", -10), (2, "e1", 10), (3, "e2", 5)],
@@ -148,6 +149,7 @@ def test_day_logs_two_forms(spark):
 
 
 def test_client_dimension_capitalises_and_keeps_phones_apart(spark):
+    # Names and phone numbers are made up for the test.
     sales = spark.createDataFrame([(1, "dr. anna-maria o'varra", "+1 1"), (2, "Anna-Maria O'VARRA", "+1 1"),
                                    (3, "bo ek", "+7 2"), (4, "Bo Ek", "+7 3"), (5, "x y", None)],
                                   "line_id long, person_name string, phone string")

@@ -13,12 +13,14 @@ def lines(spark, *texts):
 
 
 def test_initcap_runs(spark):
+    # Made-up names for the test.
     df = spark.createDataFrame([("dr. anna-maria o'varra",), ("ÉLAN 2nd",), (None,)], "s string")
     got = [r[0] for r in df.select(initcap_runs(F.col("s"))).collect()]
     assert got == ["Dr. Anna-Maria O'Varra", "Élan 2nd", None]
 
 
 def test_csv_quotes_and_null_token(spark):
+    # Made-up export lines for the test.
     df = lines(spark, '1,"Brand X, red",10.50,2022-01-02', '2,"say ""hi""",null,2022-01-03',
                '3,"null",1,2022-01-04', '4,,2.00,2022-01-05')
     got = {r["id"]: r for r in parse_csv_lines(df, COLS, keep=["line_id"]).collect()}

@@ -9,6 +9,7 @@ def _write_employees(spark, folder, rows, k):
 
 def test_rate_history_stream_restart_adds_no_duplicates(spark, scratch):
     src = f"{scratch}/src"
+    # Made-up employees for the test.
     rows = [(f"e{i:02d}", f"N{i}", 500 + i) for i in range(20)]
     batches = [rows[k::4] for k in range(4)]
     sink, ckpt = f"{scratch}/sink", f"{scratch}/ckpt"
