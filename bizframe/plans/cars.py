@@ -127,32 +127,28 @@ def invoices(sales: DataFrame, client: DataFrame, color: DataFrame, brand: DataF
              client_marked: DataFrame | None = None) -> DataFrame:
     """Sales fact: one invoice per sale row with car, colour and client ids.
 
-    Ids run 1..n by date.  A car, colour or client that cannot be found fails
-    the job.  ``client_marked`` is the client table with its internal marker
-    for rows whose key has a NULL part (each such row is its own client).
+    Every lookup key is derived once on the sale rows, and each dimension is
+    joined once to that single frame.  Dimensions are small next to the
+    fact, so adaptive execution broadcasts them and the fact is never
+    shuffled for the lookups.  Ids run 1..n by date.  A car, colour or
+    client that cannot be found fails the job.  ``client_marked`` is the
+    client table with its internal marker for rows whose key has a NULL part
+    (each such row is its own client).
     """
     marked = client_marked if client_marked is not None else _clients_with_marker(sales)
-    ck = _client_key(sales).select("line_id", "first_name", "last_name", "phone", "lone_line")
-    with_client = ck.join(
-        marked.select(F.col("id").alias("client"), F.col("first_name").alias("c_f"),
-                      F.col("last_name").alias("c_l"), F.col("phone").alias("c_p"),
-                      F.col("lone_line").alias("c_lone")),
-        (ck.first_name.eqNullSafe(F.col("c_f")) & ck.last_name.eqNullSafe(F.col("c_l"))
-         & ck.phone.eqNullSafe(F.col("c_p")) & ck.lone_line.eqNullSafe(F.col("c_lone"))), "left"
-    ).select("line_id", "client")
-    parts = _model_parts(sales).join(
-        brand.select(F.col("name").alias("brand_name"), F.col("id").alias("brand")), "brand_name", "left")
+    rows = (_typed_keys(sales)
+            .join(brand.select(F.col("name").alias("brand_name"), F.col("id").alias("brand")), "brand_name", "left"))
     m = model.select(F.col("id").alias("car"), F.col("name").alias("m_name"), F.col("brand").alias("m_brand"),
                      F.col("gasoline_consumption").alias("m_gc"))
-    with_car = parts.join(
-        m, parts.model_name.eqNullSafe(m.m_name) & parts.brand.eqNullSafe(m.m_brand)
-        & parts.gasoline_consumption.eqNullSafe(m.m_gc), "left").select("line_id", "car")
-    col_names = sales.select("line_id", F.lower(last_token(F.col("auto"))).alias("color_name"))
-    with_color = col_names.join(color.select(F.col("color").alias("color_name"), F.col("id").alias("color")),
-                                "color_name", "left").select("line_id", "color")
-    facts = (sales.select("line_id", "price", "discount", "date")
-             .join(with_car, "line_id").join(with_color, "line_id").join(with_client, "line_id"))
-    checked = facts.select(
+    rows = rows.join(m, rows.model_name.eqNullSafe(m.m_name) & rows.brand.eqNullSafe(m.m_brand)
+                     & rows.gasoline_consumption.eqNullSafe(m.m_gc), "left")
+    rows = rows.join(color.select(F.col("color").alias("color_name"), F.col("id").alias("color")),
+                     "color_name", "left")
+    c = marked.select(F.col("id").alias("client"), F.col("first_name").alias("c_f"), F.col("last_name").alias("c_l"),
+                      F.col("phone").alias("c_p"), F.col("lone_line").alias("c_lone"))
+    rows = rows.join(c, rows.first_name.eqNullSafe(c.c_f) & rows.last_name.eqNullSafe(c.c_l)
+                     & rows.phone.eqNullSafe(c.c_p) & rows.lone_line.eqNullSafe(c.c_lone), "left")
+    checked = rows.select(
         "line_id", "price", "discount", "date",
         fail_if(F.col("car").isNull(), "invoice car not found", F.col("car")).alias("car"),
         fail_if(F.col("color").isNull(), "invoice color not found", F.col("color")).alias("color"),
@@ -163,6 +159,20 @@ def invoices(sales: DataFrame, client: DataFrame, color: DataFrame, brand: DataF
                         F.col("client").cast("int"), "price", "discount", "date")
 
 
+def _typed_keys(sales: DataFrame) -> DataFrame:
+    """Sale rows with every lookup key derived in one projection."""
+    person = F.col("person_name")
+    first, last = initcap_runs(first_token(person)), initcap_runs(last_token(person))
+    lone = first.isNull() | last.isNull() | F.col("phone").isNull()
+    return sales.select(
+        "line_id", "price", "discount", "date", "phone",
+        first.alias("first_name"), last.alias("last_name"), F.when(lone, F.col("line_id")).alias("lone_line"),
+        F.trim(F.expr("substring_index(split_part(auto, ',', 1), split_part(auto, ' ', 1), -1)")).alias("model_name"),
+        F.upper(first_token(F.col("auto"))).alias("brand_name"),
+        F.col("gasoline_consumption").cast("float").alias("gasoline_consumption"),
+        F.lower(last_token(F.col("auto"))).alias("color_name"))
+
+
 def normalise(sales: DataFrame) -> dict[str, DataFrame]:
     """All six tables from typed sales rows, keyed by table name."""
     country = countries(sales)
