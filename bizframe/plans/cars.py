@@ -274,13 +274,22 @@ def null_consumption_pct(model: DataFrame) -> DataFrame:
 
 
 def avg_price_brand_year(model: DataFrame, invoice: DataFrame, brand: DataFrame) -> DataFrame:
-    """Mean price per brand and sale year; a never-sold model adds its brand with NULL year."""
+    """Mean price per brand and sale year; a never-sold model adds its brand with NULL year.
+
+    Invoices are first reduced to (car, year, price sum, price count) with a
+    map-side combine, so the outer join from the model list meets one row per
+    car and year instead of the whole fact table.  The exact mean is the sum
+    of sums over the sum of counts.
+    """
+    per_car = (invoice.groupBy("car", F.year("date").alias("year"))
+               .agg(F.sum("price").alias("__sum"), F.count("price").alias("__n")))
     joined = (model.select(F.col("id").alias("car"), F.col("brand").alias("brand_id"))
-              .join(invoice.select("car", "price", "date"), "car", "left")
+              .join(per_car, "car", "left")
               .join(brand.select(F.col("id").alias("brand_id"), F.col("name").alias("brand_name")),
                     "brand_id", "left"))
-    return (joined.groupBy("brand_name", F.year("date").alias("year"))
-            .agg(round_half_up(exact_mean(F.col("price")), 2, 9).alias("price_avg")))
+    mean = F.sum("__sum") / F.sum("__n")
+    return (joined.groupBy("brand_name", "year")
+            .agg(round_half_up(mean, 2, 9).alias("price_avg")))
 
 
 def avg_price_month(invoice: DataFrame, year: int) -> DataFrame:
