@@ -52,3 +52,22 @@ def test_materialize_replaces_previous_refresh(spark, scratch):
     path = f"{scratch}/m"
     materialize(spark.range(3), path)
     assert materialize(spark.range(5), path).count() == 5
+
+
+def test_read_csv_files_declared_schema_fails_fast(spark, scratch):
+    from pyspark.sql.types import DateType, DecimalType, IntegerType, StringType, StructField, StructType
+
+    from bizframe.sources.csv_lines import read_csv_files
+    schema = StructType([StructField("id", IntegerType()), StructField("name", StringType()),
+                         StructField("price", DecimalType(9, 2)), StructField("day", DateType())])
+    good = f"{scratch}/good.csv"
+    with open(good, "w", encoding="utf-8") as fh:
+        # Made-up export for the test.
+        fh.write('id,name,price,day\n1,"a, b",1.50,2022-01-01\n2,null,null,2022-01-02\n')
+    rows = {r["id"]: r for r in read_csv_files(spark, good, schema).collect()}
+    assert rows[1]["name"] == "a, b" and rows[2]["name"] is None and rows[2]["price"] is None
+    bad = f"{scratch}/bad.csv"
+    with open(bad, "w", encoding="utf-8") as fh:
+        fh.write("id,name,price,day\nx,a,1.0,2022-01-01\n")
+    with pytest.raises(Exception):
+        read_csv_files(spark, bad, schema).collect()
