@@ -117,19 +117,28 @@ def daily_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- build
 
-def build_tables(reports: DataFrame, menus: DataFrame) -> dict[str, DataFrame]:
-    """The four normalised tables, keyed by uuid where the schema asks for it."""
-    rest = restaurants(reports, menus)
-    mgr = managers(reports)
-    tenure = manager_tenure(reports, rest, mgr)
-    sales = daily_sales(reports, rest)
-    rid = rest.select("restaurant_uuid", F.col("restaurant_name").alias("__rn"))
-    mid = mgr.select("manager_uuid", F.col("manager_phone").alias("__mp"))
-    work = (tenure.join(rid, tenure.restaurant_name == rid.__rn).join(mid, tenure.manager_phone == mid.__mp)
-            .select("restaurant_uuid", "manager_uuid", "start_date", "end_date", "experience"))
-    sales_t = (sales.join(rid, sales.restaurant_name == rid.__rn)
-               .select("date", "restaurant_uuid", "avg_check"))
-    return {"restaurants": rest, "managers": mgr, "restaurant_manager_work_dates": work, "sales": sales_t}
+def build_tables(reports: DataFrame, menus: DataFrame) -> dict:
+    """The four normalised tables, keyed by uuid where the schema asks for it.
+
+    The work dates and sales are functions of the written restaurants and
+    managers, so the menus are parsed and the dimensions built only once.
+    """
+    def work_dates(written: dict[str, DataFrame]) -> DataFrame:
+        rest, mgr = written["restaurants"], written["managers"]
+        tenure = manager_tenure(reports, rest, mgr)
+        rid = rest.select("restaurant_uuid", F.col("restaurant_name").alias("__rn"))
+        mid = mgr.select("manager_uuid", F.col("manager_phone").alias("__mp"))
+        return (tenure.join(rid, tenure.restaurant_name == rid.__rn).join(mid, tenure.manager_phone == mid.__mp)
+                .select("restaurant_uuid", "manager_uuid", "start_date", "end_date", "experience"))
+
+    def sales(written: dict[str, DataFrame]) -> DataFrame:
+        rest = written["restaurants"]
+        daily = daily_sales(reports, rest)
+        rid = rest.select("restaurant_uuid", F.col("restaurant_name").alias("__rn"))
+        return daily.join(rid, daily.restaurant_name == rid.__rn).select("date", "restaurant_uuid", "avg_check")
+
+    return {"restaurants": restaurants(reports, menus), "managers": managers(reports),
+            "restaurant_manager_work_dates": work_dates, "sales": sales}
 
 
 def cafe_key_checks(t: dict[str, DataFrame]) -> dict[str, DataFrame]:

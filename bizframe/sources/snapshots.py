@@ -34,11 +34,18 @@ def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def publish_snapshot(spark: SparkSession, root: str, tables: Mapping[str, DataFrame],
+TableSpec = DataFrame | Callable[[Mapping[str, DataFrame]], DataFrame]
+
+
+def publish_snapshot(spark: SparkSession, root: str, tables: Mapping[str, TableSpec],
                      checks: Callable[[Mapping[str, DataFrame]], Mapping[str, DataFrame]] | None = None,
                      ) -> DataFrame:
     """Write ``tables`` as one snapshot under ``root`` and publish it if it passes ``checks``.
 
+    A table may be given as a function of the tables written before it (read
+    back from the snapshot), so a fact table can be built from its stored
+    dimensions instead of recomputing them.
+
     ``checks`` receives the written tables (read back, so nothing is computed
     twice) and returns named DataFrames of violations; any violation aborts
     the publish with :class:`KeyCheckFailed`.  Returns the published manifest
@@ -47,7 +54,8 @@ def publish_snapshot(spark: SparkSession, root: str, tables: Mapping[str, DataFr
     snapshot = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
     base = f"{root.rstrip('/')}/{snapshot}"
     written: dict[str, DataFrame] = {}
-    for name, df in tables.items():
+    for name, spec in tables.items():
+        df = spec(dict(written)) if callable(spec) else spec
         df.write.mode("errorifexists").parquet(f"{base}/{name}")
         written[name] = spark.read.parquet(f"{base}/{name}")
     if checks is not None:
