@@ -8,6 +8,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row frame to every row (a scalar subquery).
+
+    ``one_row`` must be a global aggregate (``df.agg(...)`` always yields
+    exactly one row) or a ``limit(1)``; its size is therefore fixed and it is
+    broadcast, so the fact side is never shuffled for it.
+    """
+    return df.crossJoin(F.broadcast(one_row))
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
     """Rows whose ``ts`` equals the greatest ``ts`` of their key; ties all kept.
 
@@ -37,7 +47,7 @@ def not_in_count(left: DataFrame, col: str, values: DataFrame, value_col: str) -
     counts = probed.agg(
         F.count(F.lit(1)).alias("__all"),
         F.count(F.when(F.col("__k").isNotNull() & F.col("__v").isNull(), 1)).alias("__misses"))
-    return (summary.crossJoin(counts)
+    return (with_scalars(summary, counts)
             .select(F.when(F.col("__n_values") == 0, F.col("__all"))
                     .when(F.col("__has_null") == 1, F.lit(0).cast("long"))
                     .otherwise(F.col("__misses")).alias("count")))

@@ -18,7 +18,7 @@ from bizframe.functions.numeric import exact_mean, round_half_up
 from bizframe.functions.text import digits_only
 from bizframe.operators.keys import stable_uuid
 from bizframe.operators.quality import duplicate_keys, fail_if
-from bizframe.operators.relational import ranked_top
+from bizframe.operators.relational import ranked_top, with_scalars
 from bizframe.operators.spatial import closest_pair, pairs_within, points_in_polygons
 from bizframe.session import run_dir
 from bizframe.sources.snapshots import materialize, publish_snapshot
@@ -221,7 +221,7 @@ def largest_menu(restaurant: DataFrame, category: str = PIZZA) -> DataFrame:
                      F.size(F.col("restaurant_menu").getItem(category)).cast("long").alias("count"))
              .where(F.col("count") > 0))
     top = sized.agg(F.max("count").alias("__max"))
-    return sized.crossJoin(F.broadcast(top)).where(F.col("count") == F.col("__max")).select("name", "count")
+    return with_scalars(sized, top).where(F.col("count") == F.col("__max")).select("name", "count")
 
 
 def priciest_item(restaurant: DataFrame, category: str = PIZZA) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from bizframe.functions.dates import date_lit
 from bizframe.operators.quality import rule_violations
+from bizframe.operators.relational import with_scalars
 from bizframe.operators.rows import ordered_fold, route_rows, update_where
 from bizframe.session import run_dir
 from bizframe.sources.snapshots import publish_snapshot, read_published
@@ -61,7 +62,7 @@ def apply_rate_changes(employees: DataFrame, changes: DataFrame, skip_first: boo
     applied = changes
     if skip_first:
         first_pos = changes.agg(F.min("pos").alias("__p0"))
-        applied = changes.crossJoin(F.broadcast(first_pos)).where(F.col("pos") != F.col("__p0")).drop("__p0")
+        applied = with_scalars(changes, first_pos).where(F.col("pos") != F.col("__p0")).drop("__p0")
     steps = ordered_fold(applied.withColumnRenamed("employee_id", "id"), "id", "pos", "rate_change",
                          employees, "rate", rate_step).select(
         F.col("id").alias("employee_id"), "step", F.col("result").alias("rate"))
@@ -97,7 +98,7 @@ def index_rates(employees: DataFrame, pct: int = 10, bonus_pct: int = 2) -> Data
     mean = employees.agg(F.round(F.sum("rate").cast("decimal(30,0)") / F.count("rate"), 2).alias("__mean"))
     factor = F.when(F.col("rate") < F.col("__mean"), F.lit(100 + pct + bonus_pct)).otherwise(F.lit(100 + pct))
     raised = F.round(F.col("rate").cast("decimal(20,0)") * factor / F.lit(100), 0).cast("int")
-    return employees.crossJoin(F.broadcast(mean)).select("id", "name", raised.alias("rate"))
+    return with_scalars(employees, mean).select("id", "name", raised.alias("rate"))
 
 
 # --------------------------------------------------------------------------- projects and logs
