@@ -456,3 +456,26 @@ PRICIEST_ITEM_SQL = _MENU_ENTRIES_SQL + """
 SELECT cafe_name AS name, 'Пицца' AS type, arg_min(dish, (-price, dish)) AS pizza_name, max(price) AS price
 FROM pizzas GROUP BY cafe_name
 """
+
+# The restaurant dimension with its parsed menu as a nested map (empty categories kept).
+RESTAURANTS_SQL = f"""
+WITH m AS (SELECT DISTINCT cafe_name, menu FROM cafe_menus),
+c AS (SELECT m.cafe_name, j.key AS category, j.value AS dishes, j.id AS pos FROM m, json_each(m.menu) j),
+c1 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY cafe_name, category ORDER BY pos DESC) AS rn FROM c)
+       WHERE rn = 1),
+d AS (SELECT c1.cafe_name, c1.category, j.key AS dish, j.value, j.type, j.id AS pos FROM c1, json_each(c1.dishes) j),
+d1 AS (SELECT cafe_name, category, dish,
+              CASE WHEN type = 'VARCHAR' THEN json_extract_string(value, '$') ELSE value END AS price
+       FROM (SELECT *, row_number() OVER (PARTITION BY cafe_name, category, dish ORDER BY pos DESC) AS rn FROM d)
+       WHERE rn = 1),
+inner_maps AS (SELECT cafe_name, category, map_from_entries(list((dish, price))) AS dishes FROM d1
+               GROUP BY cafe_name, category),
+cats AS (SELECT c1.cafe_name, c1.category,
+                coalesce(i.dishes, CAST(map_from_entries([]) AS MAP(VARCHAR, VARCHAR))) AS dishes
+         FROM c1 LEFT JOIN inner_maps i USING (cafe_name, category)),
+menus AS (SELECT cafe_name, map_from_entries(list((category, dishes))) AS restaurant_menu FROM cats GROUP BY cafe_name),
+v AS (SELECT DISTINCT cafe_name, longitude, latitude, type FROM cafe_daily_reports)
+SELECT {_uuid_sql('restaurant', 'v.cafe_name')} AS restaurant_uuid, v.cafe_name AS restaurant_name,
+       v.longitude AS lon, v.latitude AS lat, v.type AS restaurant_type, menus.restaurant_menu
+FROM v JOIN menus USING (cafe_name)
+"""

@@ -115,6 +115,14 @@ def test_job_matches_statement(spark, sf01, con, job, sql):
     assert as_set(got) == as_set(want)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_restaurant_dimension_with_menu_map(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    got = cafe.restaurants_job(spark, folder).collect()
+    want = duck(folder).execute(cafe.RESTAURANTS_SQL).fetchall()
+    assert len(got) > 0 and as_set(got) == as_set(want)
+
+
 def test_odd_tables_daily_sales(spark, data_root):
     odd = os.path.join(data_root, "odd")
     assert as_set(cafe.daily_sales_job(spark, odd).collect()) == as_set(duck(odd).execute(cafe.SALES_SQL).fetchall())
