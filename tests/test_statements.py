@@ -73,6 +73,7 @@ CASES = [
     (hr.work_log_violations_job, hr.WORK_LOG_VIOLATIONS_SQL),
     (hr.impossible_days_job, hr.IMPOSSIBLE_DAYS_SQL),
     (delivery.status_disagreements_job, delivery.STATUS_DISAGREEMENTS_SQL),
+    (delivery.user_order_history_job, delivery.USER_ORDER_HISTORY_SQL),
     (cafe.report_corrections_job, cafe.REPORT_CORRECTIONS_SQL),
 ]
 
