@@ -14,8 +14,6 @@ distributes), then run the exact predicate only on the candidates:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

@@ -9,8 +9,6 @@ place; the ``*_job`` runners publish them as one snapshot.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
