@@ -74,6 +74,7 @@ CASES = [
     (hr.impossible_days_job, hr.IMPOSSIBLE_DAYS_SQL),
     (delivery.status_disagreements_job, delivery.STATUS_DISAGREEMENTS_SQL),
     (delivery.user_order_history_job, delivery.USER_ORDER_HISTORY_SQL),
+    (delivery.status_funnel_job, delivery.STATUS_FUNNEL_SQL),
     (cafe.report_corrections_job, cafe.REPORT_CORRECTIONS_SQL),
 ]
 
