@@ -193,3 +193,18 @@ def test_status_disagreements(spark):
                                "order_id long, status_id int, status_dt timestamp_ntz")
     got = [(r["order_id"], r["highest_status_id"], r["latest_status_id"]) for r in delivery.status_disagreements(st).collect()]
     assert got == [(1, 3, 2)]
+
+
+def test_rate_changes_from_json_payload(spark):
+    # A made-up change request for the test, as a JSON array in one column.
+    payload = spark.createDataFrame(
+        [('[{"employee_id": "a", "rate_change": 10}, {"employee_id": "a", "rate_change": -5},'
+          ' {"employee_id": "b", "rate_change": 20}, {"employee_id": "c"}]',)], "payload string")
+    changes = hr.changes_from_json(payload)
+    assert [tuple(r) for r in changes.orderBy("pos").collect()] == [
+        (0, "a", 10), (1, "a", -5), (2, "b", 20), (3, "c", None)]
+    emp = spark.createDataFrame([("a", "A", 1000), ("b", "B", 1000), ("c", "C", 900)],
+                                "id string, name string, rate int")
+    updated, _ = hr.apply_rate_changes(emp, changes, skip_first=True)
+    # The first element is skipped; a missing change gives the 500 floor.
+    assert {r["id"]: r["rate"] for r in updated.collect()} == {"a": 950, "b": 1200, "c": 500}

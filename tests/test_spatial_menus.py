@@ -98,3 +98,14 @@ def test_closest_pair_empty_without_two_of_a_type(spark):
     df = spark.createDataFrame([("a", "bar", 37.6, 55.7), ("b", "cafe", 37.7, 55.8)],
                                "name string, type string, lon double, lat double")
     assert closest_pair(df, "type", "name").count() == 0
+
+
+def test_point_in_multipolygon(spark):
+    shapes = spark.createDataFrame([
+        ("M", [[[(0.0, 0.0), (1.0, 0.0), (1.0, 1.0), (0.0, 1.0), (0.0, 0.0)]],
+               [[(5.0, 5.0), (6.0, 5.0), (6.0, 6.0), (5.0, 6.0), (5.0, 5.0)]]]),
+    ], SHAPES)
+    points = spark.createDataFrame([("p1", 0.5, 0.5), ("p2", 5.5, 5.5), ("p3", 3.0, 3.0)],
+                                   "name string, lon double, lat double")
+    got = sorted(r["name"] for r in points_in_polygons(points, shapes, "district", "geometry", cell_deg=1.0).collect())
+    assert got == ["p1", "p2"]
