@@ -173,6 +173,16 @@ def clustered_write(logs: DataFrame, path: str, files: int | None = None) -> Dat
     return spark.read.parquet(path)
 
 
+def read_visitor(spark: SparkSession, path: str, visitor: str) -> DataFrame:
+    """One visitor's rows from the clustered layout, in time order.
+
+    The equality filter is pushed into the Parquet scan, where row-group
+    statistics and the visitor bloom filter skip the groups of other visitors.
+    """
+    return (spark.read.parquet(path).where(F.col("visitor_uuid") == visitor)
+            .select("event", "datetime").orderBy("datetime"))
+
+
 CLUSTERED_WRITE_SQL = """
 SELECT visitor_uuid, user_id, event, datetime, log_date, log_id FROM user_logs
 """

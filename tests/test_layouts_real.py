@@ -56,3 +56,12 @@ def test_clustered_write_keeps_rows_in_visitor_order(spark, sf01, scratch):
     parts = out.select(F.spark_partition_id().alias("p"), "visitor_uuid").groupBy("p").agg(
         F.min("visitor_uuid").alias("lo"), F.max("visitor_uuid").alias("hi")).orderBy("lo").collect()
     assert all(a["hi"] <= b["lo"] for a, b in zip(parts, parts[1:]))
+
+
+def test_visitor_lookup_on_clustered_layout_pushes_the_filter(spark, sf01, scratch):
+    logs = read_table(spark, sf01, "user_logs")
+    user_logs.clustered_write(logs, f"{scratch}/c")
+    got = user_logs.read_visitor(spark, f"{scratch}/c", user_logs.DEFAULT_VISITOR)
+    assert "EqualTo(visitor_uuid" in got._jdf.queryExecution().executedPlan().toString()
+    want = user_logs.visitor_timeline(logs, user_logs.DEFAULT_VISITOR)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
