@@ -23,6 +23,7 @@ from bizframe.sources.tables import read_table
 DIMS = 1 << 13
 PIECE = 1 << 18
 UNKNOWN = "und"
+BETWEEN = re.compile(r"[\W\d_]+")
 LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -34,8 +35,11 @@ class Model(NamedTuple):
 
 
 def char_counts(text: str | None) -> np.ndarray:
-    """How often each hashed run of one to three characters occurs in the whole lower-cased text."""
-    chars = np.frombuffer((text or "").lower().encode("utf-32-le", "replace"), np.uint32)
+    """How often each hashed run of one to three characters occurs in the whole lower-cased text.
+
+    Everything between two words counts as one space, so marks and digits don't matter.
+    """
+    chars = np.frombuffer(BETWEEN.sub(" ", (text or "").lower()).encode("utf-32-le", "replace"), np.uint32)
     out = np.zeros(DIMS, np.int64)
     for at in range(0, len(chars), PIECE):
         run = chars[at:at + PIECE + 2]  # runs that begin in this piece may end in the next
@@ -69,7 +73,7 @@ def _cluster(x: np.ndarray, count: int) -> np.ndarray:
     return out
 
 
-def learn(docs: DataFrame, centroids: int = 3, rows_per_language: int = 500, slack: float = 0.5,
+def learn(docs: DataFrame, centroids: int = 3, rows_per_language: int = 500, slack: float = 0.25,
           id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> Model:
     """Fit on at most ``rows_per_language`` labelled texts of each language, taken by a hash of their id.
 
