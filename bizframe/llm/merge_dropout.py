@@ -12,15 +12,18 @@ import heapq
 import os
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructType
 
+from bizframe.llm.steps import packed, unpacked
 from bizframe.sources.tables import read_table
 
 MARK = "▁"
@@ -34,7 +37,8 @@ MIXED = re.compile(rf"{LETTER}(?!{LETTER})(?s:.)|(?!{MARK})[\W\d_²³¹]{LETTER}
 # Words up to this length are merged many at a time, longer ones each by an agenda.
 SHORT = 24
 CACHED_WORDS = 300_000
-NEW_WORDS = 100_000
+WAITING_PARTS = 500_000
+ROWS = 1000
 NEVER = np.iinfo(np.int64).max
 RAW = 1 << 24  # marks a character without a piece
 
@@ -141,7 +145,8 @@ def merge_word(word: str, vocab: Vocabulary, dropout: float, key: int) -> list[i
     return [p for p in parts if p >= 0]
 
 
-def merge_words(words: list[str], vocab: Vocabulary, dropout: float, key: int) -> Iterable[tuple[np.ndarray, np.ndarray]]:
+def merge_words(words: list[str], vocab: Vocabulary, dropout: float,
+                key: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The same as ``merge_word`` for many words of one length, a merge in each per step.
 
     Gives positions of words, and their pieces in rows, for all words that end up with equally many.
@@ -170,7 +175,8 @@ def merge_words(words: list[str], vocab: Vocabulary, dropout: float, key: int) -
             keep[row, at] = False
             return x[keep].reshape(len(x), -1) if len(x) else x[:, 1:]
 
-        parts, place, rank, piece = without(parts, best + 1), without(place, best + 1), without(rank, best), without(piece, best)
+        parts, place = without(parts, best + 1), without(place, best + 1)
+        rank, piece = without(rank, best), without(piece, best)
         for shift in (-1, 0):  # the pairs on both sides of the new piece
             at = best + shift
             some = np.flatnonzero((at >= 0) & (at < rank.shape[1]))
@@ -209,6 +215,7 @@ def encode(texts: list[str | None], draws: list[int], vocab: Vocabulary, dropout
     out: list = [None] * len(texts)
     waiting: dict[int, list[tuple[int, list[str]]]] = defaultdict(list)
     unknown: dict[int, set[str]] = defaultdict(set)
+    parts = 0
 
     def finish() -> None:
         for draw, texts_waiting in waiting.items():
@@ -226,9 +233,11 @@ def encode(texts: list[str | None], draws: list[int], vocab: Vocabulary, dropout
             continue
         words = vocab.parts.findall(" " + text) if text else []
         waiting[draw].append((k, words))
+        parts += len(words)
         unknown[draw] |= set(words).difference(seen.get(draw, ()))
-        if len(unknown[draw]) > NEW_WORDS:
+        if parts > WAITING_PARTS:  # enough to merge many words at once, and little memory
             finish()
+            parts = 0
     finish()
     return out
 
@@ -238,18 +247,6 @@ def decode(ids: Iterable[int], vocab: Vocabulary) -> str:
     return b"".join(map(vocab.spelled.__getitem__, ids))[1:].decode()
 
 
-def encoded(text: Column, draw: Column, model: str, dropout: float = 0.1) -> Column:
-    """Token ids of ``text``; null stays null.  ``draw`` is a small number that picks the variation."""
-    seen: dict[int, dict[str, bytes]] = {}
-
-    @F.pandas_udf("array<int>")
-    def tokens(texts: pd.Series, draws: pd.Series) -> pd.Series:
-        vocab = vocabulary(model)
-        return pd.Series(encode(texts.tolist(), draws.tolist(), vocab, dropout, seen), dtype=object)
-
-    return tokens(text, draw)
-
-
 def decoded(tokens: Column, model: str) -> Column:
     """The text of an array of token ids; null stays null."""
     @F.pandas_udf("string")
@@ -262,9 +259,32 @@ def decoded(tokens: Column, model: str) -> Column:
 
 def tokenize(docs: DataFrame, model: str, dropout: float = 0.1, variants: int = 4, seed: int = 0,
              id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with ``tokens``.  Each document's id picks one of ``variants`` ways to merge every word."""
-    draw = F.pmod(F.xxhash64(F.lit(seed), id_col), F.lit(variants)) + F.lit(seed * variants)
-    return docs.withColumn("tokens", encoded(F.col(text_col), draw, model, dropout))
+    """``docs`` with the text replaced by ``tokens`` and ``lossless``, whether they decode to it.
+
+    Both are null for a null text, and replace columns of those names.  Each
+    document's id picks one of ``variants`` ways to merge every word.  Tasks hand
+    their tokens on every ``ROWS`` documents, so they need little memory.
+    """
+    columns = [c for c in docs.columns if c != text_col]
+    draw = F.pmod(F.xxhash64(F.lit(seed), f"doc.`{id_col}`"), F.lit(variants)) + F.lit(seed * variants)
+    ready = packed(docs).select(F.struct(*[F.col(f"doc.`{c}`") for c in columns]).alias("doc"),
+                                F.col(f"doc.`{text_col}`").alias("text"), draw.alias("draw"))
+
+    def encoding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocab, seen = vocabulary(model), {}
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS):
+                part = batch.slice(at, ROWS)
+                texts = part.column("text").to_pylist()
+                found = encode(texts, part.column("draw").to_pylist(), vocab, dropout, seen)
+                same = [None if ids is None else decode(ids.tolist(), vocab) == text
+                        for ids, text in zip(found, texts, strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc"), pa.array(found, pa.list_(pa.int32())), pa.array(same, pa.bool_())],
+                    names=["doc", "tokens", "lossless"])
+
+    schema = (StructType().add(ready.schema["doc"]).add("tokens", ArrayType(IntegerType())).add("lossless", BooleanType()))
+    return unpacked(ready.mapInArrow(encoding, schema), columns, "tokens", "lossless")
 
 
 def default_model() -> str:
@@ -277,7 +297,5 @@ def tokenize_job(spark: SparkSession, data_dir: str, model: str | None = None) -
     ``model`` is a SentencePiece file that every executor can read.  By default it is
     ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
     """
-    path = model or default_model()
-    docs = tokenize(read_table(spark, data_dir, "documents").select("doc_id", "text"), path)
-    return docs.select("doc_id", "tokens", F.size("tokens").alias("n_tokens"),
-                       decoded(F.col("tokens"), path).eqNullSafe(F.col("text")).alias("lossless"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return tokenize(docs, model or default_model()).withColumn("n_tokens", F.size("tokens"))

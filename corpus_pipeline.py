@@ -50,7 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with their token ids in place of the text."""
-    return merge_dropout.tokenize(docs, merge_dropout.default_model()).drop("text", "n_chars")
+    return merge_dropout.tokenize(docs, merge_dropout.default_model()).drop("n_chars", "lossless")
 
 
 STAGES = [
