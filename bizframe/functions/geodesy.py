@@ -8,8 +8,6 @@ geodesic, which is what the grid joins use to prune candidate pairs.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,8 +41,8 @@ def vincenty_m(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column
     """Ellipsoidal (WGS84) distance in metres between two points; 0 for equal points.
 
     Vincenty's inverse method, iterated until lambda changes by less than
-    1e-12 (nearly antipodal pairs that do not converge keep the last
-    iterate).  Each iteration is split into three phases that only read the
+    1e-12.  Nearly antipodal pairs, for which the method doesn't converge, fail
+    the job rather than give a wrong distance.  Each iteration is split into three phases that only read the
     previous state's fields, which keeps the expression small to plan.
     """
     f = WGS84_F
@@ -90,14 +88,10 @@ def vincenty_m(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column
                 acc["cs"] * (F.lit(-1.0) + F.lit(2.0) * c2 * c2)
                 - b_coef / 6 * c2 * (F.lit(-3.0) + F.lit(4.0) * acc["ss"] * acc["ss"])
                 * (F.lit(-3.0) + F.lit(4.0) * c2 * c2)))
-            return F.when(acc["ss"] == 0, zero).otherwise(F.lit(WGS84_B) * a_coef * (acc["sig"] - delta))
+            return F.when(acc["ss"] == 0, zero).when(
+                ~acc["done"], F.raise_error("no distance for nearly antipodal points").cast("double")).otherwise(F.lit(WGS84_B) * a_coef * (acc["sig"] - delta))
 
         return F.aggregate(F.sequence(F.lit(0), F.lit(3 * _MAX_ITER - 1)), init, step, finish)
 
     same = (lon1 == lon2) & (lat1 == lat2)
     return F.when(same, F.lit(0.0)).otherwise(F.transform(F.array(consts), run)[0])
-
-
-def metres_per_degree_lat() -> float:
-    """Lower bound of the length of one degree of latitude on WGS84 (at the equator)."""
-    return WGS84_A * (1 - _E2) * math.pi / 180

@@ -25,11 +25,15 @@ def parse_menu(text: Column) -> Column:
     """Parse a menu document into ``map<category, map<dish, price text>>``.
 
     Numbers and strings both become their text (``450`` and ``"450"`` give
-    ``450``).  A document that is not an object of objects fails the job.
+    ``450``).  A document that is not an object of objects, or has a null category
+    or price, fails the job; a null document gives null.
     Repeated keys keep their last value at both levels.
     """
     raw = F.from_json(text, MENU_TYPE, {"mode": "FAILFAST"})
-    outer = last_key_wins(raw)
+    gap = F.exists(F.map_values(raw), lambda c: c.isNull() | F.exists(F.map_values(c), lambda p: p.isNull()))
+    bad = text.isNotNull() & (raw.isNull() | gap | ~text.rlike(r"\}\s*\z"))
+    outer = last_key_wins(F.when(F.coalesce(bad, F.lit(False)), F.raise_error(F.lit("menu is not an object of priced dishes"))
+                                 .cast(MENU_TYPE)).otherwise(raw))
     return F.transform_values(outer, lambda _, v: last_key_wins(v))
 
 

@@ -50,14 +50,18 @@ def restaurants(reports: DataFrame, menus: DataFrame) -> DataFrame:
 def managers(reports: DataFrame) -> DataFrame:
     """Manager dimension: phone rewritten as +7 and all digits but the first.
     A phone shared by two names fails the job."""
-    phone = F.concat(F.lit("+7"), F.substring(digits_only(F.col("manager_phone")), 2, 1 << 20))
+    phone = F.concat(F.lit("+7"), F.substr(digits_only(F.col("manager_phone")), F.lit(2)))
     pairs = reports.select(F.col("manager").alias("manager_name"), phone.alias("manager_phone")).distinct()
     per_phone = pairs.groupBy("manager_phone").agg(F.count(F.lit(1)).alias("__n"),
                                                    F.first("manager_name").alias("manager_name"))
-    return per_phone.select(
-        fail_if(F.col("__n") > 1, "manager phone shared by two names",
-                stable_uuid("manager_phone", namespace="manager")).alias("manager_uuid"),
-        "manager_name", "manager_phone")
+
+    def checked(value: Column, name: str) -> Column:
+        # On every column, so that the check runs whichever of them a report reads.
+        return fail_if(F.col("__n") > 1, "manager phone shared by two names", value).alias(name)
+
+    return per_phone.select(checked(stable_uuid("manager_phone", namespace="manager"), "manager_uuid"),
+                            checked(F.col("manager_name"), "manager_name"),
+                            checked(F.col("manager_phone"), "manager_phone"))
 
 
 def manager_tenure(reports: DataFrame, restaurant: DataFrame, manager: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ place; the ``*_job`` runners publish them as one snapshot.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizframe.functions.dates import date_lit
@@ -33,15 +33,16 @@ INTERNAL_PROJECT = "9e8d7c6b-5a4f-4e3d-a2c1-b0a9f8e7d6c5"
 def rate_step(rate: Column, pct: Column) -> Column:
     """One change: greatest(rate * (1 + pct/100), 500), exact, then rounded half
     away from zero to an integer.  A NULL rate or change gives 500."""
-    exact = (rate.cast("decimal(20,0)") * (F.lit(100) + pct).cast("decimal(20,0)")) / F.lit(100)
+    exact = (rate.cast("decimal(20,0)") * (F.lit(100) + pct).cast("decimal(14,4)")) / F.lit(100)
     return F.round(F.greatest(exact, F.lit(MIN_RATE).cast("decimal(20,0)")), 0).cast("int")
 
 
 def changes_from_json(payload: DataFrame, col: str = "payload") -> DataFrame:
     """Rows (pos, employee_id, rate_change) from a JSON array of change objects;
-    ``pos`` is the 0-based position in the array."""
-    schema = "array<struct<employee_id:string, rate_change:int>>"
-    return payload.select(F.posexplode(F.from_json(F.col(col), schema)).alias("pos", "c")).select(
+    ``pos`` is the 0-based position in the array.  Changes may have decimals; text that
+    isn't such an array fails the job."""
+    schema = "array<struct<employee_id:string, rate_change:decimal(12,4)>>"
+    return payload.select(F.posexplode(F.from_json(F.col(col), schema, {"mode": "FAILFAST"})).alias("pos", "c")).select(
         "pos", "c.employee_id", "c.rate_change")
 
 
@@ -108,7 +109,7 @@ def close_projects(projects: DataFrame, logs: DataFrame, request_ids: DataFrame,
     An inactive project only gets the notice.  An open one (true or NULL)
     closes; if it has an estimate above the hours spent, every distinct
     worker gets one bonus log of least(floor(0.75 * unused / workers), 16)
-    hours dated ``as_of`` (0 still adds rows).  No logs: closed without rows.
+    hours dated ``as_of`` (0 still adds rows), 16 when no log has hours.  No logs: closed without rows.
     Hours are summed per project once; bonus rows come from the distinct
     (project, employee) pairs, so a busy project is never held in one task.
     """
@@ -121,12 +122,11 @@ def close_projects(projects: DataFrame, logs: DataFrame, request_ids: DataFrame,
     inactive = F.col("is_active") == F.lit(False)
     gets_bonus = (~inactive | F.col("is_active").isNull()) & F.col("estimated_time").isNotNull() \
         & ~(F.col("estimated_time") <= F.col("spent_hours")).eqNullSafe(F.lit(True))
-    unused = F.col("estimated_time").cast("long") - F.col("spent_hours")
     bonus = F.least(F.expr("(3 * (estimated_time - spent_hours)) div (4 * __workers)"), F.lit(16))
     outcome = p.select(
         "id", F.col("is_active").alias("was_active"), F.lit(False).alias("is_active"), "spent_hours",
-        F.when(gets_bonus & unused.isNotNull(), bonus).cast("int").alias("bonus_hours"),
-        F.when(gets_bonus & unused.isNotNull(), F.coalesce(F.col("__workers"), F.lit(0)))
+        F.when(gets_bonus & F.col("__workers").isNotNull(), bonus).cast("int").alias("bonus_hours"),
+        F.when(gets_bonus & F.col("__workers").isNotNull(), F.coalesce(F.col("__workers"), F.lit(0)))
         .otherwise(F.lit(0)).cast("long").alias("bonus_rows"),
         F.when(inactive, F.lit(CLOSED_NOTICE)).alias("notice"))
     new_projects = update_where(
@@ -348,7 +348,7 @@ WITH s AS (SELECT project_id, sum(work_hours) AS spent, count(DISTINCT employee_
            FROM work_logs GROUP BY project_id),
 p AS (SELECT p.id, p.is_active, p.estimated_time, s.spent, s.workers,
              coalesce(p.is_active, true) AND p.estimated_time IS NOT NULL
-               AND NOT coalesce(p.estimated_time <= s.spent, false) AND s.spent IS NOT NULL AS bonus
+               AND NOT coalesce(p.estimated_time <= s.spent, false) AND s.workers IS NOT NULL AS bonus
       FROM projects p LEFT JOIN s ON s.project_id = p.id)
 SELECT id, is_active AS was_active, false AS is_active, CAST(spent AS BIGINT) AS spent_hours,
        CAST(CASE WHEN bonus THEN least((3 * (estimated_time - spent)) // (4 * workers), 16) END AS INTEGER) AS bonus_hours,
@@ -359,3 +359,40 @@ FROM p
 RATE_HISTORY_STREAM_SQL = """
 SELECT id AS employee_id, rate, DATE '2024-01-01' AS from_date FROM employees
 """
+
+
+# --------------------------------------------------------------------------- budgets
+
+def project_budget(projects: DataFrame, logs: DataFrame) -> DataFrame:
+    """Hours spent against the estimate per project, and the day that used it up.
+
+    Hours are summed per project and day first, so the running sum of a busy
+    project goes over its days, not over its log rows.  Later corrections with
+    negative hours don't move the day.  Without an estimate, overrun and day are NULL.
+    """
+    daily = logs.groupBy(F.col("project_id").alias("id"), "work_date").agg(F.sum("work_hours").alias("hours"))
+    running = F.sum("hours").over(Window.partitionBy("id").orderBy("work_date"))
+    days = (projects.select("id", "estimated_time").join(daily, "id")
+            .withColumn("reached", F.coalesce(running, F.lit(0)) >= F.col("estimated_time")))
+    spent = days.groupBy("id").agg(F.sum("hours").alias("hours"),
+                                   F.min(F.when(F.col("reached"), F.col("work_date"))).alias("exhausted_on"))
+    hours = F.coalesce("hours", F.lit(0))
+    return projects.join(spent, "id", "left").select(
+        "id", "is_active", "estimated_time", hours.alias("spent_hours"),
+        F.when(F.col("estimated_time").isNotNull(), F.greatest(hours - F.col("estimated_time"), F.lit(0)))
+        .alias("overrun_hours"), "exhausted_on")
+
+
+PROJECT_BUDGET_SQL = """
+WITH d AS (SELECT project_id, work_date, coalesce(sum(work_hours), 0) AS h FROM work_logs GROUP BY ALL),
+r AS (SELECT *, sum(h) OVER (PARTITION BY project_id ORDER BY work_date) AS upto FROM d)
+SELECT p.id, p.is_active, p.estimated_time, CAST(coalesce(sum(h), 0) AS BIGINT) AS spent_hours,
+       CASE WHEN p.estimated_time IS NOT NULL
+            THEN CAST(greatest(coalesce(sum(h), 0) - p.estimated_time, 0) AS BIGINT) END AS overrun_hours,
+       min(work_date) FILTER (upto >= p.estimated_time) AS exhausted_on
+FROM projects p LEFT JOIN r ON r.project_id = p.id GROUP BY p.id, p.is_active, p.estimated_time
+"""
+
+
+def project_budget_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return project_budget(read_table(spark, data_dir, "projects"), read_table(spark, data_dir, "work_logs"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizframe.functions.dates import as_date, date_lit, next_day, ts_ntz
@@ -195,3 +195,47 @@ FROM user_logs WHERE log_date >= DATE '2021-01-01' AND log_date < DATE '2024-01-
 
 def clustered_write_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustered_write(read_table(spark, data_dir, "user_logs"), run_dir(spark, "user_logs_clustered"))
+
+
+# --------------------------------------------------------------------------- sessions
+
+def sessions(logs: DataFrame, pause: str = "30 minutes") -> DataFrame:
+    """Visits: a visitor's events without a gap longer than ``pause`` between them.
+
+    Events are compared within one visitor's day.  What a day needs to know of
+    earlier ones, the last event and the start of the open visit, comes from a
+    table with one row per visitor and day, so a crawler with a tenth of the log is
+    never sorted in one task.  Repeated rows count once.
+    """
+    key = ["visitor_uuid", "day"]
+    rows = logs.select(*LOG_COLUMNS).distinct().withColumn("day", F.to_date("datetime"))
+    earlier = Window.partitionBy("visitor_uuid").orderBy("day")
+    ends = (rows.groupBy(*key).agg(F.max("datetime").alias("end"))
+            .select(*key, F.lag("end").over(earlier).alias("before")))
+    in_day = Window.partitionBy(*key).orderBy("datetime")
+    previous = F.coalesce(F.lag("datetime").over(in_day), F.col("before"))
+    fresh = previous.isNull() | (F.col("datetime") > previous + F.expr(f"INTERVAL {pause}"))
+    marked = rows.join(ends, key).withColumn("start", F.when(fresh, F.col("datetime")))
+    opened = (marked.groupBy(*key).agg(F.max("start").alias("latest"))
+              .select(*key, F.last("latest", ignorenulls=True).over(
+                  earlier.rowsBetween(Window.unboundedPreceding, -1)).alias("open")))
+    current = F.last("start", ignorenulls=True).over(in_day.rowsBetween(Window.unboundedPreceding, 0))
+    return (marked.withColumn("current", current).join(opened, key)
+            .groupBy("visitor_uuid", F.coalesce("current", "open").alias("session_start"))
+            .agg(F.max("datetime").alias("session_end"), F.count(F.lit(1)).alias("events"),
+                 F.count_distinct("user_id").alias("users"), F.max(F.col("event") == "payment").alias("paid")))
+
+
+SESSIONS_SQL = """
+WITH d AS (SELECT DISTINCT visitor_uuid, user_id, event, datetime, log_date, log_id FROM user_logs),
+g AS (SELECT *, coalesce(datetime > lag(datetime) OVER w + INTERVAL 30 MINUTE, true) AS fresh FROM d
+      WINDOW w AS (PARTITION BY visitor_uuid ORDER BY datetime)),
+s AS (SELECT *, sum(CAST(fresh AS INTEGER)) OVER (PARTITION BY visitor_uuid ORDER BY datetime) AS n FROM g)
+SELECT visitor_uuid, min(datetime) AS session_start, max(datetime) AS session_end, count(*) AS events,
+       count(DISTINCT user_id) AS users, bool_or(event = 'payment') AS paid
+FROM s GROUP BY visitor_uuid, n
+"""
+
+
+def sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sessions(read_table(spark, data_dir, "user_logs"))

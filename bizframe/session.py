@@ -36,7 +36,7 @@ def build_session(app_name: str = "bizframe", master: str | None = None,
     spark = builder.getOrCreate()
     # An existing session keeps its static settings; runtime SQL settings are applied.
     for key, value in conf.items():
-        if key.startswith("spark.sql."):
+        if key.startswith("spark.sql.") and spark.conf.isModifiable(key):
             spark.conf.set(key, value)
     return spark
 

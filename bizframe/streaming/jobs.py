@@ -20,14 +20,17 @@ from bizframe.plans.user_logs import LOG_COLUMNS, QUARTER_RANGE, quarter_of
 
 
 def _source(spark: SparkSession, folder: str, pattern: str | None, max_files: int | None) -> DataFrame:
-    """Parquet files under ``folder`` (only names matching ``pattern`` if given) as a stream."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{pattern}" if pattern else folder).schema
+    """Parquet files under ``folder`` as a stream.
+
+    With ``pattern``, a glob, only the files and folders in it that match are read, so a
+    stored table streams completely whether it is one file or a folder of part files.
+    """
+    path = f"{folder.rstrip('/')}/{pattern}" if pattern else folder
+    schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def history_rows(employees: DataFrame, as_of: str) -> DataFrame:

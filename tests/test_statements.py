@@ -76,6 +76,9 @@ CASES = [
     (delivery.user_order_history_job, delivery.USER_ORDER_HISTORY_SQL),
     (delivery.status_funnel_job, delivery.STATUS_FUNNEL_SQL),
     (cafe.report_corrections_job, cafe.REPORT_CORRECTIONS_SQL),
+    (hr.project_budget_job, hr.PROJECT_BUDGET_SQL),
+    (user_logs.sessions_job, user_logs.SESSIONS_SQL),
+    (delivery.lead_times_job, delivery.LEAD_TIMES_SQL),
 ]
 
 
