@@ -60,7 +60,9 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     refined = _refined(docs.select(id_col, text_col, *carry), id_col, text_col, slots)
     narrow = settled(refined.select(F.struct(*[F.col(f"doc.`{c}`") for c in (id_col, *carry)]).alias("doc"), *KEY, "rank"))
-    groups = narrow.groupBy(*KEY).agg(F.min("rank")["id"].alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    # Settled, so that the join deals both sides out anew and can split a group with very many rows.
+    groups = settled(narrow.groupBy(*KEY).agg(F.min("rank")["id"].alias("keep_id"),
+                                              F.count(F.lit(1)).alias("group_size")))
     return unpacked(narrow.join(groups, KEY)
                     .withColumn("kept", F.col(f"doc.`{id_col}`").eqNullSafe(F.col("keep_id"))),
                     [id_col, *carry], "keep_id", "group_size", "kept")
