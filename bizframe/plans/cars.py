@@ -60,10 +60,13 @@ def _client_key(sales: DataFrame) -> DataFrame:
     return keyed.withColumn("lone_line", F.when(lone, F.col("line_id")))
 
 
+def _distinct_clients(sales: DataFrame) -> DataFrame:
+    return (_client_key(sales).groupBy("first_name", "last_name", "phone", "lone_line")
+            .agg(F.min("person_name").alias("__first_name_seen"), F.min("line_id").alias("__first_line")))
+
+
 def _clients_with_marker(sales: DataFrame, start: int = 0) -> DataFrame:
-    groups = (_client_key(sales).groupBy("first_name", "last_name", "phone", "lone_line")
-              .agg(F.min("person_name").alias("__first_name_seen"), F.min("line_id").alias("__first_line")))
-    keyed = dense_keys(groups, ["__first_name_seen", "__first_line"], "id", start=start)
+    keyed = dense_keys(_distinct_clients(sales), ["__first_name_seen", "__first_line"], "id", start=start)
     return keyed.select(F.col("id").cast("int").alias("id"), "first_name", "last_name", "phone", "lone_line")
 
 
@@ -101,15 +104,13 @@ def brands(sales: DataFrame, country: DataFrame) -> DataFrame:
 
 
 def _model_parts(sales: DataFrame) -> DataFrame:
-    head = first_token(F.col("auto"), ",")
     token = first_token(F.col("auto"))
     return sales.select(
         "line_id",
         F.trim(F.expr("substring_index(split_part(auto, ',', 1), split_part(auto, ' ', 1), -1)"))
         .alias("model_name"),
         F.upper(token).alias("brand_name"),
-        F.col("gasoline_consumption").cast("float").alias("gasoline_consumption"),
-        head.alias("__head"))
+        F.col("gasoline_consumption").cast("float").alias("gasoline_consumption"))
 
 
 def models(sales: DataFrame, brand: DataFrame) -> DataFrame:
@@ -123,19 +124,17 @@ def models(sales: DataFrame, brand: DataFrame) -> DataFrame:
     return keyed.select(F.col("id").cast("int").alias("id"), "name", "brand", "gasoline_consumption")
 
 
-def invoices(sales: DataFrame, client: DataFrame, color: DataFrame, brand: DataFrame, model: DataFrame,
-             client_marked: DataFrame | None = None) -> DataFrame:
-    """Sales fact: one invoice per sale row with car, colour and client ids.
+def invoice_rows(sales: DataFrame, color: DataFrame, brand: DataFrame, model: DataFrame,
+                 client_marked: DataFrame) -> DataFrame:
+    """Sales fact without ids of its own: one row per sale with car, colour and client ids.
 
     Every lookup key is derived once on the sale rows, and each dimension is
     joined once to that single frame.  Dimensions are small next to the
     fact, so adaptive execution broadcasts them and the fact is never
-    shuffled for the lookups.  Ids run 1..n by date.  A car, colour or
-    client that cannot be found fails the job.  ``client_marked`` is the
+    shuffled for the lookups.  A car, colour or client that cannot be found fails the job.  ``client_marked`` is the
     client table with its internal marker for rows whose key has a NULL part
     (each such row is its own client).
     """
-    marked = client_marked if client_marked is not None else _clients_with_marker(sales)
     rows = (_typed_keys(sales)
             .join(brand.select(F.col("name").alias("brand_name"), F.col("id").alias("brand")), "brand_name", "left"))
     m = model.select(F.col("id").alias("car"), F.col("name").alias("m_name"), F.col("brand").alias("m_brand"),
@@ -144,16 +143,22 @@ def invoices(sales: DataFrame, client: DataFrame, color: DataFrame, brand: DataF
                      & rows.gasoline_consumption.eqNullSafe(m.m_gc), "left")
     rows = rows.join(color.select(F.col("color").alias("color_name"), F.col("id").alias("color")),
                      "color_name", "left")
-    c = marked.select(F.col("id").alias("client"), F.col("first_name").alias("c_f"), F.col("last_name").alias("c_l"),
+    c = client_marked.select(F.col("id").alias("client"), F.col("first_name").alias("c_f"), F.col("last_name").alias("c_l"),
                       F.col("phone").alias("c_p"), F.col("lone_line").alias("c_lone"))
     rows = rows.join(c, rows.first_name.eqNullSafe(c.c_f) & rows.last_name.eqNullSafe(c.c_l)
                      & rows.phone.eqNullSafe(c.c_p) & rows.lone_line.eqNullSafe(c.c_lone), "left")
-    checked = rows.select(
+    return rows.select(
         "line_id", "price", "discount", "date",
         fail_if(F.col("car").isNull(), "invoice car not found", F.col("car")).alias("car"),
         fail_if(F.col("color").isNull(), "invoice color not found", F.col("color")).alias("color"),
         fail_if(F.col("client").isNull(), "invoice client not found", F.col("client")).alias("client"))
-    keyed = dense_keys(checked, ["date", "line_id"])
+
+
+def invoices(sales: DataFrame, client: DataFrame, color: DataFrame, brand: DataFrame, model: DataFrame,
+             client_marked: DataFrame | None = None) -> DataFrame:
+    """Sales fact with ids 1..n by date; see ``invoice_rows``."""
+    marked = client_marked if client_marked is not None else _clients_with_marker(sales)
+    keyed = dense_keys(invoice_rows(sales, color, brand, model, marked), ["date", "line_id"])
     return keyed.select(F.col("line_id").alias("source_line_id"), F.col("id").cast("long").alias("id"),
                         F.col("car").cast("int"), F.col("color").cast("smallint"),
                         F.col("client").cast("int"), "price", "discount", "date")
@@ -173,15 +178,20 @@ def _typed_keys(sales: DataFrame) -> DataFrame:
         F.lower(last_token(F.col("auto"))).alias("color_name"))
 
 
-def normalise(sales: DataFrame) -> dict[str, DataFrame]:
-    """All six tables from typed sales rows, keyed by table name."""
+def normalise(sales: DataFrame, numbered: bool = True) -> dict[str, DataFrame]:
+    """All six tables from typed sales rows, keyed by table name.
+
+    Reports don't read invoice ids: without ``numbered`` the invoices have none, and
+    nothing sorts or stores them.
+    """
     country = countries(sales)
     brand = brands(sales, country)
     marked = _clients_with_marker(sales)
     client = marked.select("id", "first_name", "last_name", "phone")
     color = colors(sales)
     model = models(sales, brand)
-    invoice = invoices(sales, client, color, brand, model, marked)
+    invoice = (invoices(sales, client, color, brand, model, marked) if numbered
+               else invoice_rows(sales, color, brand, model, marked))
     return {"clients": client, "color": color, "country": country, "brand": brand, "cars": model,
             "invoice": invoice}
 
@@ -345,11 +355,12 @@ def clients_by_prefix(client: DataFrame, prefix: str = "+1") -> DataFrame:
 
 
 def _report_tables(spark: SparkSession, data_dir: str) -> Mapping[str, DataFrame]:
-    return _built(spark, data_dir)
+    return normalise(load_sales_job(spark, data_dir), numbered=False)
 
 
 def null_consumption_pct_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return null_consumption_pct(models_job(spark, data_dir))
+    """Counts names only, so it reads the model parts of the sales, not the numbered models."""
+    return null_consumption_pct(_model_parts(_typed_sales(spark, data_dir)).withColumnRenamed("model_name", "name"))
 
 
 def avg_price_brand_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -358,7 +369,8 @@ def avg_price_brand_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def avg_price_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return avg_price_month(_report_tables(spark, data_dir)["invoice"], 2022)
+    """Every sale is one invoice, so the date and price of the sales suffice."""
+    return avg_price_month(_typed_sales(spark, data_dir), 2022)
 
 
 def cars_by_client_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -372,7 +384,7 @@ def price_range_origin_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clients_by_prefix_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clients_by_prefix(clients_job(spark, data_dir))
+    return clients_by_prefix(_distinct_clients(_typed_sales(spark, data_dir)))
 
 
 # --------------------------------------------------------------------------- quality & upsert
