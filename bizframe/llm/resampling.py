@@ -20,7 +20,6 @@ from bizframe.llm.steps import settled
 from bizframe.sources.tables import read_table
 
 BUCKETS = 1 << 16
-PIECE = 1 << 20
 
 
 def ngram_buckets(text: bytes | None) -> np.ndarray:
