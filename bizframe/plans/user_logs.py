@@ -3,13 +3,14 @@
 ``user_logs`` is the largest table.  Lookups by visitor or by day must not
 scan it all, so two layouts are provided: a copy partitioned by calendar
 quarter of ``log_date`` (readers add the quarter predicate and prune whole
-folders) and a copy clustered by visitor and time (Parquet min/max statistics
-and bloom filters let a visitor lookup skip most row groups).
+folders) and a copy cut into periods and clustered by visitor within each
+(Parquet min/max statistics let a lookup of a visitor or a day skip most files).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from bizframe.sources.tables import read_table
 
 LOG_COLUMNS = ["visitor_uuid", "user_id", "event", "datetime", "log_date", "log_id"]
 QUARTER_RANGE = ("2021-01-01", "2024-01-01")
+ROWS_PER_FILE = 4_000_000  # some 200 MB of log rows
 DEFAULT_DAY = "2022-03-15"
 DEFAULT_VISITOR = "4b1d9e2f-8a7c-4e6b-b5d4-3c2a1f0e9d8c"
 
@@ -108,6 +110,11 @@ def quarter_of(date_col: Column) -> Column:
     return F.trunc(date_col, "quarter")
 
 
+def file_count(logs: DataFrame, rows_per_file: int, least: int = 1) -> int:
+    """Files to write ``logs`` to.  On a stored table the count comes from Parquet footers."""
+    return max(least, math.ceil(logs.count() / rows_per_file))
+
+
 def split_by_quarter_range(logs: DataFrame, lo: str, hi: str) -> tuple[DataFrame, DataFrame]:
     """(rows with log_date in [lo, hi) plus their quarter, rejected rows)."""
     inside = (F.col("log_date") >= date_lit(lo)) & (F.col("log_date") < date_lit(hi))
@@ -117,20 +124,21 @@ def split_by_quarter_range(logs: DataFrame, lo: str, hi: str) -> tuple[DataFrame
 
 
 def quarterly_write(logs: DataFrame, path: str, lo: str = QUARTER_RANGE[0], hi: str = QUARTER_RANGE[1],
-                    id_start: int = 0) -> DataFrame:
+                    id_start: int = 0, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Rewrite the log into one folder per calendar quarter of ``log_date``, with fresh ids.
 
     Fresh ids are ``id_start`` plus Spark's monotonically increasing id:
-    unique across the write and stable when a task is retried, their order
-    being open.  Rows outside [lo, hi) go to ``<path>_rejected``.  There is
-    no shuffle: each task sorts its rows by quarter and writes one file per
-    quarter it holds, and a time-ordered log keeps that to one or two.
-    Returns the written table as read back.
+    unique across the write, also when a task is retried, their order
+    being open.  Rows outside [lo, hi) go to ``<path>_rejected``.  Each
+    task gets a range of ``log_date`` and writes one file per quarter it holds, mostly
+    one or two, in whatever order the log arrived.  Returns the written table as
+    read back.
     """
     kept, rejected = split_by_quarter_range(logs.select(*LOG_COLUMNS), lo, hi)
-    fresh = kept.withColumn("log_id", F.monotonically_increasing_id() + F.lit(id_start + 1))
+    ranged = kept.repartitionByRange(file_count(logs, rows_per_file), "log_date", "log_id")
+    fresh = ranged.withColumn("log_id", F.monotonically_increasing_id() + F.lit(id_start + 1))
     spark = logs.sparkSession
-    (fresh.sortWithinPartitions("quarter")
+    (fresh.sortWithinPartitions("quarter", "log_date")
      .write.mode("errorifexists").partitionBy("quarter").parquet(path))
     rejected.write.mode("errorifexists").parquet(f"{path}_rejected")
     return read_quarterly(spark, path)
@@ -154,23 +162,28 @@ def quarterly_write_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- clustered layout
 
-def clustered_write(logs: DataFrame, path: str, files: int | None = None) -> DataFrame:
-    """Store the log clustered by visitor and time for point lookups.
+def clustered_write(logs: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE, least_files: int = 64,
+                    most_periods: int = 64) -> DataFrame:
+    """Store the log for lookups of one visitor or one day; the rows stay unchanged.
 
-    Range partitioning on (visitor_uuid, datetime) keeps each visitor's rows
-    together and in time order, and splits a hot visitor over several files.
-    Parquet min/max statistics and a bloom filter on visitor_uuid let a
-    lookup skip the rest.  Rows are unchanged.
+    The log is cut into periods with about equally many rows, and every period is
+    clustered by visitor and time.  With as many periods as files in each, up to
+    ``most_periods``, one day touches the files of its period and one visitor about one
+    file per period; their min/max statistics and a bloom filter on visitor_uuid
+    let a lookup skip the rest.  A hot visitor spreads over several files.
     """
-    spark = logs.sparkSession
-    n_files = int(files or spark.conf.get("spark.sql.shuffle.partitions"))
-    (logs.select(*LOG_COLUMNS)
-     .repartitionByRange(n_files, "visitor_uuid", "datetime")
-     .sortWithinPartitions("visitor_uuid", "datetime")
+    files = file_count(logs, rows_per_file, least_files)
+    periods = min(most_periods, max(1, math.isqrt(files)))
+    shares = [k / periods for k in range(1, periods)]
+    ends = logs.agg(F.percentile_approx("log_date", shares)).first()[0] if shares else []
+    period = sum(((F.col("log_date") > F.lit(day)).cast("int") for day in sorted(set(ends or []))), F.lit(0))
+    order = ["__period", "visitor_uuid", "datetime"]
+    (logs.select(*LOG_COLUMNS, period.alias("__period"))
+     .repartitionByRange(files, *order).sortWithinPartitions(*order).drop("__period")
      .write.mode("errorifexists")
      .option("parquet.bloom.filter.enabled#visitor_uuid", "true")
      .parquet(path))
-    return spark.read.parquet(path)
+    return logs.sparkSession.read.parquet(path)
 
 
 def read_visitor(spark: SparkSession, path: str, visitor: str) -> DataFrame:

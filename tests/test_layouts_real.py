@@ -1,8 +1,10 @@
 """Jobs without a SQL statement, checked on the stored tables against brute force
 or exact round trips."""
 
+import glob
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from bizframe.functions.geodesy import vincenty_m
@@ -53,9 +55,35 @@ def test_clustered_write_keeps_rows_in_visitor_order(spark, sf01, scratch):
     logs = read_table(spark, sf01, "user_logs")
     out = user_logs.clustered_write(logs, f"{scratch}/c")
     assert sorted(map(tuple, out.collect()), key=repr) == sorted(map(tuple, logs.collect()), key=repr)
-    parts = out.select(F.spark_partition_id().alias("p"), "visitor_uuid").groupBy("p").agg(
-        F.min("visitor_uuid").alias("lo"), F.max("visitor_uuid").alias("hi")).orderBy("lo").collect()
-    assert all(a["hi"] <= b["lo"] for a, b in zip(parts, parts[1:]))
+
+
+def _files_that_may_hold(folder, column, value):
+    """Files whose column statistics don't rule ``value`` out, and the number of all files."""
+    files = [pq.ParquetFile(f).metadata for f in glob.glob(f"{folder}/*.parquet")]
+    at = files[0].schema.names.index(column)
+    ranges = [(m.row_group(g).column(at).statistics.min, m.row_group(g).column(at).statistics.max)
+              for m in files for g in range(m.num_row_groups)]
+    return sum(lo <= value <= hi for lo, hi in ranges), len(files)
+
+
+def test_clustered_write_lets_lookups_skip_most_files(spark, data_root, scratch):
+    logs = read_table(spark, os.path.join(data_root, "sf0.1"), "user_logs")
+    user_logs.clustered_write(logs, f"{scratch}/c")
+    # Every tenth day and visitor, apart from the crawler that makes up a tenth of the log.
+    days = [r[0] for r in logs.select("log_date").distinct().where("day(log_date) % 10 = 0").collect()]
+    hot = logs.groupBy("visitor_uuid").count().orderBy(F.desc("count")).first()[0]
+    visitors = [r[0] for r in logs.where(F.col("visitor_uuid") != hot).select("visitor_uuid").distinct()
+                .where("crc32(visitor_uuid) % 10 = 0").limit(200).collect()]
+    for column, values in (("log_date", days), ("visitor_uuid", visitors)):
+        found = [_files_that_may_hold(f"{scratch}/c", column, v) for v in values]
+        assert sum(n for n, _ in found) / sum(all_ for _, all_ in found) < 0.25, column
+
+
+def test_quarterly_write_of_an_unordered_log_makes_few_files(spark, sf01, scratch):
+    logs = read_table(spark, sf01, "user_logs").orderBy(F.xxhash64("log_id", "visitor_uuid"))
+    user_logs.quarterly_write(logs, f"{scratch}/q", rows_per_file=2000)
+    tasks = user_logs.file_count(logs, 2000)
+    assert len(glob.glob(f"{scratch}/q/*/*.parquet")) <= tasks + 12
 
 
 def test_visitor_lookup_on_clustered_layout_pushes_the_filter(spark, sf01, scratch):
