@@ -20,8 +20,8 @@ from bizframe.operators.keys import stable_uuid
 from bizframe.operators.quality import duplicate_keys, fail_if
 from bizframe.operators.relational import ranked_top, with_scalars
 from bizframe.operators.spatial import closest_pair, pairs_within, points_in_polygons
-from bizframe.session import run_dir
-from bizframe.sources.snapshots import materialize, publish_snapshot
+from bizframe.session import run_dir, store_dir
+from bizframe.sources.snapshots import publish_snapshot, refresh
 from bizframe.sources.tables import read_table
 
 VENUE_TYPES = ("coffee_shop", "restaurant", "bar", "pizzeria")
@@ -299,10 +299,14 @@ def top_by_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_by_type(sales, rest, 3)
 
 
-def yearly_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the report, store it for reuse (a daily refresh recomputes it) and read it back."""
+def yearly_change_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Refresh the stored table ``yearly_change`` and read it back.
+
+    ``store`` is the folder of published tables that holds it, by default a lasting
+    one under the shared folder.
+    """
     _, rest, sales = _report_inputs(spark, data_dir)
-    return materialize(yearly_change(sales, rest, 2023), run_dir(spark, "cafe_yoy"))
+    return refresh(yearly_change(sales, rest, 2023), store or store_dir(spark, "cafe_reports"), "yearly_change")
 
 
 def manager_turnover_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,8 @@ from bizframe.operators.quality import rule_violations
 from bizframe.operators.relational import with_scalars
 from bizframe.operators.rows import ordered_fold, route_rows, update_where
 from bizframe.session import run_dir
-from bizframe.sources.snapshots import publish_snapshot, read_published
-from bizframe.sources.tables import read_table
+from bizframe.sources.snapshots import adopt_tables, publish_snapshot, read_added, read_published
+from bizframe.sources.tables import read_table, table_path
 
 MIN_RATE = 500
 HISTORY_SEED_DATE = "2020-12-26"
@@ -37,13 +37,17 @@ def rate_step(rate: Column, pct: Column) -> Column:
     return F.round(F.greatest(exact, F.lit(MIN_RATE).cast("decimal(20,0)")), 0).cast("int")
 
 
-def changes_from_json(payload: DataFrame, col: str = "payload") -> DataFrame:
-    """Rows (pos, employee_id, rate_change) from a JSON array of change objects;
-    ``pos`` is the 0-based position in the array.  Changes may have decimals; text that
-    isn't such an array fails the job."""
+def changes_from_json(payload: DataFrame, col: str = "payload", order: str | None = None) -> DataFrame:
+    """Rows (pos, employee_id, rate_change) from JSON arrays of change objects.
+
+    ``pos`` is the 0-based position in the array.  With several arrays, name the
+    column that puts them in ``order``; ``pos`` then holds it and the position.
+    Changes may have decimals; text that isn't such an array fails the job.
+    """
     schema = "array<struct<employee_id:string, rate_change:decimal(12,4)>>"
-    return payload.select(F.posexplode(F.from_json(F.col(col), schema, {"mode": "FAILFAST"})).alias("pos", "c")).select(
-        "pos", "c.employee_id", "c.rate_change")
+    found = F.posexplode(F.from_json(F.col(col), schema, {"mode": "FAILFAST"})).alias("at", "c")
+    return payload.select(*([order] if order else []), found).select(
+        (F.struct(order, "at") if order else F.col("at")).alias("pos"), "c.employee_id", "c.rate_change")
 
 
 def apply_rate_changes(employees: DataFrame, changes: DataFrame, skip_first: bool = True
@@ -82,10 +86,17 @@ def history_steps(steps: DataFrame, as_of: str) -> DataFrame:
     return steps.select("employee_id", F.col("step").cast("int"), "rate", date_lit(as_of).alias("from_date"))
 
 
-def rate_history(employees: DataFrame, steps: DataFrame, as_of: str, seed_date: str = HISTORY_SEED_DATE
-                 ) -> DataFrame:
-    """Seed rows (step 0 at ``seed_date``) plus one row per applied change at ``as_of``."""
-    return history_seed(employees, seed_date).unionByName(history_steps(steps, as_of))
+def rate_history(employees: DataFrame, steps: DataFrame, as_of: str, seed_date: str = HISTORY_SEED_DATE,
+                 only_changed: bool = False) -> DataFrame:
+    """Seed rows (step 0 at ``seed_date``) plus one row per applied change at ``as_of``.
+
+    With ``only_changed``, steps that leave the rate as it was are left out.
+    """
+    rows = history_seed(employees, seed_date).unionByName(history_steps(steps, as_of))
+    if not only_changed:
+        return rows
+    before = F.lag("rate").over(Window.partitionBy("employee_id").orderBy("step"))
+    return rows.withColumn("__same", before.eqNullSafe(F.col("rate"))).where("step = 0 OR NOT __same").drop("__same")
 
 
 def index_rates(employees: DataFrame, pct: int = 10, bonus_pct: int = 2) -> DataFrame:
@@ -140,14 +151,15 @@ def close_projects(projects: DataFrame, logs: DataFrame, request_ids: DataFrame,
     return outcome, new_projects, bonus_logs
 
 
-def log_work(requests: DataFrame, projects: DataFrame) -> DataFrame:
+def log_work(requests: DataFrame, projects: DataFrame, unflagged: bool | None = None) -> DataFrame:
     """Validate booking requests; one row per request with accepted, reason, required_review.
 
     The first failing rule wins: a closed project, then hours outside 1-24.
     A test that is NULL (unknown project, NULL hours) does not reject.
     Accepted rows are flagged for review when over 16 hours, in the future,
-    or more than 7 days old, relative to the day the entry was logged; the
-    flag is true or NULL, never false.
+    or more than 7 days old, relative to the day the entry was logged.  The
+    other accepted rows get ``unflagged``: NULL as established, though payroll then
+    skips them, or False to have them paid.
     """
     today = F.to_date("logged_at")
     joined = requests.join(projects.select(F.col("id").alias("project_id"), F.col("is_active").alias("__active")),
@@ -158,7 +170,8 @@ def log_work(requests: DataFrame, projects: DataFrame) -> DataFrame:
     return (routed
             .select("employee_id", "project_id", "work_date", "work_hours", "logged_at",
                     F.col("reason").isNull().alias("accepted"), "reason",
-                    F.when(F.col("reason").isNull() & review, F.lit(True)).cast("boolean").alias("required_review")))
+                    F.when(F.col("reason").isNull(), F.when(review, F.lit(True)).otherwise(F.lit(unflagged)))
+                    .cast("boolean").alias("required_review")))
 
 
 def best_workers(employees: DataFrame, logs: DataFrame, project_id: str, k: int = 3) -> DataFrame:
@@ -246,36 +259,44 @@ def index_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     updated = index_rates(employees, 10)
     history = updated.select(F.col("id").alias("employee_id"), "rate", date_lit(AS_OF).alias("from_date"))
     root = run_dir(spark, "hr_index")
-    publish_snapshot(spark, root, {"employees": updated, "employee_rate_history_added": history})
+    publish_snapshot(spark, root, {"employees": updated}, appends={"employee_rate_history": history})
     return read_published(spark, root, "employees")
 
 
-def close_projects_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Close every project as of 2024-01-01; publish projects, bonus logs and notices together."""
+def close_projects_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Close every project as of 2024-01-01; returns the outcome per project.
+
+    In one version, the tables published under ``store`` (by default a new folder)
+    get the closed projects, the outcome with its notices, and the bonus rows after the
+    stored work logs.
+    """
     projects, logs = _hr(spark, data_dir, "projects", "work_logs")
     outcome, new_projects, bonus = close_projects(projects, logs, projects.select("id"), AS_OF)
-    root = run_dir(spark, "hr_close")
-    publish_snapshot(spark, root, {"outcome": outcome, "projects": new_projects, "work_logs_added": bonus})
+    root = store or run_dir(spark, "hr_close")
+    adopt_tables(spark, root, {"work_logs": table_path(data_dir, "work_logs")})
+    publish_snapshot(spark, root, {"outcome": outcome, "projects": new_projects}, appends={"work_logs": bonus})
     return read_published(spark, root, "outcome")
 
 
-def log_work_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate every stored log as a booking request.
+def log_work_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Validate every stored log as a booking request; returns each with its outcome.
 
-    Accepted rows become new log rows (with their review flag, unpaid) and
-    rejected rows are kept with their reason; both are published together.
-    Returns every request with its outcome.
+    In one version, the tables published under ``store`` (by default a new folder)
+    get the accepted rows after the stored work logs (with their review flag,
+    unpaid) and the rejected ones with their reason.
     """
     logs, projects = _hr(spark, data_dir, "work_logs", "projects")
     checked = log_work(logs.select("employee_id", "project_id", "work_date", "work_hours", "logged_at"), projects)
     accepted = checked.where("accepted").select("employee_id", "project_id", "work_date", "work_hours",
                                                  "required_review", F.lit(False).alias("is_paid"), "logged_at")
-    root = run_dir(spark, "hr_log_work")
-    publish_snapshot(spark, root, {"work_logs_added": accepted, "rejected_requests": checked.where(~F.col("accepted"))})
-    added = read_published(spark, root, "work_logs_added").select(
+    root = store or run_dir(spark, "hr_log_work")
+    adopt_tables(spark, root, {"work_logs": table_path(data_dir, "work_logs")})
+    publish_snapshot(spark, root, {}, appends={"work_logs": accepted,
+                                               "rejected_requests": checked.where(~F.col("accepted"))})
+    added = read_added(spark, root, "work_logs").select(
         "employee_id", "project_id", "work_date", "work_hours", "logged_at", F.lit(True).alias("accepted"),
         F.lit(None).cast("string").alias("reason"), "required_review")
-    return added.unionByName(read_published(spark, root, "rejected_requests"))
+    return added.unionByName(read_added(spark, root, "rejected_requests"))
 
 
 def best_workers_job(spark: SparkSession, data_dir: str) -> DataFrame:

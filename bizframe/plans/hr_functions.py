@@ -16,8 +16,9 @@ pushes the arguments into the scans and plans them like the DataFrame jobs in
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from bizframe.plans.hr import INTERNAL_PROJECT, OCTOBER_2023
 from bizframe.sources.tables import read_table
 
 
@@ -45,3 +46,27 @@ def register_hr_functions(spark: SparkSession, data_dir: str, prefix: str = "hr_
                       CAST(round(CAST(h.hours AS DECIMAL(20,0)) * CAST(e.rate AS DECIMAL(20,0))
                                  * CASE WHEN h.hours > 160 THEN 1.25 ELSE 1 END, 0) AS INT)
                FROM h JOIN {employees} e ON e.id = h.employee_id""")
+
+
+def month_salary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """October's pay through the SQL function, joined in SQL to each employee's hourly rate."""
+    register_hr_functions(spark, data_dir)
+    return spark.sql(f"""
+        SELECT s.id, s.employee, e.rate, s.worked_hours, s.salary
+        FROM calculate_month_salary(DATE'{OCTOBER_2023[0]}', DATE'{OCTOBER_2023[1]}') s JOIN hr_employees e ON e.id = s.id""")
+
+
+def project_leaders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest workers of the internal project through the SQL function."""
+    register_hr_functions(spark, data_dir)
+    return spark.sql(f"SELECT employee, work_hours FROM best_project_workers('{INTERNAL_PROJECT}')")
+
+
+MONTH_SALARY_SQL = f"""
+WITH h AS (SELECT employee_id, sum(work_hours) AS h FROM work_logs
+           WHERE work_date BETWEEN DATE '{OCTOBER_2023[0]}' AND DATE '{OCTOBER_2023[1]}'
+             AND NOT required_review AND NOT is_paid GROUP BY employee_id)
+SELECT id, name AS employee, rate, CAST(h AS INTEGER) AS worked_hours,
+       CAST((CAST(h * rate AS HUGEINT) * CASE WHEN h > 160 THEN 5 ELSE 4 END + 2) // 4 AS INTEGER) AS salary
+FROM h JOIN employees ON id = employee_id
+"""

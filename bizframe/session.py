@@ -58,6 +58,11 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def store_dir(spark: SparkSession, label: str) -> str:
+    """The lasting folder of a stored report under the shared folder, the same on every run."""
+    return f"{shared_dir(spark)}/bizframe/stores/{label}"
+
+
 def run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/bizframe/{label}/{uuid.uuid4().hex}"

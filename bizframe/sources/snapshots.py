@@ -1,63 +1,126 @@
-"""Writing results: materialised tables and all-or-nothing multi-table snapshots.
+"""Stored tables that change only as a whole: replaced, appended to, or both at once.
 
-Parquet folders cannot be updated in place, so a job that changes several
-tables writes a brand-new snapshot folder holding all of them, checks the
-written tables, and only then appends one manifest row per table.  Readers go
-through the manifest, so a failed or half-written snapshot is never seen.
+Parquet folders can't be updated in place.  A store is a folder that holds data
+folders and a manifest.  Each version in the manifest lists every table with the
+folders that make it up: an append adds one folder to the list, a refresh starts a
+new list.  A version is recorded after its data are written and checked, so
+readers never see a failed or half-written change, and tables read from one
+version fit together.  Earlier versions stay readable.
+
+One job at a time may write to a store.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 from collections.abc import Callable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 MANIFEST = "_manifest"
+MANIFEST_SCHEMA = "version string, table_name string, paths array<string>, row_count long"
 
 
 class KeyCheckFailed(RuntimeError):
     """Raised when a snapshot breaks one of its key rules; nothing is published."""
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Store ``df`` at ``path`` (replacing an earlier refresh) and read it back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+TableSpec = DataFrame | Callable[[Mapping[str, DataFrame]], DataFrame]
+
 
+def _manifest(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root.rstrip('/')}/{MANIFEST}")
 
-def append_rows(df: DataFrame, path: str) -> None:
-    """Append ``df`` to the Parquet table at ``path``."""
-    df.write.mode("append").parquet(path)
 
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    """Name of the newest version under ``root``, None when nothing is published yet."""
+    try:
+        return _manifest(spark, root).agg(F.max("version")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def _tables(spark: SparkSession, root: str, version: str | None) -> dict[str, Row]:
+    """The manifest's rows of one version, one per table."""
+    if version is None:
+        return {}
+    return {r["table_name"]: r for r in _manifest(spark, root).where(F.col("version") == version).collect()}
+
+
+def _record(spark: SparkSession, root: str, version: str, before: Mapping[str, Row],
+            paths: Mapping[str, list[str]], counts: Mapping[str, int]) -> DataFrame:
+    rows = [(version, name, r["paths"], r["row_count"]) for name, r in before.items() if name not in paths]
+    rows += [(version, name, paths[name], counts[name]) for name in paths]
+    # A single file, which appears under the manifest as a whole or not at all.
+    (spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
+     .write.mode("append").parquet(f"{root.rstrip('/')}/{MANIFEST}"))
+    return (_manifest(spark, root).where((F.col("version") == version) & F.col("table_name").isin(list(paths)))
+            .select("table_name", "row_count"))
 
-TableSpec = DataFrame | Callable[[Mapping[str, DataFrame]], DataFrame]
+
+def _next_version(latest: str | None) -> str:
+    number = int(latest.split("-")[0]) + 1 if latest else 1
+    return f"{number:012d}-{uuid.uuid4().hex[:12]}"
+
+
+def _row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    counts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n") for name, df in tables.items()]
+    return {r["name"]: r["n"] for r in reduce(DataFrame.unionByName, counts).collect()}
+
+
+def _shaped_like(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """``rows`` with the columns and types of ``table``; columns that they lack are NULL."""
+    if unknown := set(rows.columns) - set(table.columns):
+        raise ValueError(f"the table has no columns {sorted(unknown)}")
+    return rows.select([(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                        for f in table.schema])
+
+
+def adopt_tables(spark: SparkSession, root: str, paths: Mapping[str, str]) -> DataFrame:
+    """Publish existing Parquet tables as part of the store without copying them.
+
+    Later appends go to folders of the store; the adopted files are only read.
+    """
+    latest = latest_version(spark, root)
+    counts = _row_counts({name: spark.read.parquet(path) for name, path in paths.items()})
+    return _record(spark, root, _next_version(latest), _tables(spark, root, latest),
+                   {name: [path] for name, path in paths.items()}, counts)
 
 
 def publish_snapshot(spark: SparkSession, root: str, tables: Mapping[str, TableSpec],
                      checks: Callable[[Mapping[str, DataFrame]], Mapping[str, DataFrame]] | None = None,
-                     ) -> DataFrame:
-    """Write ``tables`` as one snapshot under ``root`` and publish it if it passes ``checks``.
+                     appends: Mapping[str, TableSpec] | None = None) -> DataFrame:
+    """Write ``tables`` and the new rows in ``appends`` as one version, published if it passes ``checks``.
 
-    A table may be given as a function of the tables written before it (read
-    back from the snapshot), so a fact table can be built from its stored
-    dimensions instead of recomputing them.
+    ``tables`` replace the tables of their names; ``appends`` add rows to theirs,
+    or begin them.  All other tables of the store stay as they are.  A table may be
+    given as a function of the tables written before it (read back from the
+    store), so a fact table can be built from its stored dimensions instead of
+    recomputing them.
 
-    ``checks`` receives the written tables (read back, so nothing is computed
+    ``checks`` receives the changed tables (read back whole, so nothing is computed
     twice) and returns named DataFrames of violations; any violation aborts
-    the publish with :class:`KeyCheckFailed`.  Returns the published manifest
-    rows: table_name, row_count.
+    the publish with :class:`KeyCheckFailed`.  Returns the changed tables:
+    table_name, row_count.
     """
-    snapshot = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-    base = f"{root.rstrip('/')}/{snapshot}"
+    latest, appends = latest_version(spark, root), appends or {}
+    before, version = _tables(spark, root, latest), _next_version(latest)
     written: dict[str, DataFrame] = {}
-    for name, spec in tables.items():
+    paths: dict[str, list[str]] = {}
+    for name, spec in [*tables.items(), *appends.items()]:
         df = spec(dict(written)) if callable(spec) else spec
-        df.write.mode("errorifexists").parquet(f"{base}/{name}")
-        written[name] = spark.read.parquet(f"{base}/{name}")
+        earlier = list(before[name]["paths"]) if name in appends and name in before else []
+        if earlier:
+            df = _shaped_like(df, spark.read.parquet(*earlier))
+        path = f"{root.rstrip('/')}/{version}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        paths[name] = [*earlier, path]
+        written[name] = spark.read.parquet(*paths[name])
     if checks is not None:
         probes = [violations.limit(1).select(F.lit(rule).alias("rule"))
                   for rule, violations in checks(written).items()]
@@ -65,22 +128,35 @@ def publish_snapshot(spark: SparkSession, root: str, tables: Mapping[str, TableS
             # All rules are probed in one job; only the names of broken rules come back.
             failed = [r["rule"] for r in reduce(DataFrame.unionByName, probes).collect()]
             if failed:
-                raise KeyCheckFailed(f"snapshot {snapshot} not published; broken rules: {', '.join(failed)}")
-    counts = reduce(DataFrame.unionByName, [
-        df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(snapshot).alias("snapshot"), F.lit(name).alias("table_name"),
-            F.lit(f"{base}/{name}").alias("path"), "row_count")
-        for name, df in written.items()])
-    counts.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{MANIFEST}")
-    return (spark.read.parquet(f"{root.rstrip('/')}/{MANIFEST}")
-            .where(F.col("snapshot") == snapshot).select("table_name", "row_count"))
-
-
-def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The latest published version of table ``name`` under ``root``."""
-    manifest = spark.read.parquet(f"{root.rstrip('/')}/{MANIFEST}")
-    row = (manifest.where(F.col("table_name") == name)
-           .orderBy(F.col("snapshot").desc()).select("path").first())
-    if row is None:
-        raise FileNotFoundError(f"no published snapshot holds table {name!r} under {root}")
-    return spark.read.parquet(row["path"])
+                raise KeyCheckFailed(f"version {version} not published; broken rules: {', '.join(failed)}")
+    return _record(spark, root, version, before, paths, _row_counts(written))
+
+
+def _paths(spark: SparkSession, root: str, name: str, version: str | None) -> list[str]:
+    tables = _tables(spark, root, version or latest_version(spark, root))
+    if name not in tables:
+        raise FileNotFoundError(f"no published table {name!r} under {root}")
+    return tables[name]["paths"]
+
+
+def read_published(spark: SparkSession, root: str, name: str, version: str | None = None) -> DataFrame:
+    """Table ``name`` as of ``version``, by default the latest.
+
+    To read several tables that fit together while others write, ask for
+    ``latest_version`` once and pass it to every read.
+    """
+    return spark.read.parquet(*_paths(spark, root, name, version))
+
+
+def read_added(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The rows that the last change of table ``name`` wrote."""
+    return spark.read.parquet(_paths(spark, root, name, None)[-1])
+
+
+def refresh(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Store ``df`` as the new content of table ``name`` and read it back.
+
+    Until it is complete, and if it fails, readers keep the content before.
+    """
+    publish_snapshot(df.sparkSession, root, {name: df})
+    return read_published(df.sparkSession, root, name)

@@ -3,7 +3,8 @@ from pyspark.sql import functions as F
 
 from bizframe.functions.text import initcap_runs
 from bizframe.sources.csv_lines import parse_csv_lines
-from bizframe.sources.snapshots import KeyCheckFailed, materialize, publish_snapshot, read_published
+from bizframe.sources.snapshots import (KeyCheckFailed, adopt_tables, latest_version, publish_snapshot, read_added,
+                                        read_published, refresh)
 
 COLS = [("id", "int"), ("name", "string"), ("price", "decimal(9,2)"), ("day", "date")]
 
@@ -48,10 +49,39 @@ def test_snapshot_publishes_only_when_checks_pass(spark, scratch):
     assert read_published(spark, scratch, "t").count() == 2
 
 
-def test_materialize_replaces_previous_refresh(spark, scratch):
-    path = f"{scratch}/m"
-    materialize(spark.range(3), path)
-    assert materialize(spark.range(5), path).count() == 5
+def test_refresh_replaces_the_report_and_a_failed_one_keeps_it(spark, scratch):
+    refresh(spark.range(3), scratch, "report")
+    assert refresh(spark.range(5), scratch, "report").count() == 5
+    with pytest.raises(Exception):
+        refresh(spark.range(9).select(F.raise_error(F.lit("broken")).cast("long").alias("id")), scratch, "report")
+    assert read_published(spark, scratch, "report").count() == 5
+
+
+def test_append_to_an_adopted_table_shows_old_and_new_rows(spark, scratch):
+    spark.createDataFrame([(1, "a"), (2, "b")], "id int, name string").write.parquet(f"{scratch}/old")
+    store = f"{scratch}/store"
+    adopt_tables(spark, store, {"t": f"{scratch}/old"})
+    first = latest_version(spark, store)
+    new = spark.createDataFrame([(3,)], "id long")
+    out = publish_snapshot(spark, store, {"other": spark.range(4)}, appends={"t": new})
+    assert sorted(map(tuple, out.collect())) == [("other", 4), ("t", 3)]
+    assert sorted(map(tuple, read_published(spark, store, "t").collect())) == [(1, "a"), (2, "b"), (3, None)]
+    assert [tuple(r) for r in read_added(spark, store, "t").collect()] == [(3, None)]
+    # A reader that keeps to one version sees neither the append nor the new table.
+    assert read_published(spark, store, "t", first).count() == 2
+    with pytest.raises(FileNotFoundError):
+        read_published(spark, store, "other", first)
+    assert spark.read.parquet(f"{scratch}/old").count() == 2
+
+
+def test_append_fails_as_a_whole_when_a_key_breaks(spark, scratch):
+    unique = {"unique": ["id"]}
+    publish_snapshot(spark, scratch, {"a": spark.range(3), "b": spark.range(3)})
+    with pytest.raises(KeyCheckFailed):
+        publish_snapshot(spark, scratch, {}, lambda t: {k: t["a"].groupBy(*c).count().where("count > 1")
+                                                        for k, c in unique.items()},
+                         appends={"b": spark.range(3, 5), "a": spark.range(2, 4)})
+    assert read_published(spark, scratch, "a").count() == read_published(spark, scratch, "b").count() == 3
 
 
 def test_read_csv_files_declared_schema_fails_fast(spark, scratch):
