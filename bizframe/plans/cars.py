@@ -9,7 +9,7 @@ without a single-task window (see ``operators.keys.dense_keys``).
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +50,13 @@ def load_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- dimensions
 
+def _with_ids(rows: DataFrame, order: Sequence[str | Column], id_type: str, numbered: bool) -> DataFrame:
+    """``rows`` with ``id``: numbers 1..n in ``order``, or the row itself, which serves joins and costs nothing."""
+    if numbered:
+        return dense_keys(rows, order).withColumn("id", F.col("id").cast(id_type))
+    return rows.withColumn("id", F.struct(*rows.columns))
+
+
 def _client_key(sales: DataFrame) -> DataFrame:
     """Sales rows with the client key; rows with a NULL part are their own client."""
     first = initcap_runs(first_token(F.col("person_name")))
@@ -65,9 +72,9 @@ def _distinct_clients(sales: DataFrame) -> DataFrame:
             .agg(F.min("person_name").alias("__first_name_seen"), F.min("line_id").alias("__first_line")))
 
 
-def _clients_with_marker(sales: DataFrame, start: int = 0) -> DataFrame:
-    keyed = dense_keys(_distinct_clients(sales), ["__first_name_seen", "__first_line"], "id", start=start)
-    return keyed.select(F.col("id").cast("int").alias("id"), "first_name", "last_name", "phone", "lone_line")
+def _clients_with_marker(sales: DataFrame, numbered: bool = True) -> DataFrame:
+    keyed = _with_ids(_distinct_clients(sales), ["__first_name_seen", "__first_line"], "int", numbered)
+    return keyed.select("id", "first_name", "last_name", "phone", "lone_line")
 
 
 def clients(sales: DataFrame) -> DataFrame:
@@ -86,7 +93,7 @@ def countries(sales: DataFrame) -> DataFrame:
     return extract_dimension(sales, F.upper(F.trim(F.col("brand_origin"))), "name", "smallint")
 
 
-def brands(sales: DataFrame, country: DataFrame) -> DataFrame:
+def brands(sales: DataFrame, country: DataFrame, numbered: bool = True) -> DataFrame:
     """Brand dimension: upper-cased first token of ``auto`` with its country id.
 
     The origin is upper-cased but not trimmed before the lookup, so a padded
@@ -99,8 +106,7 @@ def brands(sales: DataFrame, country: DataFrame) -> DataFrame:
     per_name = pairs.groupBy("name").agg(F.count(F.lit(1)).alias("__n"), F.max("country").alias("country"))
     checked = per_name.select(
         "name", fail_if(F.col("__n") > 1, "brand has two countries", F.col("country")).alias("country"))
-    return dense_keys(checked, ["name"]).select(
-        F.col("id").cast("smallint").alias("id"), "name", F.col("country").cast("smallint").alias("country"))
+    return _with_ids(checked, ["name"], "smallint", numbered).select("id", "name", "country")
 
 
 def _model_parts(sales: DataFrame) -> DataFrame:
@@ -113,15 +119,15 @@ def _model_parts(sales: DataFrame) -> DataFrame:
         F.col("gasoline_consumption").cast("float").alias("gasoline_consumption"))
 
 
-def models(sales: DataFrame, brand: DataFrame) -> DataFrame:
+def models(sales: DataFrame, brand: DataFrame, numbered: bool = True) -> DataFrame:
     """Model dimension: name after the brand token's last occurrence, before the
     first comma; with brand id and consumption; ids 1..n by brand id."""
     parts = (_model_parts(sales)
              .join(brand.select(F.col("name").alias("brand_name"), F.col("id").alias("brand")),
                    "brand_name", "left")
              .select(F.col("model_name").alias("name"), "brand", "gasoline_consumption").distinct())
-    keyed = dense_keys(parts, [F.col("brand").asc_nulls_last(), "name", "gasoline_consumption"])
-    return keyed.select(F.col("id").cast("int").alias("id"), "name", "brand", "gasoline_consumption")
+    order = [F.col("brand").asc_nulls_last(), "name", "gasoline_consumption"]
+    return _with_ids(parts, order, "int", numbered).select("id", "name", "brand", "gasoline_consumption")
 
 
 def invoice_rows(sales: DataFrame, color: DataFrame, brand: DataFrame, model: DataFrame,
@@ -178,22 +184,33 @@ def _typed_keys(sales: DataFrame) -> DataFrame:
         F.lower(last_token(F.col("auto"))).alias("color_name"))
 
 
-def normalise(sales: DataFrame, numbered: bool = True) -> dict[str, DataFrame]:
-    """All six tables from typed sales rows, keyed by table name.
-
-    Reports don't read invoice ids: without ``numbered`` the invoices have none, and
-    nothing sorts or stores them.
-    """
+def normalise(sales: DataFrame) -> dict[str, DataFrame]:
+    """All six tables from typed sales rows, keyed by table name."""
     country = countries(sales)
     brand = brands(sales, country)
     marked = _clients_with_marker(sales)
     client = marked.select("id", "first_name", "last_name", "phone")
     color = colors(sales)
     model = models(sales, brand)
-    invoice = (invoices(sales, client, color, brand, model, marked) if numbered
-               else invoice_rows(sales, color, brand, model, marked))
     return {"clients": client, "color": color, "country": country, "brand": brand, "cars": model,
-            "invoice": invoice}
+            "invoice": invoices(sales, client, color, brand, model, marked)}
+
+
+def report_tables(sales: DataFrame) -> dict[str, DataFrame]:
+    """The tables that reports join, with whole rows as ids.
+
+    Reports return no ids, so nothing needs to be numbered: no table is sorted or
+    stored, and Spark skips what a report doesn't read.
+    """
+    named = sales.select(F.upper(F.trim(F.col("brand_origin"))).alias("name")).dropna().distinct()
+    country = _with_ids(named, [], "smallint", numbered=False)
+    brand = brands(sales, country, numbered=False)
+    model = models(sales, brand, numbered=False)
+    client = _clients_with_marker(sales, numbered=False)
+    color = _with_ids(sales.select(F.lower(last_token(F.col("auto"))).alias("color")).dropna().distinct(),
+                      [], "smallint", numbered=False)
+    return {"clients": client, "country": country, "brand": brand, "cars": model,
+            "invoice": invoice_rows(sales, color, brand, model, client)}
 
 
 def _typed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,12 +289,16 @@ def build_car_shop_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- reports
 
-def null_consumption_pct(model: DataFrame) -> DataFrame:
+def null_consumption_pct(model: DataFrame, as_share: bool = False) -> DataFrame:
     """The legacy "percentage" figure, kept to its definition: (m / 100) * z in 4-byte
     float, m = distinct model names, z = distinct names lacking consumption.
-    It is a product, equal to a percentage only when m is 100."""
+    It is a product, equal to a percentage only when m is 100.  ``as_share`` gives the
+    true percentage 100 * z / m instead, NULL without models."""
     agg = model.agg(F.count_distinct("name").alias("m"),
                     F.count_distinct(F.when(F.col("gasoline_consumption").isNull(), F.col("name"))).alias("z"))
+    if as_share:
+        share = F.when(F.col("m") > 0, F.lit(100.0) * F.col("z") / F.col("m"))
+        return agg.select(share.cast("float").alias("nulls_percentage_gasoline_consumption"))
     per_hundred = (F.col("m").cast("float") / F.lit(100).cast("float")).cast("float")
     return agg.select((per_hundred * F.col("z").cast("float")).cast("float")
                       .alias("nulls_percentage_gasoline_consumption"))
@@ -314,9 +335,9 @@ def avg_price_month(invoice: DataFrame, year: int) -> DataFrame:
 def cars_by_client(invoice: DataFrame, client: DataFrame, model: DataFrame, brand: DataFrame) -> DataFrame:
     """Each person's cars as one 'BRAND model' list ordered by brand, then model.
 
-    Invoices are first counted per (person, brand, model), so each person's
-    list is built from distinct cars with repeat counts, bounded by the model
-    catalogue rather than by the person's number of purchases.
+    Invoices are first counted per (person, brand, model), so what is gathered per
+    person is bounded by the model catalogue.  The text itself names a car once per
+    purchase and grows with them.
     """
     person = F.concat_ws(" ", F.col("first_name"), F.col("last_name"))
     rows = (invoice.select("client", "car")
@@ -332,17 +353,19 @@ def cars_by_client(invoice: DataFrame, client: DataFrame, model: DataFrame, bran
     return listed.select("person", F.array_join(names, ", ").alias("cars"))
 
 
-def price_range_origin(invoice: DataFrame, model: DataFrame, brand: DataFrame, country: DataFrame
-                       ) -> DataFrame:
+def price_range_origin(invoice: DataFrame, model: DataFrame, brand: DataFrame, country: DataFrame,
+                       full_discount: bool = False) -> DataFrame:
     """Highest and lowest pre-discount price per brand country, with the legacy
     formula price * 100 / (100 - discount div 100): integer division leaves any
-    discount of 0-99 without effect.  Brands without a country drop out."""
+    discount of 0-99 without effect.  ``full_discount`` undoes the discount as a
+    percentage, skipping sales at 100 %.  Brands without a country drop out."""
     rows = (invoice.select("car", "price", "discount")
             .join(model.select(F.col("id").alias("car"), F.col("brand").alias("brand_id")), "car")
             .join(brand.select(F.col("id").alias("brand_id"), F.col("country").alias("country_id")), "brand_id")
             .join(country.select(F.col("id").alias("country_id"), F.col("name").alias("brand_origin")),
                   "country_id"))
-    list_price = F.col("price") * F.lit(100) / (F.lit(100) - F.expr("discount div 100"))
+    off = F.coalesce("discount", F.lit(0)) if full_discount else F.expr("discount div 100")
+    list_price = F.col("price") * F.lit(100) / F.nullif(F.lit(100) - off, F.lit(0))
     return (rows.groupBy("brand_origin")
             .agg(round_half_up(F.max(list_price), 2, 9).alias("price_max"),
                  round_half_up(F.min(list_price), 2, 9).alias("price_min")))
@@ -355,7 +378,7 @@ def clients_by_prefix(client: DataFrame, prefix: str = "+1") -> DataFrame:
 
 
 def _report_tables(spark: SparkSession, data_dir: str) -> Mapping[str, DataFrame]:
-    return normalise(load_sales_job(spark, data_dir), numbered=False)
+    return report_tables(load_sales_job(spark, data_dir))
 
 
 def null_consumption_pct_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,11 +75,9 @@ def test_append_to_an_adopted_table_shows_old_and_new_rows(spark, scratch):
 
 
 def test_append_fails_as_a_whole_when_a_key_breaks(spark, scratch):
-    unique = {"unique": ["id"]}
     publish_snapshot(spark, scratch, {"a": spark.range(3), "b": spark.range(3)})
     with pytest.raises(KeyCheckFailed):
-        publish_snapshot(spark, scratch, {}, lambda t: {k: t["a"].groupBy(*c).count().where("count > 1")
-                                                        for k, c in unique.items()},
+        publish_snapshot(spark, scratch, {}, lambda t: {"unique": t["a"].groupBy("id").count().where("count > 1")},
                          appends={"b": spark.range(3, 5), "a": spark.range(2, 4)})
     assert read_published(spark, scratch, "a").count() == read_published(spark, scratch, "b").count() == 3
 
