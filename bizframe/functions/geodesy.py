@@ -1,13 +1,17 @@
 """Geodesy on the WGS84 ellipsoid as Spark Column expressions.
 
 Distances use Vincenty's inverse formula (T. Vincenty, 1975), iterated
-inside ``F.aggregate`` so each pair is solved JVM-side without a UDF.  Earth-
+inside ``F.aggregate`` so each pair is solved JVM-side without a UDF.  Nearly
+antipodal pairs, for which the iteration swings, are solved by bisection.  Earth-
 centred (ECEF) coordinates give a chord length that never exceeds the
 geodesic, which is what the grid joins use to prune candidate pairs.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,7 +21,8 @@ WGS84_F = 1 / 298.257223563
 WGS84_B = (1 - WGS84_F) * WGS84_A
 _E2 = WGS84_F * (2 - WGS84_F)
 
-_MAX_ITER = 200
+_MAX_ITER = 20
+_HALVINGS = 110
 _EPS = 1e-12
 
 
@@ -37,19 +42,76 @@ def _with(acc: Column, **changes: Column) -> Column:
     return F.struct(*[(changes[k] if k in changes else acc[k]).alias(k) for k in _FIELDS])
 
 
+def _let(values: dict[str, Column], use: Callable[[Column], Column]) -> Column:
+    """``use`` of a struct of ``values``, each of which is computed once."""
+    return F.transform(F.array(F.struct(*[v.alias(n) for n, v in values.items()])), use)[0]
+
+
+def _longitude_term(p: Column) -> Column:
+    """How far the longitude difference on the sphere exceeds that on the ellipsoid."""
+    c = F.lit(WGS84_F / 16) * p["csa"] * (F.lit(4.0) + F.lit(WGS84_F) * (F.lit(4.0) - F.lit(3.0) * p["csa"]))
+    return (F.lit(1.0) - c) * F.lit(WGS84_F) * p["sa"] * (
+        p["sig"] + c * p["ss"] * (p["c2m"] + c * p["cs"] * (F.lit(-1.0) + F.lit(2.0) * p["c2m"] * p["c2m"])))
+
+
+def _length(p: Column) -> Column:
+    """Metres along the geodesic whose angles are in ``p``."""
+    u_sq = p["csa"] * F.lit((WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2)
+    a_coef = F.lit(1.0) + u_sq / 16384 * (F.lit(4096.0) + u_sq * (F.lit(-768.0) + u_sq * (F.lit(320.0) - F.lit(175.0) * u_sq)))
+    b_coef = u_sq / 1024 * (F.lit(256.0) + u_sq * (F.lit(-128.0) + u_sq * (F.lit(74.0) - F.lit(47.0) * u_sq)))
+    c2 = p["c2m"]
+    delta = b_coef * p["ss"] * (c2 + b_coef / 4 * (
+        p["cs"] * (F.lit(-1.0) + F.lit(2.0) * c2 * c2)
+        - b_coef / 6 * c2 * (F.lit(-3.0) + F.lit(4.0) * p["ss"] * p["ss"]) * (F.lit(-3.0) + F.lit(4.0) * c2 * c2)))
+    return F.lit(WGS84_B) * a_coef * (p["sig"] - delta)
+
+
+def _nearly_antipodal_m(k: Column) -> Column:
+    """Distance of a pair whose longitudes differ by nearly half a turn.
+
+    The unknown is what the difference on the sphere lacks to half a turn.  It lies
+    between 0 and the same gap on the ellipsoid, where the two sides of the
+    longitude equation cross once.  Half sines keep their precision near 0.
+    """
+    gap = F.lit(math.pi) - F.abs(k["L"])
+    # Exactly opposite latitudes leave the direction open; a hair's breadth settles it.
+    both = F.when(F.abs(k["u1"] + k["u2"]) < 1e-14, F.lit(1e-14)).otherwise(k["u1"] + k["u2"])
+
+    def at(x: Column, use: Callable[[Column], Column]) -> Column:
+        across = k["cu2"] * F.sin(x)
+        along = F.sin(both) - F.lit(2.0) * k["su1"] * k["cu2"] * F.pow(F.sin(x / 2), 2)
+        return _let({"ss": F.hypot(across, along), "cs": k["su1"] * k["su2"] - k["cu1"] * k["cu2"] * F.cos(x),
+                     "s": k["cu1"] * across}, lambda q: _let(
+            {"ss": q["ss"], "cs": q["cs"], "sig": F.atan2(q["ss"], q["cs"]), "sa": q["s"] / q["ss"],
+             "csa": F.lit(1.0) - F.pow(q["s"] / q["ss"], 2)}, lambda p: _let(
+                {n: p[n] for n in ("ss", "cs", "sig", "sa", "csa")} | {"c2m": F.when(
+                    p["csa"] > 1e-12, p["cs"] - F.lit(2.0) * k["su1"] * k["su2"] / p["csa"]).otherwise(F.lit(0.0))}, use)))
+
+    def halve(acc: Column, _: Column) -> Column:
+        x = (acc["lo"] + acc["hi"]) / 2
+        return _let({"x": x, "above": at(x, lambda p: gap - _longitude_term(p) > x)}, lambda h: F.struct(
+            F.when(h["above"], h["x"]).otherwise(acc["lo"]).alias("lo"),
+            F.when(h["above"], acc["hi"]).otherwise(h["x"]).alias("hi")))
+
+    found = F.aggregate(F.sequence(F.lit(1), F.lit(_HALVINGS)), F.struct(F.lit(0.0).alias("lo"), gap.alias("hi")), halve,
+                        lambda acc: (acc["lo"] + acc["hi"]) / 2)
+    return _let({"x": found}, lambda f: at(f["x"], _length))
+
+
 def vincenty_m(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:
     """Ellipsoidal (WGS84) distance in metres between two points; 0 for equal points.
 
     Vincenty's inverse method, iterated until lambda changes by less than
-    1e-12.  Nearly antipodal pairs, for which the method doesn't converge, fail
-    the job rather than give a wrong distance.  Each iteration is split into three phases that only read the
-    previous state's fields, which keeps the expression small to plan.
+    1e-12, which takes a few steps unless the points are nearly antipodal.  Each
+    iteration is split into three phases that only read the previous state's
+    fields, which keeps the expression small to plan.
     """
     f = WGS84_F
-    big_l = F.radians(lon2 - lon1)
+    turn = F.radians(lon2 - lon1)
+    big_l = F.when(F.abs(turn) > math.pi, F.pmod(turn + math.pi, F.lit(2 * math.pi)) - math.pi).otherwise(turn)
     u1 = F.atan(F.lit(1 - f) * F.tan(F.radians(lat1)))
     u2 = F.atan(F.lit(1 - f) * F.tan(F.radians(lat2)))
-    consts = F.struct(big_l.alias("L"), F.sin(u1).alias("su1"), F.cos(u1).alias("cu1"),
+    consts = F.struct(big_l.alias("L"), u1.alias("u1"), u2.alias("u2"), F.sin(u1).alias("su1"), F.cos(u1).alias("cu1"),
                       F.sin(u2).alias("su2"), F.cos(u2).alias("cu2"))
 
     def run(k: Column) -> Column:
@@ -69,9 +131,7 @@ def vincenty_m(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column
             return _with(acc, sa=sa, sig=F.atan2(acc["ss"], acc["cs"]), csa=csa, c2m=c2m)
 
         def phase_c(acc: Column) -> Column:
-            c = F.lit(f / 16) * acc["csa"] * (F.lit(4.0) + F.lit(f) * (F.lit(4.0) - F.lit(3.0) * acc["csa"]))
-            lam = k["L"] + (F.lit(1.0) - c) * F.lit(f) * acc["sa"] * (
-                acc["sig"] + c * acc["ss"] * (acc["c2m"] + c * acc["cs"] * (F.lit(-1.0) + F.lit(2.0) * acc["c2m"] * acc["c2m"])))
+            lam = k["L"] + _longitude_term(acc)
             return _with(acc, lam=lam, done=(F.abs(lam - acc["lam"]) < _EPS) | (acc["ss"] == 0))
 
         def step(acc: Column, i: Column) -> Column:
@@ -80,16 +140,8 @@ def vincenty_m(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column
                 ph == 1, phase_b(acc)).otherwise(phase_c(acc))
 
         def finish(acc: Column) -> Column:
-            u_sq = acc["csa"] * F.lit((WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2)
-            a_coef = F.lit(1.0) + u_sq / 16384 * (F.lit(4096.0) + u_sq * (F.lit(-768.0) + u_sq * (F.lit(320.0) - F.lit(175.0) * u_sq)))
-            b_coef = u_sq / 1024 * (F.lit(256.0) + u_sq * (F.lit(-128.0) + u_sq * (F.lit(74.0) - F.lit(47.0) * u_sq)))
-            c2 = acc["c2m"]
-            delta = b_coef * acc["ss"] * (c2 + b_coef / 4 * (
-                acc["cs"] * (F.lit(-1.0) + F.lit(2.0) * c2 * c2)
-                - b_coef / 6 * c2 * (F.lit(-3.0) + F.lit(4.0) * acc["ss"] * acc["ss"])
-                * (F.lit(-3.0) + F.lit(4.0) * c2 * c2)))
-            return F.when(acc["ss"] == 0, zero).when(
-                ~acc["done"], F.raise_error("no distance for nearly antipodal points").cast("double")).otherwise(F.lit(WGS84_B) * a_coef * (acc["sig"] - delta))
+            solved = acc["done"] & (F.abs(acc["lam"]) <= math.pi)
+            return F.when(solved & (acc["ss"] == 0), zero).when(solved, _length(acc)).otherwise(_nearly_antipodal_m(k))
 
         return F.aggregate(F.sequence(F.lit(0), F.lit(3 * _MAX_ITER - 1)), init, step, finish)
 

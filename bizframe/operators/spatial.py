@@ -95,24 +95,31 @@ def points_in_polygons(points: DataFrame, shapes: DataFrame, shape_key: str, geo
 
 def _cell(df: DataFrame, width_m: float, lon: str, lat: str) -> DataFrame:
     x, y, z = ecef(F.col(lon), F.col(lat))
-    return df.select("*", F.floor(x / width_m).alias("__gx"), F.floor(y / width_m).alias("__gy"),
+    return df.select("*", F.array(x, y, z).alias("__at"), F.floor(x / width_m).alias("__gx"), F.floor(y / width_m).alias("__gy"),
                      F.floor(z / width_m).alias("__gz"))
 
 
-def _candidate_pairs(points: DataFrame, group: str, name: str, lon: str, lat: str, width_m: float
-                     ) -> DataFrame:
-    """Same-group pairs (name1 < name2) in the same or adjacent cells of width ``width_m``."""
+def _candidate_pairs(points: DataFrame, group: str, name: str, lon: str, lat: str, width_m: float,
+                     chord_m: float | None = None) -> DataFrame:
+    """Same-group pairs (name1 < name2) in the same or adjacent cells of width ``width_m``.
+
+    Pairs more than ``chord_m`` apart in a straight line drop out before their
+    distance on the ellipsoid is worked out.
+    """
     base = _cell(points.select(group, name, lon, lat), width_m, lon, lat)
     left = base.select(F.col(group), F.col(name).alias("name1"), F.col(lon).alias("lon1"),
-                       F.col(lat).alias("lat1"), "__gx", "__gy", "__gz")
+                       F.col(lat).alias("lat1"), F.col("__at").alias("at1"), "__gx", "__gy", "__gz")
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"))
                         for dx, dy, dz in _NEIGHBOURS])
     right = base.select(F.col(group), F.col(name).alias("name2"), F.col(lon).alias("lon2"),
-                        F.col(lat).alias("lat2"), F.explode(offsets).alias("o"),
+                        F.col(lat).alias("lat2"), F.col("__at").alias("at2"), F.explode(offsets).alias("o"),
                         "__gx", "__gy", "__gz").select(
-        group, "name2", "lon2", "lat2", (F.col("__gx") + F.col("o.dx")).alias("__gx"),
+        group, "name2", "lon2", "lat2", "at2", (F.col("__gx") + F.col("o.dx")).alias("__gx"),
         (F.col("__gy") + F.col("o.dy")).alias("__gy"), (F.col("__gz") + F.col("o.dz")).alias("__gz"))
     pairs = left.join(right, [group, "__gx", "__gy", "__gz"]).where(F.col("name1") < F.col("name2"))
+    if chord_m is not None:
+        apart = sum(F.pow(F.col("at1")[i] - F.col("at2")[i], 2) for i in range(3))
+        pairs = pairs.where(apart <= (chord_m + 1e-3) ** 2)  # a millimetre for rounding
     return pairs.select("name1", "name2", group,
                         vincenty_m(F.col("lon1"), F.col("lat1"), F.col("lon2"), F.col("lat2")).alias("distance"))
 
@@ -124,7 +131,7 @@ def pairs_within(points: DataFrame, group: str, name: str, max_m: float, lon: st
     Candidates come from adjacent cells only, so the work follows the number
     of close pairs, not the square of the group size.
     """
-    return (_candidate_pairs(points, group, name, lon, lat, max(max_m, 1.0))
+    return (_candidate_pairs(points, group, name, lon, lat, max(max_m, 1.0), chord_m=max_m)
             .where(F.col("distance") <= max_m))
 
 

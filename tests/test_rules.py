@@ -45,10 +45,15 @@ def test_closing_a_project_whose_hours_are_all_unknown(spark):
     assert sorted((r["employee_id"], r["work_hours"]) for r in bonus.collect()) == [("a", 16), ("b", 16)]
 
 
-def test_nearly_antipodal_points_fail_instead_of_giving_a_wrong_distance(spark):
-    points = spark.createDataFrame([(0.0, 0.0, 179.9, 0.1)], "a double, b double, c double, d double")
-    with pytest.raises(Exception, match="antipodal"):
-        points.select(vincenty_m(*map(F.col, "abcd"))).collect()
+def test_distances_of_nearly_antipodal_points(spark):
+    # Checked against the least sum of two well-conditioned halves over all points halfway.
+    cases = [(0.0, 0.0, 180.0, 0.0, 20003931.4586), (0.0, 0.0, 179.7, 0.0, 19995624.8900),
+             (0.0, 40.0, 180.0, -40.0, 20003931.4586), (-179.0, 5.0, 179.0, 5.0, None), (10.0, 90.0, 30.0, -90.0, 20003931.4586),
+             (0.0, 18.0, 179.4, -17.3, 19912247.6471), (10.0, -52.0, -170.7, 52.2, 19960328.5940)]
+    df = spark.createDataFrame(cases, "x1 double, y1 double, x2 double, y2 double, want double")
+    got = df.select(vincenty_m(*map(F.col, ("x1", "y1", "x2", "y2"))).alias("d"), "want").collect()
+    assert all(r["want"] is None or abs(r["d"] - r["want"]) < 1e-3 for r in got), got
+    assert 221_000 < got[3]["d"] < 223_000  # over the date line, not around the world
 
 
 def test_streams_read_tables_stored_as_folders(spark, sf01, scratch):
