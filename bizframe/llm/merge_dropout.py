@@ -2,8 +2,9 @@
 
 A text is cut into words, and each word is built up from characters by merging
 neighbours, best-scored piece first.  Dropout skips some merges, so the same
-word gets different pieces in different texts, which makes a trained model robust.
-Which merges are skipped follows from a keyed hash, so reruns agree.
+word gets different pieces each time it occurs, which makes a trained model robust.
+Which merges are skipped follows from a hash of the document's id and the word's
+place in the document, so reruns agree.
 """
 
 from __future__ import annotations
@@ -11,9 +12,9 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -34,10 +35,11 @@ LETTER = r"[^\W\d_²³¹]"
 WORDS = re.compile(" *[^ ]+| +")
 LETTER_RUNS = re.compile(rf" *{LETTER}+| *(?:(?! )[\W\d_²³¹])+| +")
 MIXED = re.compile(rf"{LETTER}(?!{LETTER})(?s:.)|(?!{MARK})[\W\d_²³¹]{LETTER}")
-# Words up to this length are merged many at a time, longer ones each by an agenda.
-SHORT = 24
-CACHED_WORDS = 300_000
-WAITING_PARTS = 500_000
+# Words up to this length are merged many at a time, longer ones each by an agenda.  A word offers fewer
+# than three merges per character, so the skipped ones of a short word fit into 64 bits.
+SHORT = 20
+KEPT_CUTS = 600_000
+WAITING_PARTS = 300_000
 ROWS = 1000
 NEVER = np.iinfo(np.int64).max
 RAW = 1 << 24  # marks a character without a piece
@@ -107,13 +109,18 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
-def _draw(left, right, place, key: int):
-    """A number below 2**32 that decides about one candidate merge; works on numbers and arrays."""
-    low = 0xFFFFFFFF
-    x = left * 0x9E3779B1 + right * 0x85EBCA77 + place * 0xC2B2AE3D + key * 0x27D4EB2F & low
-    x = (x ^ x >> 15) * 0x2C1B3C6D & low
-    x = (x ^ x >> 12) * 0x297A2D39 & low
-    return x ^ x >> 15
+def _kept(key, turn: int, dropout: float):
+    """How many merges go ahead before the next skip, after ``turn`` skips; works on numbers and arrays.
+
+    Skipping each merge with the chance ``dropout`` makes these runs geometric.
+    """
+    low = (1 << 64) - 1
+    x = key + (turn * 0x9E3779B97F4A7C15 & low) & low
+    x = (x ^ x >> 30) * 0xBF58476D1CE4E5B9 & low
+    x = (x ^ x >> 27) * 0x94D049BB133111EB & low
+    with np.errstate(divide="ignore"):
+        runs = np.log((((x ^ x >> 31) >> 12) + 0.5) * 2.0 ** -52) / np.log1p(-dropout)
+    return np.minimum(runs, 1 << 40).astype(np.int64)
 
 
 def merge_word(word: str, vocab: Vocabulary, dropout: float, key: int) -> list[int]:
@@ -125,11 +132,11 @@ def merge_word(word: str, vocab: Vocabulary, dropout: float, key: int) -> list[i
     """
     parts = vocab.of_char[[ord(c) for c in word]].tolist()
     before, after, agenda = list(range(-1, len(parts) - 1)), list(range(1, len(parts) + 1)), []
+    skips, left_to_keep = 0, _kept(key, 0, dropout)
 
     def offer(a: int, b: int) -> None:
         if a >= 0 and b < len(parts) and (found := vocab.merges.get((parts[a], parts[b]))):
-            if _draw(parts[a], parts[b], a, key) >= dropout * (1 << 32):
-                heapq.heappush(agenda, (found[0], a, b, parts[a], parts[b], found[1]))
+            heapq.heappush(agenda, (found[0], a, b, parts[a], parts[b], found[1]))
 
     for k in range(len(parts) - 1):
         offer(k, k + 1)
@@ -137,6 +144,11 @@ def merge_word(word: str, vocab: Vocabulary, dropout: float, key: int) -> list[i
         _, a, b, left, right, piece = heapq.heappop(agenda)
         if parts[a] != left or parts[b] != right or after[a] != b:
             continue
+        if not left_to_keep:
+            skips += 1
+            left_to_keep = _kept(key, skips, dropout)
+            continue
+        left_to_keep -= 1
         parts[a], parts[b], after[a] = piece, -1, after[b]
         if after[b] < len(parts):
             before[after[b]] = a
@@ -145,100 +157,187 @@ def merge_word(word: str, vocab: Vocabulary, dropout: float, key: int) -> list[i
     return [p for p in parts if p >= 0]
 
 
-def merge_words(words: list[str], vocab: Vocabulary, dropout: float,
-                key: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The same as ``merge_word`` for many words of one length, a merge in each per step.
+def merge_words(words: list[str], vocab: Vocabulary,
+                skipped: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The same merges as in ``merge_word`` for many words of one length, a merge in each per step.
 
-    Gives positions of words, and their pieces in rows, for all words that end up with equally many.
+    The bits of ``skipped`` say which of a word's merges, in their order, are skipped.  Gives
+    positions of words, their pieces in rows, and how many merges came up (skipped ones
+    too), for all words that end up with equally many pieces.
     """
     size = len(words[0])
     parts = vocab.of_char[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(-1, size)]
-    place = np.broadcast_to(np.arange(size), parts.shape).copy()
-    word = np.arange(len(words))
-
-    def offers(left, right, at):
-        rank, piece = vocab.look_up(left, right)
-        rank[_draw(left, right, at, key) < dropout * (1 << 32)] = NEVER
-        return rank, piece
-
-    rank, piece = offers(parts[:, :-1], parts[:, 1:], place[:, :-1])
+    word, turn = np.arange(len(words)), np.zeros(len(words), np.uint64)
+    rank, piece = vocab.look_up(parts[:, :-1], parts[:, 1:])
     while len(word):
-        best = rank.argmin(axis=1) if rank.shape[1] else np.zeros(len(word), np.int64)
-        more = rank[np.arange(len(word)), best] < NEVER if rank.shape[1] else np.zeros(len(word), bool)
-        yield word[~more], parts[~more]
-        word, best, parts, place, rank, piece = (x[more] for x in (word, best, parts, place, rank, piece))
+        if not rank.shape[1]:
+            yield word, parts, turn
+            return
+        best = rank.argmin(axis=1)
+        row = np.arange(len(word))
+        while len(row := row[(rank[row, best[row]] < NEVER) & (skipped[row] >> turn[row] & 1 > 0)]):
+            rank[row, best[row]] = NEVER
+            turn[row] += 1
+            best[row] = rank[row].argmin(axis=1)
+        more = rank[np.arange(len(word)), best] < NEVER
+        yield word[~more], parts[~more], turn[~more]
+        word, best, parts, rank, piece, turn, skipped = (
+            x[more] for x in (word, best, parts, rank, piece, turn, skipped))
         row = np.arange(len(word))
         parts[row, best] = piece[row, best]
+        turn += 1
 
         def without(x: np.ndarray, at: np.ndarray) -> np.ndarray:
             keep = np.ones(x.shape, bool)
             keep[row, at] = False
             return x[keep].reshape(len(x), -1) if len(x) else x[:, 1:]
 
-        parts, place = without(parts, best + 1), without(place, best + 1)
-        rank, piece = without(rank, best), without(piece, best)
+        parts, rank, piece = without(parts, best + 1), without(rank, best), without(piece, best)
         for shift in (-1, 0):  # the pairs on both sides of the new piece
             at = best + shift
             some = np.flatnonzero((at >= 0) & (at < rank.shape[1]))
             at = at[some]
-            rank[some, at], piece[some, at] = offers(parts[some, at], parts[some, at + 1], place[some, at])
+            rank[some, at], piece[some, at] = vocab.look_up(parts[some, at], parts[some, at + 1])
+
 
+class Numbers(dict):
+    """Numbers words in the order in which they are first looked up."""
 
-def learn_words(words: Iterable[str], vocab: Vocabulary, dropout: float, key: int) -> dict[str, bytes]:
-    """Token ids of every given word, as bytes.  A ``MARK`` in the text itself is spelled in bytes,
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
+
+
+class Cuts:
+    """Short words with the merges that were skipped in them, and the tokens this led to.
+
+    The tokens follow from the word and its skipped merges alone, so they are worked out
+    once for all places where the same merges are skipped.  The skips themselves are
+    drawn anew at every place.  A cut leads on to those with one more skip.
+    """
+
+    def __init__(self, vocab: Vocabulary):
+        self.vocab = vocab
+        self.clear()
+
+    def clear(self) -> None:
+        """Forget all words and cuts."""
+        self.numbers, self.words = Numbers(), []
+        self.uncut = np.empty(0, np.int64)  # per word, its cut without skips; -1 for words merged one by one
+        self.next = np.empty(0, np.int64)  # per cut and further merge, the cut that skips it too; -1 if not yet known
+        self.tokens = np.empty(0, np.int32)
+        # Per cut: word, skipped merges, merges that came up, where its part of ``next`` would begin for
+        # merge 0, and its tokens' start and number.
+        self.word, self.turns, self.next_at, self.start, self.size = (np.empty(0, np.int64) for _ in range(5))
+        self.skipped = np.empty(0, np.uint64)
+
+    def _add(self, word: np.ndarray, skipped: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """Work out new cuts, whose last skip is just before merge ``after``; returns their numbers."""
+        turns, start, size = (np.zeros(len(word), np.int64) for _ in range(3))
+        tokens, end = [self.tokens], len(self.tokens)
+        texts = [self.words[w].replace(" ", MARK) for w in word.tolist()]
+        lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+        for length in np.unique(lengths).tolist():
+            group = np.flatnonzero(lengths == length)
+            for places, rows, came in merge_words([texts[k] for k in group.tolist()], self.vocab, skipped[group]):
+                at, spelled = group[places], (rows >= RAW).any(axis=1)
+                turns[at] = came
+                start[at], size[at] = end + np.arange(len(at)) * rows.shape[1], rows.shape[1]
+                tokens.append(rows.astype(np.int32).ravel())
+                end += rows.size
+                for k in np.flatnonzero(spelled).tolist():
+                    tokens.append(np.frombuffer(self.vocab.tokens(rows[k].tolist()), np.int32))
+                    start[at[k]], size[at[k]] = end, len(tokens[-1])
+                    end += len(tokens[-1])
+        further = turns - after
+        next_at = len(self.next) + np.cumsum(further) - further - after
+        found = np.arange(len(self.word), len(self.word) + len(word))
+        self.next = np.append(self.next, np.full(further.sum(), -1))
+        self.tokens = np.concatenate(tokens)
+        for name, new in (("word", word), ("turns", turns), ("next_at", next_at), ("start", start), ("size", size),
+                          ("skipped", skipped)):
+            setattr(self, name, np.append(getattr(self, name), new))
+        return found
+
+    def _number_new_words(self) -> None:
+        old = len(self.words)
+        self.words += list(islice(self.numbers, old, None))
+        short = np.array([len(w) <= SHORT and MARK not in w for w in self.words[old:]], bool)
+        uncut, word = np.full(len(short), -1), old + np.flatnonzero(short)
+        uncut[short] = self._add(word, np.zeros(len(word), np.uint64), np.zeros(len(word), np.int64))
+        self.uncut = np.append(self.uncut, uncut)
+
+    def find(self, words: np.ndarray, keys: np.ndarray, dropout: float) -> np.ndarray:
+        """The cut of each numbered word, with skips drawn by its own key; -1 for words merged one by one."""
+        self._number_new_words()
+        cut, skip, turn = self.uncut[words], _kept(keys, 0, dropout), 0
+        open_ = np.flatnonzero(cut >= 0)
+        while len(open_ := open_[skip[open_] < self.turns[cut[open_]]]):
+            old, merge = cut[open_], skip[open_]
+            at = self.next_at[old] + merge
+            missing = np.flatnonzero(self.next[at] < 0)
+            if len(missing):
+                places, one = np.unique(at[missing], return_index=True)
+                old, merge = old[missing[one]], merge[missing[one]]
+                new = self._add(self.word[old], self.skipped[old] | np.uint64(1) << merge.astype(np.uint64), merge + 1)
+                self.next[places] = new
+            cut[open_] = self.next[at]
+            turn += 1
+            skip[open_] += 1 + _kept(keys[open_], turn, dropout)
+        return cut
+
+
+def encode_word(word: str, vocab: Vocabulary, dropout: float, key: int) -> bytes:
+    """Token ids of one word, as bytes.  A ``MARK`` in the text itself is spelled in bytes,
     so that decoding can tell it from a space."""
-    out, same_size = {}, defaultdict(list)
     mark = vocab.tokens(vocab.first_byte + x for x in MARK_BYTES)
-    for word in words:
-        if MARK in word:
-            out[word] = mark.join(vocab.tokens(merge_word(run.replace(" ", MARK), vocab, dropout, key)) if run else b""
-                                  for run in word.split(MARK))
-        elif len(word) > SHORT:
-            out[word] = vocab.tokens(merge_word(word.replace(" ", MARK), vocab, dropout, key))
-        else:
-            same_size[len(word)].append(word)
-    for group in same_size.values():
-        for places, rows in merge_words([w.replace(" ", MARK) for w in group], vocab, dropout, key):
-            ids, size = rows.astype(np.int32).tobytes(), 4 * rows.shape[1]
-            out |= {group[k]: ids[at * size:(at + 1) * size] for at, k in enumerate(places.tolist())}
-            for at in np.flatnonzero((rows >= RAW).any(axis=1)).tolist():
-                out[group[places[at]]] = vocab.tokens(rows[at].tolist())
-    return out
+    return mark.join(vocab.tokens(merge_word(run.replace(" ", MARK), vocab, dropout, key + k)) if run else b""
+                     for k, run in enumerate(word.split(MARK)))
 
 
-def encode(texts: list[str | None], draws: list[int], vocab: Vocabulary, dropout: float,
-           seen: dict[int, dict[str, bytes]]) -> list[np.ndarray | None]:
-    """Token ids of each text; ``seen`` keeps merged words per draw.  Null stays null, an empty text has none.
+def encode(texts: list[str | None], keys: list[int], vocab: Vocabulary, dropout: float,
+           cuts: Cuts | None = None) -> list[np.ndarray | None]:
+    """Token ids of each text; ``cuts`` keeps merged words between calls.  Null stays null, an empty text has none.
 
-    A space is put before each text, as the models expect.
+    A text's key and the place of a word in it decide which merges are skipped.  A space is
+    put before each text, as the models expect.
     """
+    cuts = cuts or Cuts(vocab)
     out: list = [None] * len(texts)
-    waiting: dict[int, list[tuple[int, list[str]]]] = defaultdict(list)
-    unknown: dict[int, set[str]] = defaultdict(set)
+    waiting: list[tuple[int, np.ndarray]] = []
     parts = 0
 
     def finish() -> None:
-        for draw, texts_waiting in waiting.items():
-            known = seen.setdefault(draw, {})
-            known |= learn_words(unknown[draw], vocab, dropout, draw)
-            for k, words in texts_waiting:
-                out[k] = np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
+        words = np.concatenate([w for _, w in waiting])
+        draws = np.concatenate([np.arange(len(w), dtype=np.uint64) * 0xD1342543DE82EF95
+                                + np.uint64(keys[k] & (1 << 64) - 1) for k, w in waiting])
+        cut = cuts.find(words, draws, dropout)
+        start, size, tokens = np.append(cuts.start, 0)[cut], np.append(cuts.size, 0)[cut], [cuts.tokens]
+        end = len(cuts.tokens)
+        for k in np.flatnonzero(cut < 0).tolist():
+            tokens.append(np.frombuffer(encode_word(cuts.words[words[k]], vocab, dropout, int(draws[k])), np.int32))
+            start[k], size[k] = end, len(tokens[-1])
+            end += len(tokens[-1])
+        ends = np.cumsum(size)
+        ids = np.concatenate(tokens)[np.repeat(start - ends + size, size) + np.arange(size.sum())]
+        last = np.append(0, ends)[np.cumsum([len(w) for _, w in waiting])]
+        for (k, _), found in zip(waiting, np.split(ids, last[:-1]), strict=True):
+            out[k] = found
         waiting.clear()
-        unknown.clear()
-        if sum(map(len, seen.values())) > CACHED_WORDS:
-            seen.clear()
+        if len(cuts.word) > KEPT_CUTS:
+            cuts.clear()
 
-    for k, (text, draw) in enumerate(zip(texts, draws, strict=True)):
+    for k, text in enumerate(texts):
         if text is None:
             continue
         words = vocab.parts.findall(" " + text) if text else []
-        waiting[draw].append((k, words))
+        waiting.append((k, np.fromiter(map(cuts.numbers.__getitem__, words), np.int64, len(words))))
         parts += len(words)
-        unknown[draw] |= set(words).difference(seen.get(draw, ()))
         if parts > WAITING_PARTS:  # enough to merge many words at once, and little memory
             finish()
             parts = 0
-    finish()
+    if waiting:
+        finish()
     return out
 
 
@@ -257,26 +356,28 @@ def decoded(tokens: Column, model: str) -> Column:
     return texts(tokens)
 
 
-def tokenize(docs: DataFrame, model: str, dropout: float = 0.1, variants: int = 4, seed: int = 0,
+def tokenize(docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 0,
              id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the text replaced by ``tokens`` and ``lossless``, whether they decode to it.
 
-    Both are null for a null text, and replace columns of those names.  Each
-    document's id picks one of ``variants`` ways to merge every word.  Tasks hand
-    their tokens on every ``ROWS`` documents, so they need little memory.
+    Both are null for a null text, and replace columns of those names.  The skips are drawn
+    for every word of every document on its own, by the document's id; rows that repeat an
+    id and text are cut alike.  Tasks hand their tokens on every ``ROWS`` documents, so
+    they need little memory.
     """
     columns = [c for c in docs.columns if c != text_col]
-    draw = F.pmod(F.xxhash64(F.lit(seed), f"doc.`{id_col}`"), F.lit(variants)) + F.lit(seed * variants)
     ready = packed(docs).select(F.struct(*[F.col(f"doc.`{c}`") for c in columns]).alias("doc"),
-                                F.col(f"doc.`{text_col}`").alias("text"), draw.alias("draw"))
+                                F.col(f"doc.`{text_col}`").alias("text"),
+                                F.xxhash64(F.lit(seed), f"doc.`{id_col}`").alias("key"))
 
     def encoding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocab, seen = vocabulary(model), {}
+        vocab = vocabulary(model)
+        cuts = Cuts(vocab)
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS):
                 part = batch.slice(at, ROWS)
                 texts = part.column("text").to_pylist()
-                found = encode(texts, part.column("draw").to_pylist(), vocab, dropout, seen)
+                found = encode(texts, part.column("key").to_pylist(), vocab, dropout, cuts)
                 same = [None if ids is None else decode(ids.tolist(), vocab) == text
                         for ids, text in zip(found, texts, strict=True)]
                 yield pa.RecordBatch.from_arrays(
