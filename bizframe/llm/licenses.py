@@ -30,21 +30,46 @@ NOTICES = {
     "Apache-2.0 (named)": "Licensed under the Apache License, Version 2.0.",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
            "that the following conditions are met",
-    "CC-BY-4.0 (named)": "Licensed under CC BY 4.0.",
-    "CC-BY-NC-4.0 (named)": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-SA-4.0 (named)": "Licensed under CC BY-SA 4.0.",
-    "GPL-3.0": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-               "General Public License as published by the Free Software Foundation, either version 3 of the License, "
-               "or (at your option) any later version.",
-    "GPL-3.0 (named)": "This work is licensed under the GNU General Public License, version 3.",
+    "BSL-1.0": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the "
+               "software and accompanying documentation covered by this license (the Software) to use, reproduce, "
+               "display, distribute, execute, and transmit the Software",
+    "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights "
+               "to this work.",
+    "CC0-1.0 (named)": "Licensed under CC0 1.0.",
+    "EPL-1.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+               "License v1.0 which accompanies this distribution, and is available at",
+    "EPL-2.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+               "License 2.0 which is available at",
     "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
            "associated documentation files (the Software), to deal in the Software without restriction, including "
            "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
            "copies of the Software",
-    "MIT (named)": "Released under the MIT License.",
+    "MPL-1.1": "The contents of this file are subject to the Mozilla Public License Version 1.1 (the License); you may "
+               "not use this file except in compliance with the License. You may obtain a copy of the License at",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
+               "was not distributed with this file, You can obtain one at",
+    "MPL-2.0 (named)": "Licensed under the Mozilla Public License, version 2.0.",
+    "Unlicense": "This is free and unencumbered software released into the public domain. Anyone is free to copy, "
+                 "modify, publish, use, compile, sell, or distribute this software",
+    "Zlib": "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+            "and to alter it and redistribute it freely, subject to the following restrictions",
+    "all rights reserved": "All rights reserved.",
 }
+NOTICES |= {f"{name} (named)": f"Released under the {name} License." for name in ("BSD", "ISC", "MIT")}
+NOTICES |= {f"CC-{kind}-{version} (named)": f"Licensed under CC {kind} {version}."
+            for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
+            for version in ("1.0", "2.0", "2.5", "3.0", "4.0")}
+# These differ in a word or two, so all versions are needed to name the right one.  What the notice calls the
+# work (program, library, file) is left out, as it doesn't tell the licenses apart.
+for name, title, version in (("GPL-1.0", "General", "1"), ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"),
+                             ("LGPL-2.0", "Library General", "2"), ("LGPL-2.1", "Lesser General", "2.1"),
+                             ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3")):
+    NOTICES[name] = (f"This is free software: you can redistribute it and/or modify it under the terms of the GNU {title} "
+                     f"Public License as published by the Free Software Foundation, either version {version} of the "
+                     "License, or (at your option) any later version.")
+    NOTICES[f"{name} (named)"] = f"This work is licensed under the GNU {title} Public License, version {version}."
 
 
 def patience(left: Sequence[str], right: Sequence[str]) -> list[tuple[int, int]]:
