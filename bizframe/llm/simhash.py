@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from bizframe.llm.components import components
 from bizframe.llm.shards import CELL, in_cells, smallest_linked
-from bizframe.llm.steps import settled
+from bizframe.llm.steps import packed, settled, unpacked
 from bizframe.sources.tables import read_table
 
 HASH_SEED = 42
@@ -149,10 +149,17 @@ def near_groups(docs: DataFrame, words: int, max_bits: int, id_col: str = "doc_i
 
 def drop_near_copies(docs: DataFrame, words: int, max_bits: int, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows that are near copies of a row with a smaller id."""
-    groups = near_groups(docs, words, max_bits, id_col, text_col)
-    dropped = groups.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group of near copies, that with the smallest id.
+
+    Rows are told apart by id and text, since different texts may share an id.  Of rows that
+    are equal in both, one stays.
+    """
+    key, text = F.col(f"doc.`{id_col}`"), F.col(f"doc.`{text_col}`")
+    row = F.struct(key.isNull().alias("no_id"), key.alias("id"), F.xxhash64(text).alias("text"))
+    rows = packed(docs).withColumn("row", row)
+    groups = near_groups(rows.select("row", text.alias("text")), words, max_bits, "row", "text")
+    kept = groups.select(F.col("component_id").alias("row")).distinct()
+    return unpacked(rows.join(kept, "row", "left_semi").dropDuplicates(["row"]), docs.columns)
 
 
 def near_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,6 +111,14 @@ def test_near_groups_match_all_pairs(spark, monkeypatch):
     assert {r["doc_id"] for r in left.collect()} == set(found.values())
 
 
+def test_one_row_of_each_near_group_stays_when_ids_repeat(spark):
+    tea, rain = "tea with milk and a biscuit", "rain falls on the old harbour wall"
+    data = [(1, tea), (2, tea), (2, rain), (3, "one more text of its own"), (3, "one more text of its own"), (None, "no id here")]
+    docs = spark.createDataFrame(data, "doc_id long, text string")
+    kept = simhash.drop_near_copies(docs, words=4, max_bits=4).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted({data[0], *data[2:]}, key=str)
+
+
 def test_near_groups_of_an_empty_table(spark):
     assert simhash.near_groups(spark.createDataFrame([], DOCS), 4, 4).count() == 0
 
