@@ -148,18 +148,28 @@ def near_groups(docs: DataFrame, words: int, max_bits: int, id_col: str = "doc_i
 
 
 def drop_near_copies(docs: DataFrame, words: int, max_bits: int, id_col: str = "doc_id",
-                     text_col: str = "text") -> DataFrame:
+                     text_col: str = "text", slots: int = 1 << 20) -> DataFrame:
     """``docs`` with one row of each group of near copies, that with the smallest id.
 
     Rows are told apart by id and text, since different texts may share an id.  Of rows that
     are equal in both, one stays.
+
+    Groups are formed from ids and hashes.  The rows to drop or to merge reach the
+    tasks as a set of at most ``slots`` small numbers; documents outside that set pass
+    without a shuffle, and only those inside it are looked up one by one.
     """
     key, text = F.col(f"doc.`{id_col}`"), F.col(f"doc.`{text_col}`")
     row = F.struct(key.isNull().alias("no_id"), key.alias("id"), F.xxhash64(text).alias("text"))
+    slot = F.pmod(F.xxhash64("row"), F.lit(slots)).cast("int")
     rows = packed(docs).withColumn("row", row)
     groups = near_groups(rows.select("row", text.alias("text")), words, max_bits, "row", "text")
-    kept = groups.select(F.col("component_id").alias("row")).distinct()
-    return unpacked(rows.join(kept, "row", "left_semi").dropDuplicates(["row"]), docs.columns)
+    touched = settled(groups.groupBy("row").agg(F.count(F.lit(1)).alias("n"), F.min("component_id").alias("first"))
+                      .where("n > 1 OR row <> first").select("row", (F.col("row") == F.col("first")).alias("stays")))
+    marked = touched.select(slot.alias("slot")).distinct().withColumn("marked", F.lit(True))
+    sorted_out = rows.withColumn("slot", slot).join(F.broadcast(marked), "slot", "left")
+    clear = sorted_out.where("marked IS NULL").select("doc")
+    looked_up = sorted_out.where("marked").select("row", "doc").join(touched, "row", "left").where("coalesce(stays, true)")
+    return unpacked(clear.unionByName(looked_up.dropDuplicates(["row"]).select("doc")), docs.columns)
 
 
 def near_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
