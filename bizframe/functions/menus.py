@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType
+from pyspark.sql.types import ArrayType, MapType, StringType
 
 MENU_TYPE = MapType(StringType(), MapType(StringType(), StringType()))
 
@@ -29,14 +29,17 @@ def parse_menu(text: Column) -> Column:
     or price, fails the job; a null document gives null.
     Repeated keys keep their last value at both levels.
     """
-    raw = F.from_json(text, MENU_TYPE, {"mode": "FAILFAST"})
+    # Read as the first of a list that ends in null: text after the menu then breaks the list.
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(MENU_TYPE), {"mode": "FAILFAST"})
+    raw = F.get(listed, 0)
     gap = F.exists(F.map_values(raw), lambda c: c.isNull() | F.exists(F.map_values(c), lambda p: p.isNull()))
-    bad = text.isNotNull() & (raw.isNull() | gap | ~text.rlike(r"\}\s*\z"))
+    bad = text.isNotNull() & (raw.isNull() | gap | (F.size(listed) != 2) | F.get(listed, 1).isNotNull())
     outer = last_key_wins(F.when(F.coalesce(bad, F.lit(False)), F.raise_error(F.lit("menu is not an object of priced dishes"))
                                  .cast(MENU_TYPE)).otherwise(raw))
     return F.transform_values(outer, lambda _, v: last_key_wins(v))
 
 
 def price_int(text: Column) -> Column:
-    """A menu price as an integer; a value that is not an integer fails the job."""
-    return text.cast("int")
+    """A menu price as an integer; anything but digits, with spaces around them too, fails the job."""
+    return F.when(~text.rlike(r"\A-?[0-9]+\z"), F.raise_error(F.concat(F.lit("not a price: "), text)).cast("int")).otherwise(
+        text.cast("int"))

@@ -42,10 +42,30 @@ def changes_from_json(payload: DataFrame, col: str = "payload", order: str | Non
 
     ``pos`` is the 0-based position in the array.  With several arrays, name the
     column that puts them in ``order``; ``pos`` then holds it and the position.
-    Changes may have decimals; text that isn't such an array fails the job.
+    Changes may have decimals and a missing or null one stays NULL.  Anything else than
+    one array of such objects fails the job: a single object, text before or
+    after the array, empty text, or a change that is no number.
     """
-    schema = "array<struct<employee_id:string, rate_change:decimal(12,4)>>"
-    found = F.posexplode(F.from_json(F.col(col), schema, {"mode": "FAILFAST"})).alias("at", "c")
+    # Read as the first of a list that ends in null: text after the array then breaks the list.
+    text = F.col(col)
+    listed = F.parse_json(F.concat(F.lit("["), text, F.lit(",null]")))
+    kinds = F.schema_of_variant(listed)
+    items = F.variant_get(listed, "$[0]", "array<variant>")
+
+    def is_change(item: Column) -> Column:
+        value = F.schema_of_variant(F.variant_get(item, "$.rate_change", "variant"))
+        who = F.schema_of_variant(F.variant_get(item, "$.employee_id", "variant"))
+        return (F.schema_of_variant(item).startswith("OBJECT") & (who == "STRING")
+                & F.coalesce(value.rlike("^(VOID|BIGINT|DECIMAL.*|DOUBLE)$"), F.lit(True)))
+
+    sound = (kinds.startswith("ARRAY<") & (F.size(F.variant_get(listed, "$", "array<variant>")) == 2)
+             & F.forall(items, lambda item: F.coalesce(is_change(item), F.lit(False))))
+    changes = F.transform(items, lambda item: F.struct(
+        F.variant_get(item, "$.employee_id", "string").alias("employee_id"),
+        F.variant_get(item, "$.rate_change", "decimal(12,4)").alias("rate_change")))
+    checked = F.when(text.isNull() | F.coalesce(sound, F.lit(False)), changes).otherwise(
+        F.raise_error(F.concat(F.lit("not an array of rate changes: "), F.substring(text, 1, 200))))
+    found = F.posexplode(checked).alias("at", "c")
     return payload.select(*([order] if order else []), found).select(
         (F.struct(order, "at") if order else F.col("at")).alias("pos"), "c.employee_id", "c.rate_change")
 

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# A comma followed by an even number of quotes up to the end of the line.
-_OUTSIDE_QUOTES_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma followed by an even number of quotes up to the end of the line.  The possessive
+# repeats never go back, so a line may hold any number of quotes.
+_OUTSIDE_QUOTES_COMMA = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 
 
 def _unquote(raw: Column, null_token: str) -> Column:
