@@ -56,14 +56,21 @@ def ordered_fold(df: DataFrame, key: str, order: str, value: str, start: DataFra
     combined up front.  The values of one key are folded in one task; the
     group is bounded by that key's number of changes in the batch.
     """
+    return ordered_steps(df, key, order, value, start, start_col, step, out_type).select(key, "step", "result")
+
+
+def ordered_steps(df: DataFrame, key: str, order: str, value: str, start: DataFrame, start_col: str,
+                  step: Callable[[Column, Column], Column], out_type: str = "int") -> DataFrame:
+    """``ordered_fold`` with each step's ``order`` and ``value``, and the result ``before`` it."""
     per_key = df.groupBy(key).agg(F.array_sort(F.collect_list(F.struct(order, value))).alias("__steps"))
-    joined = start.select(key, start_col).join(per_key, key)
+    joined = start.select(key, F.col(start_col).cast(out_type).alias("__start")).join(per_key, key)
     trail = F.aggregate(
-        F.col("__steps"), F.array().cast(f"array<{out_type}>"),
-        lambda acc, s: F.concat(acc, F.array(step(
-            F.when(F.size(acc) == 0, F.col(start_col)).otherwise(F.element_at(acc, -1)), s[value]))))
-    return joined.select(key, F.posexplode(trail).alias("__i", "result")).select(
-        key, (F.col("__i") + 1).cast("int").alias("step"), "result")
+        F.col("__steps"), F.array("__start"),
+        lambda done, s: F.concat(done, F.array(step(F.element_at(done, -1), s[value]))))
+    each = F.transform("__steps", lambda s, i: F.struct(
+        (i + 1).cast("int").alias("step"), F.col("__trail")[i + 1].alias("result"), s[order].alias(order),
+        s[value].alias(value), F.col("__trail")[i].alias("before")))
+    return joined.withColumn("__trail", trail).select(key, F.explode(each).alias("__s")).select(key, "__s.*")
 
 
 def lookup_unique(fact: DataFrame, dim: DataFrame, on: Sequence[str], value: str, alias: str,

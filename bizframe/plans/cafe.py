@@ -248,6 +248,27 @@ def menu_items(menus: DataFrame) -> DataFrame:
         "cafe_name", "category", "dish", price_int(F.col("p")).alias("price"))
 
 
+def menu_price_changes(versions: DataFrame) -> DataFrame:
+    """Every change of a dish's price between the menus of one venue that list it.
+
+    ``versions`` has (cafe_name, valid_from, menu).  Each price is compared with that of
+    the latest earlier menu with the dish in the same category, however long it was
+    off the menu; a first appearance or a removal is no change.
+    """
+    parsed = versions.select("cafe_name", "valid_from", "menu").distinct().withColumn("m", parse_menu(F.col("menu")))
+    prices = (parsed.select("cafe_name", "valid_from", F.explode("m").alias("category", "dishes"))
+              .select("cafe_name", "valid_from", "category", F.explode("dishes").alias("dish", "p"))
+              .withColumn("new_price", price_int(F.col("p"))))
+    listed = Window.partitionBy("cafe_name", "category", "dish").orderBy("valid_from")
+    return (prices.withColumn("old_from", F.lag("valid_from").over(listed)).withColumn("old_price", F.lag("new_price").over(listed))
+            .where(F.col("new_price") != F.col("old_price"))
+            .select("cafe_name", "category", "dish", "valid_from", "new_price", "old_from", "old_price"))
+
+
+def menu_price_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return menu_price_changes(read_table(spark, data_dir, "cafe_menu_versions"))
+
+
 def report_duplicate_keys(reports: DataFrame) -> DataFrame:
     """Venue-days reported more than once: rows, and distinct non-NULL bills."""
     return duplicate_keys(reports, ["report_date", "cafe_name"], "rows",
@@ -464,6 +485,16 @@ PRICIEST_ITEM_SQL = _MENU_ENTRIES_SQL + """
 SELECT cafe_name AS name, 'Пицца' AS type, arg_min(dish, (-price, dish)) AS pizza_name, max(price) AS price
 FROM pizzas GROUP BY cafe_name
 """
+MENU_PRICE_CHANGES_SQL = """
+WITH c AS (SELECT m.cafe_name, m.valid_from, j.key AS category, j.value AS dishes, j.id AS pos
+           FROM (SELECT DISTINCT * FROM cafe_menu_versions) m, json_each(m.menu) j
+           QUALIFY row_number() OVER (PARTITION BY cafe_name, valid_from, category ORDER BY pos DESC) = 1),
+d AS (SELECT c.cafe_name, c.valid_from, c.category, j.key AS dish, CAST(j.value ->> '$' AS INTEGER) AS price, j.id AS pos
+      FROM c, json_each(c.dishes) j
+      QUALIFY row_number() OVER (PARTITION BY cafe_name, valid_from, category, dish ORDER BY pos DESC) = 1)
+SELECT cafe_name, category, dish, valid_from, price AS new_price, lag(valid_from) OVER w AS old_from, lag(price) OVER w AS old_price
+FROM d WINDOW w AS (PARTITION BY cafe_name, category, dish ORDER BY valid_from) QUALIFY new_price <> old_price
+"""
 
 # The restaurant dimension with its parsed menu as a nested map (empty categories kept).
 RESTAURANTS_SQL = f"""

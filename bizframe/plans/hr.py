@@ -9,13 +9,15 @@ place; the ``*_job`` runners publish them as one snapshot.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizframe.functions.dates import date_lit
 from bizframe.operators.quality import rule_violations
 from bizframe.operators.relational import with_scalars
-from bizframe.operators.rows import ordered_fold, route_rows, update_where
+from bizframe.operators.rows import ordered_fold, ordered_steps, route_rows, update_where
 from bizframe.session import run_dir
 from bizframe.sources.snapshots import adopt_tables, publish_snapshot, read_added, read_published
 from bizframe.sources.tables import read_table, table_path
@@ -95,6 +97,34 @@ def apply_rate_changes(employees: DataFrame, changes: DataFrame, skip_first: boo
     return updated, steps
 
 
+def apply_payloads(spark: SparkSession, store: str, employees: DataFrame, payloads: DataFrame, as_of: str) -> DataFrame:
+    """Apply JSON arrays of rate changes and return every applied change with the rate before and after.
+
+    ``payloads`` has (batch, payload); batches apply in their order, and the first
+    element of each array is skipped, as ``apply_rate_changes`` does.  All payloads are read
+    and checked before anything is written.  Then one version of ``store`` gets the new
+    ``employees``, this run's ``rate_changes`` and one more row per change in
+    ``employee_rate_history``.  Unknown employees are left out.
+    """
+    changes = changes_from_json(payloads, order="batch")
+    changes.agg(F.count("employee_id"), F.sum("rate_change")).collect()
+    steps = ordered_steps(changes.where("pos.at > 0").withColumnRenamed("employee_id", "id"), "id", "pos", "rate_change",
+                          employees, "rate", rate_step)
+    applied = steps.select(F.col("pos.batch").alias("batch"), (F.col("pos.at") + 1).alias("pos"), F.col("id").alias("employee_id"),
+                           "rate_change", F.col("before").alias("old_rate"), F.col("result").alias("new_rate"), "step")
+
+    def updated(written: dict[str, DataFrame]) -> DataFrame:
+        last = written["rate_changes"].groupBy(F.col("employee_id").alias("id")).agg(
+            F.max_by(F.struct("new_rate"), "step").alias("last"))
+        return employees.join(last, "id", "left").select(
+            *[F.when(F.col("last").isNotNull(), F.col("last.new_rate")).otherwise(F.col("rate")).alias("rate") if c == "rate" else c
+              for c in employees.columns])
+
+    publish_snapshot(spark, store, {"rate_changes": applied, "employees": updated}, appends={
+        "employee_rate_history": lambda written: history_steps(written["rate_changes"].withColumnRenamed("new_rate", "rate"), as_of)})
+    return read_published(spark, store, "rate_changes").drop("step")
+
+
 def history_seed(employees: DataFrame, seed_date: str = HISTORY_SEED_DATE) -> DataFrame:
     """The first history row of every employee: its rate before any change, step 0."""
     return employees.select(F.col("id").alias("employee_id"), F.lit(0).alias("step"), "rate",
@@ -171,7 +201,8 @@ def close_projects(projects: DataFrame, logs: DataFrame, request_ids: DataFrame,
     return outcome, new_projects, bonus_logs
 
 
-def log_work(requests: DataFrame, projects: DataFrame, unflagged: bool | None = None) -> DataFrame:
+def log_work(requests: DataFrame, projects: DataFrame, unflagged: bool | None = None,
+             carry: Sequence[str] = ()) -> DataFrame:
     """Validate booking requests; one row per request with accepted, reason, required_review.
 
     The first failing rule wins: a closed project, then hours outside 1-24.
@@ -179,7 +210,7 @@ def log_work(requests: DataFrame, projects: DataFrame, unflagged: bool | None =
     Accepted rows are flagged for review when over 16 hours, in the future,
     or more than 7 days old, relative to the day the entry was logged.  The
     other accepted rows get ``unflagged``: NULL as established, though payroll then
-    skips them, or False to have them paid.
+    skips them, or False to have them paid.  ``carry`` names more columns to keep.
     """
     today = F.to_date("logged_at")
     joined = requests.join(projects.select(F.col("id").alias("project_id"), F.col("is_active").alias("__active")),
@@ -191,7 +222,7 @@ def log_work(requests: DataFrame, projects: DataFrame, unflagged: bool | None =
             .select("employee_id", "project_id", "work_date", "work_hours", "logged_at",
                     F.col("reason").isNull().alias("accepted"), "reason",
                     F.when(F.col("reason").isNull(), F.when(review, F.lit(True)).otherwise(F.lit(unflagged)))
-                    .cast("boolean").alias("required_review")))
+                    .cast("boolean").alias("required_review"), *carry))
 
 
 def best_workers(employees: DataFrame, logs: DataFrame, project_id: str, k: int = 3) -> DataFrame:

@@ -23,10 +23,15 @@ from bizframe.sources.tables import read_table
 
 
 def register_hr_functions(spark: SparkSession, data_dir: str, prefix: str = "hr_") -> None:
-    """Create views ``<prefix>employees`` and ``<prefix>work_logs`` and the two functions."""
+    """The functions over the stored tables in ``data_dir``."""
+    register_over(spark, read_table(spark, data_dir, "employees"), read_table(spark, data_dir, "work_logs"), prefix)
+
+
+def register_over(spark: SparkSession, staff: DataFrame, work_logs: DataFrame, prefix: str = "hr_") -> None:
+    """Create views ``<prefix>employees`` and ``<prefix>work_logs`` and the two functions over them."""
     employees, logs = f"{prefix}employees", f"{prefix}work_logs"
-    read_table(spark, data_dir, "employees").createOrReplaceTempView(employees)
-    read_table(spark, data_dir, "work_logs").createOrReplaceTempView(logs)
+    staff.createOrReplaceTempView(employees)
+    work_logs.createOrReplaceTempView(logs)
     spark.sql(f"""
         CREATE OR REPLACE TEMPORARY FUNCTION best_project_workers(project STRING)
         RETURNS TABLE (employee STRING, work_hours INT)

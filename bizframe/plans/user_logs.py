@@ -127,21 +127,27 @@ def quarterly_write(logs: DataFrame, path: str, lo: str = QUARTER_RANGE[0], hi:
                     id_start: int = 0, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Rewrite the log into one folder per calendar quarter of ``log_date``, with fresh ids.
 
+    Rows outside [lo, hi) go to ``<path>_rejected``.  Returns the written table as read back.
+    """
+    fresh, rejected = in_quarters(logs, lo, hi, id_start, rows_per_file)
+    fresh.write.mode("errorifexists").partitionBy("quarter").parquet(path)
+    rejected.write.mode("errorifexists").parquet(f"{path}_rejected")
+    return read_quarterly(logs.sparkSession, path)
+
+
+def in_quarters(logs: DataFrame, lo: str = QUARTER_RANGE[0], hi: str = QUARTER_RANGE[1], id_start: int = 0,
+                rows_per_file: int = ROWS_PER_FILE) -> tuple[DataFrame, DataFrame]:
+    """Rows to write by ``quarter``, with fresh ids, and those outside [lo, hi).
+
     Fresh ids are ``id_start`` plus Spark's monotonically increasing id:
     unique across the write, also when a task is retried, their order
-    being open.  Rows outside [lo, hi) go to ``<path>_rejected``.  Each
-    task gets a range of ``log_date`` and writes one file per quarter it holds, mostly
-    one or two, in whatever order the log arrived.  Returns the written table as
-    read back.
+    being open.  Each task gets a range of ``log_date`` and writes one file per quarter it
+    holds, mostly one or two, in whatever order the log arrived.
     """
     kept, rejected = split_by_quarter_range(logs.select(*LOG_COLUMNS), lo, hi)
     ranged = kept.repartitionByRange(file_count(logs, rows_per_file), "log_date", "log_id")
     fresh = ranged.withColumn("log_id", F.monotonically_increasing_id() + F.lit(id_start + 1))
-    spark = logs.sparkSession
-    (fresh.sortWithinPartitions("quarter", "log_date")
-     .write.mode("errorifexists").partitionBy("quarter").parquet(path))
-    rejected.write.mode("errorifexists").parquet(f"{path}_rejected")
-    return read_quarterly(spark, path)
+    return fresh.sortWithinPartitions("quarter", "log_date"), rejected
 
 
 def read_quarterly(spark: SparkSession, path: str, lo: str | None = None, hi: str | None = None
@@ -210,6 +216,46 @@ def clustered_write_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustered_write(read_table(spark, data_dir, "user_logs"), run_dir(spark, "user_logs_clustered"))
 
 
+# --------------------------------------------------------------------------- two-way layout
+
+def _cuts(values: Column, sides: int) -> Column:
+    return F.percentile_approx(values, [k / sides for k in range(1, sides)])
+
+
+def two_way_write(logs: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE, least_files: int = 64,
+                  most_sides: int = 64) -> DataFrame:
+    """Store the log so that one visitor and one day each lie in few files; the rows stay unchanged.
+
+    Visitors in text order and times are each cut into ranges with about equally many
+    rows.  Files follow a space-filling curve through the grid of both (its cells
+    numbered by the alternating bits of their places), so every file covers a small
+    part of either range and a lookup skips the others by their min/max statistics.
+    A hot visitor's rows are spread over the files of its range by time.
+    """
+    files = file_count(logs, rows_per_file, least_files)
+    bits = max(1, math.ceil(math.log2(min(files, most_sides ** 2)) / 2))
+    # The first seven bytes as a number keep the order of the texts.
+    head = F.rpad(F.hex(F.substring(F.encode("visitor_uuid", "UTF-8"), 1, 7)), 14, "0")
+    axes = [F.conv(head, 16, 10).cast("long"), F.unix_seconds(F.col("datetime").cast("timestamp_ltz"))]
+    cuts = logs.agg(*[_cuts(axis, 1 << bits) for axis in axes]).first()
+    places = [sum(((axis > F.lit(cut)).cast("int") for cut in sorted(set(found or []))), F.lit(0))
+              for axis, found in zip(axes, cuts, strict=True)]
+    placed = logs.select(*LOG_COLUMNS, places[0].alias("__v"), places[1].alias("__t"))
+
+    def bit(place: str, k: int, to: int) -> Column:
+        return F.shiftleft(F.shiftright(place, k).bitwiseAND(1), to)
+
+    cell = sum((bit("__v", k, 2 * k + 1) + bit("__t", k, 2 * k) for k in range(bits)), F.lit(0))
+    order = ["__cell", "visitor_uuid", "datetime"]
+    (placed.withColumn("__cell", cell).repartitionByRange(files, *order).sortWithinPartitions(*order)
+     .select(*LOG_COLUMNS).write.mode("errorifexists").parquet(path))
+    return logs.sparkSession.read.parquet(path)
+
+
+def two_way_write_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return two_way_write(read_table(spark, data_dir, "user_logs"), run_dir(spark, "user_logs_two_way"))
+
+
 # --------------------------------------------------------------------------- sessions
 
 def sessions(logs: DataFrame, pause: str = "30 minutes") -> DataFrame:

@@ -94,14 +94,17 @@ def adopt_tables(spark: SparkSession, root: str, paths: Mapping[str, str]) -> Da
 
 def publish_snapshot(spark: SparkSession, root: str, tables: Mapping[str, TableSpec],
                      checks: Callable[[Mapping[str, DataFrame]], Mapping[str, DataFrame]] | None = None,
-                     appends: Mapping[str, TableSpec] | None = None) -> DataFrame:
+                     appends: Mapping[str, TableSpec] | None = None, adopt: Mapping[str, str] | None = None,
+                     partition_by: Mapping[str, str] | None = None) -> DataFrame:
     """Write ``tables`` and the new rows in ``appends`` as one version, published if it passes ``checks``.
 
     ``tables`` replace the tables of their names; ``appends`` add rows to theirs,
     or begin them.  All other tables of the store stay as they are.  A table may be
     given as a function of the tables written before it (read back from the
     store), so a fact table can be built from its stored dimensions instead of
-    recomputing them.
+    recomputing them; such tables come after all others.  ``adopt`` names existing Parquet tables that ``appends`` go on
+    from where the store has none yet; they are listed, not copied.  ``partition_by`` names
+    the column by whose values a table gets one folder each.
 
     ``checks`` receives the changed tables (read back whole, so nothing is computed
     twice) and returns named DataFrames of violations; any violation aborts
@@ -112,13 +115,17 @@ def publish_snapshot(spark: SparkSession, root: str, tables: Mapping[str, TableS
     before, version = _tables(spark, root, latest), _next_version(latest)
     written: dict[str, DataFrame] = {}
     paths: dict[str, list[str]] = {}
-    for name, spec in [*tables.items(), *appends.items()]:
+    for name, spec in sorted([*tables.items(), *appends.items()], key=lambda entry: callable(entry[1])):
         df = spec(dict(written)) if callable(spec) else spec
-        earlier = list(before[name]["paths"]) if name in appends and name in before else []
+        stored = list(before[name]["paths"]) if name in before else [adopt[name]] if adopt and name in adopt else []
+        earlier = stored if name in appends else []
         if earlier:
             df = _shaped_like(df, spark.read.parquet(*earlier))
         path = f"{root.rstrip('/')}/{version}/{name}"
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by and name in partition_by:
+            writer = writer.partitionBy(partition_by[name])
+        writer.parquet(path)
         paths[name] = [*earlier, path]
         written[name] = spark.read.parquet(*paths[name])
     if checks is not None:

@@ -1,6 +1,6 @@
 """Streaming versions of the rate history and the event-log quarter ingest.
 
-Both read a folder of Parquet files as a stream and append to a Parquet file
+All read a folder of Parquet files as a stream and append to a Parquet file
 sink.  The sink's commit log and the query checkpoint make every micro-batch
 exactly-once: a stopped or crashed run restarted on the same checkpoint
 resumes after the last committed batch, so the final table has every source
@@ -11,7 +11,7 @@ trigger.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -69,6 +69,31 @@ def start_log_ingest(spark: SparkSession, source: str, sink: str, rejected: str,
     return queries
 
 
+def start_rate_changes(spark: SparkSession, source: str, sink: str, checkpoint: str, repeats_within: str = "7 days",
+                       max_files: int | None = None, pattern: str | None = None) -> StreamingQuery:
+    """Record each rate change (id, employee_id, rate, from_date) once, however often it is delivered.
+
+    The ids seen are kept as state, for ``repeats_within`` after a delivery, so the state
+    does not grow with the history.  ``recorded_changes`` removes repeats that come later still.
+    """
+    rows = _source(spark, source, pattern, max_files).select("id", "employee_id", "from_date", "rate")
+    once = (rows.withColumn("delivered_at", F.current_timestamp()).withWatermark("delivered_at", repeats_within)
+            .dropDuplicatesWithinWatermark(["id"]))
+    return (once.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).outputMode("append").start())
+
+
+def recorded_changes(spark: SparkSession, sink: str) -> DataFrame:
+    """The recorded changes with ``old_rate``, the rate that each replaced.
+
+    The rate before is that of the employee's previous change by date, then id, so it
+    is looked up when reading: an earlier change may be delivered after a later one.
+    """
+    before = Window.partitionBy("employee_id").orderBy("from_date", "id")
+    return (read_sink(spark, sink).dropDuplicates(["id"]).withColumn("old_rate", F.lag("rate").over(before))
+            .select("id", "employee_id", "from_date", "rate", "old_rate"))
+
+
 def drain(queries: StreamingQuery | list[StreamingQuery]) -> None:
     """Wait until the given queries have processed what was available and stopped."""
     for q in queries if isinstance(queries, list) else [queries]:

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from bizframe.plans import cafe, cars, delivery, hr, user_logs
+from bizframe.plans import cafe, cars, delivery, hr, payroll, user_logs
 
 CASES = [
     (delivery.city_ranking_job, delivery.CITY_RANKING_SQL),
@@ -29,8 +29,11 @@ CASES = [
     (delivery.birthdays_near_job, delivery.BIRTHDAYS_NEAR_SQL),
     (delivery.birthdays_near_anniversary_job, delivery.BIRTHDAYS_NEAR_ANNIVERSARY_SQL),
     (delivery.users_by_surname_job, delivery.USERS_BY_SURNAME_SQL),
-    (delivery.taste_by_age_job, delivery.TASTE_BY_AGE_SQL),
-    (delivery.taste_by_age_pct_job, delivery.TASTE_BY_AGE_PCT_SQL),
+    (delivery.restaurant_sales_job, delivery.RESTAURANT_SALES_SQL),
+    (payroll.payroll_by_history_job, payroll.PAYROLL_BY_HISTORY_SQL),
+    (payroll.book_and_pay_job, payroll.BOOK_AND_PAY_SQL),
+    (cafe.menu_price_changes_job, cafe.MENU_PRICE_CHANGES_SQL),
+    (user_logs.two_way_write_job, user_logs.CLUSTERED_WRITE_SQL),
     (delivery.delivery_orphans_job, delivery.ORPHANS_SQL),
     (user_logs.visitor_timeline_job, user_logs.VISITOR_TIMELINE_SQL),
     (user_logs.day_logs_job, user_logs.DAY_LOGS_SQL),

@@ -1,5 +1,12 @@
 import datetime as dt
+import os
+import time
 
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
+
+from bizframe.streaming import jobs
 from bizframe.streaming.jobs import drain, read_sink, start_log_ingest, start_rate_history
 
 
@@ -43,3 +50,34 @@ def test_log_ingest_quarters_and_rejects(spark, scratch):
     assert sorted(r["log_id"] for r in kept) == [2, 2]
     assert {str(r["quarter"]) for r in kept} == {"2021-04-01"}
     assert sorted(r["log_id"] for r in read_sink(spark, f"{scratch}/rej").collect()) == [1, 3]
+
+
+def test_repeated_rate_changes_survive_a_stop_in_mid_batch(spark, scratch, monkeypatch):
+    schema = "id long, employee_id string, rate int, from_date date"
+    # Made-up changes; two share a day, and one repeats the rate before.
+    rows = [(k, f"e{k % 3}", None if k == 4 else 500 + k // 4, dt.date(2022, 1, 1 + k // 2)) for k in range(1, 25)]
+    read = jobs._source
+
+    def stopping(*args):
+        """The source, whose last row ends the batch as long as the file ``ready`` is missing."""
+        @F.udf("int")
+        def guarded(key, rate):
+            if key == 24 and not os.path.exists(f"{scratch}/ready"):
+                time.sleep(2)  # the other tasks have written their files by then
+                raise RuntimeError("made to stop in mid-batch")
+            return rate
+        return read(*args).withColumn("rate", guarded("id", "rate"))
+
+    monkeypatch.setattr(jobs, "_source", stopping)
+    start = lambda: drain(jobs.start_rate_changes(spark, f"{scratch}/src/*", f"{scratch}/sink", f"{scratch}/ckpt"))
+    spark.createDataFrame(rows[::-1], schema).repartition(4, "id").write.parquet(f"{scratch}/src/1")
+    with pytest.raises(StreamingQueryException):
+        start()
+    open(f"{scratch}/ready", "w").close()
+    start()
+    spark.createDataFrame(rows * 2, schema).write.parquet(f"{scratch}/src/2")
+    start()
+    assert read_sink(spark, f"{scratch}/sink").count() == len(rows)
+    found = sorted((r["id"], r["employee_id"], r["rate"], r["old_rate"]) for r in jobs.recorded_changes(spark, f"{scratch}/sink").collect())
+    by_id = {r[0]: r for r in rows}
+    assert found == [(k, who, rate, by_id[k - 3][2] if k > 3 else None) for k, who, rate, _ in rows]
