@@ -4,9 +4,9 @@ Spark has no spatial index, so both joins first put points and shapes on a
 grid and join on the cell key (a hash or sort-merge equi-join that Catalyst
 distributes), then run the exact predicate only on the candidates:
 
-* ``points_in_polygons``: each shape is expanded to the cells of its bounding
-  box, each point to its one cell, so every (point, shape) pair meets once;
-  the exact test is even-odd ray casting with points on an edge excluded.
+* ``points_in_polygons``: each shape is covered by large cells inside and small ones
+  along its outline, so every (point, shape) pair meets at most once; the exact
+  test is even-odd ray casting with points on an edge excluded.
 * ``pairs_within`` / ``closest_pair``: points are bucketed in Earth-centred
   coordinates (metres).  A chord is never longer than the geodesic, so two
   points closer than the cell width always sit in neighbouring cells.
@@ -14,10 +14,17 @@ distributes), then run the exact predicate only on the candidates:
 
 from __future__ import annotations
 
+import math
+from collections import deque
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bizframe.functions.geodesy import ecef, vincenty_m
+from bizframe.operators.relational import with_scalars
 
 _NEIGHBOURS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
 
@@ -60,34 +67,76 @@ def strictly_inside(px: Column, py: Column, rings: Column) -> Column:
     return (crossings % 2 == 1) & ~touching
 
 
+def cover(edges: np.ndarray, smallest: float, most: int) -> list[tuple[int, int, int, bool]]:
+    """Grid cells that cover the shape with these ``edges`` (x1, y1, x2, y2): (size, column, row, inside).
+
+    A cell of size k is 2**k degrees wide.  Cells that no edge touches are kept whole,
+    with ``inside`` set, or dropped; the others are cut into four, the largest first,
+    until they are no wider than ``smallest`` or there are ``most`` cells.
+    """
+    low, high = edges.reshape(-1, 2).min(axis=0), edges.reshape(-1, 2).max(axis=0)
+    size = math.ceil(math.log2(max(*(high - low), smallest, 2.0 ** -30)))
+    first, last = np.floor(low / 2.0 ** size).astype(int), np.floor(high / 2.0 ** size).astype(int)
+    cells = deque((size, x, y, edges) for x in range(first[0], last[0] + 1) for y in range(first[1], last[1] + 1))
+    out = []
+    while cells:
+        size, x, y, near = cells.popleft()
+        width = 2.0 ** size
+        x0, y0, x1, y1 = x * width, y * width, (x + 1) * width, (y + 1) * width
+        ax, ay, bx, by = near.T
+        # An edge touches the cell if their boxes meet and the cell's corners aren't all on one side of it.
+        sides = np.array([(bx - ax) * (cy - ay) - (by - ay) * (cx - ax) for cx in (x0, x1) for cy in (y0, y1)])
+        slack = 1e-9 * (np.abs(sides).max(axis=0, initial=0) + 1e-9)
+        near = near[(np.minimum(ax, bx) <= x1) & (np.maximum(ax, bx) >= x0) & (np.minimum(ay, by) <= y1) & (np.maximum(ay, by) >= y0)
+                    & (sides.min(axis=0, initial=np.inf) <= slack) & (sides.max(axis=0, initial=-np.inf) >= -slack)]
+        if not len(near):
+            ax, ay, bx, by = edges.T
+            cx, cy = (x0 + x1) / 2, (y0 + y1) / 2
+            across = (ay > cy) != (by > cy)
+            at = ax[across] + (bx - ax)[across] * (cy - ay[across]) / (by - ay)[across]
+            if np.count_nonzero(at > cx) % 2:
+                out.append((size, x, y, True))
+        elif width <= smallest or len(out) + len(cells) + 4 > most:
+            out.append((size, x, y, False))
+        else:
+            cells.extend((size - 1, 2 * x + i, 2 * y + j, near) for i in (0, 1) for j in (0, 1))
+    return out
+
+
 def points_in_polygons(points: DataFrame, shapes: DataFrame, shape_key: str, geometry: str,
-                       lon: str = "lon", lat: str = "lat", cell_deg: float = 0.05) -> DataFrame:
+                       lon: str = "lon", lat: str = "lat", cell_deg: float = 0.05, most_cells: int = 500) -> DataFrame:
     """Pair every point with each shape that strictly contains it.
 
     ``geometry`` is ``array<polygon>``, a polygon ``array<ring>``, a ring a
     closed ``array<struct<lon,lat>>`` (first ring outer, others holes).
     Returns the point columns plus ``shape_key``.
+
+    Every shape is covered by at most about ``most_cells`` cells of different sizes, down to
+    ``cell_deg``.  Points meet the cells, not the shapes.  Those in a cell that lies inside its
+    shape need no further test; only those near an outline are tested against its points.
     """
     rings = F.flatten(F.col(geometry))
-    pts = F.flatten(rings)
-    boxed = shapes.select(
-        shape_key, rings.alias("__rings"),
-        F.array_min(F.transform(pts, lambda p: p["lon"])).alias("__x0"),
-        F.array_max(F.transform(pts, lambda p: p["lon"])).alias("__x1"),
-        F.array_min(F.transform(pts, lambda p: p["lat"])).alias("__y0"),
-        F.array_max(F.transform(pts, lambda p: p["lat"])).alias("__y1"))
-    cells = boxed.select(
-        "*",
-        F.explode(F.sequence(F.floor(F.col("__x0") / cell_deg), F.floor(F.col("__x1") / cell_deg))).alias("__cx"),
-    ).select(
-        "*",
-        F.explode(F.sequence(F.floor(F.col("__y0") / cell_deg), F.floor(F.col("__y1") / cell_deg))).alias("__cy"))
-    located = points.select("*", F.floor(F.col(lon) / cell_deg).alias("__cx"),
-                            F.floor(F.col(lat) / cell_deg).alias("__cy"))
-    cand = located.join(cells, ["__cx", "__cy"])
+    keyed = shapes.select(shape_key, rings.alias("__rings")).withColumn("__shape", F.xxhash64(shape_key, "__rings"))
+    edges = F.flatten(F.transform("__rings", lambda r: F.transform(
+        F.slice(r, 2, F.greatest(F.size(r) - 1, F.lit(0))), lambda p, i: F.array(r[i]["lon"], r[i]["lat"], p["lon"], p["lat"]))))
+
+    def covered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for shape, found in zip(batch["__shape"], batch["edges"], strict=True):
+                if found is not None and len(found):
+                    cells = cover(np.array(found.tolist(), float).reshape(-1, 4), cell_deg, most_cells)
+                    yield pd.DataFrame(cells, columns=["__size", "__cx", "__cy", "__inside"]).assign(__shape=shape)
+
+    cells = (keyed.select("__shape", edges.alias("edges")).dropDuplicates(["__shape"])
+             .mapInPandas(covered, "__size int, __cx long, __cy long, __inside boolean, __shape long"))
+    # One row: the few sizes in use, at each of which a point lies in one cell.
+    sizes = cells.agg(F.collect_set("__size").alias("__sizes"))
+    width = F.pow(F.lit(2.0), F.col("__size"))
     px, py = F.col(lon), F.col(lat)
-    in_box = (px > F.col("__x0")) & (px < F.col("__x1")) & (py > F.col("__y0")) & (py < F.col("__y1"))
-    return (cand.where(in_box & strictly_inside(px, py, F.col("__rings")))
+    located = (with_scalars(points, sizes).withColumn("__size", F.explode("__sizes")).drop("__sizes")
+               .withColumn("__cx", F.floor(px / width)).withColumn("__cy", F.floor(py / width)))
+    return (located.join(cells, ["__size", "__cx", "__cy"]).join(keyed, "__shape")
+            .where(F.when(F.col("__inside"), F.lit(True)).otherwise(strictly_inside(px, py, F.col("__rings"))))
             .select(*points.columns, shape_key))
 
 

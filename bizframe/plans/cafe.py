@@ -385,6 +385,20 @@ def district_extremes(restaurant: DataFrame, districts: DataFrame) -> DataFrame:
     return most.union(fewest).distinct()
 
 
+def area_rollup(reports: DataFrame, restaurant: DataFrame, areas: DataFrame) -> DataFrame:
+    """Venues and mean daily bill per area; a venue counts in every area that strictly contains it.
+
+    ``areas`` has (area, geometry).  Bills are summed per venue before the venues meet the
+    areas, which may overlap, have holes and differ in size.
+    """
+    bills = daily_sales(reports, restaurant).groupBy("restaurant_name").agg(
+        F.sum("avg_check").alias("total"), F.count("avg_check").alias("days"))
+    placed = points_in_polygons(restaurant.select("restaurant_name", "lon", "lat"), areas, "area", "geometry")
+    mean = F.when(F.sum("days") > 0, F.sum("total") / F.when(F.sum("days") > 0, F.sum("days")))
+    return (placed.join(bills, "restaurant_name", "left").groupBy("area")
+            .agg(F.count(F.lit(1)).alias("venues"), round_half_up(mean, 2, 6).alias("avg_check")))
+
+
 def closest_venues_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return closest_venues(restaurants(*_tables(spark, data_dir)))
 

@@ -2,13 +2,14 @@ import itertools
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 from bizframe.functions.geodesy import vincenty_m
 from bizframe.functions.menus import parse_menu
-from bizframe.operators.spatial import closest_pair, pairs_within, points_in_polygons
+from bizframe.operators.spatial import closest_pair, cover, pairs_within, points_in_polygons
 
 POINT = StructType([StructField("lon", DoubleType()), StructField("lat", DoubleType())])
 SHAPES = StructType([StructField("district", StringType()),
@@ -109,3 +110,33 @@ def test_point_in_multipolygon(spark):
                                    "name string, lon double, lat double")
     got = sorted(r["name"] for r in points_in_polygons(points, shapes, "district", "geometry", cell_deg=1.0).collect())
     assert got == ["p1", "p2"]
+
+
+def _ring(rng, x, y, radius, corners):
+    points = [(x + radius * rng.uniform(.4, 1) * math.cos(2 * math.pi * k / corners),
+               y + radius * rng.uniform(.4, 1) * math.sin(2 * math.pi * k / corners)) for k in range(corners)]
+    return [*points, points[0]]
+
+
+def test_shapes_of_all_sizes_contain_the_right_points(spark):
+    rng = random.Random(11)
+    data = [("country", [[_ring(rng, 60, 60, 50, 300), _ring(rng, 62, 58, 8, 7)]]), ("islands", [[_ring(rng, 30, 50, 3, 40)], [_ring(rng, 40, 50, 3, 5)]]),
+            ("spot", [[_ring(rng, 37.61, 55.7, .004, 6)]]), ("none", []), ("square", _square(32.0, 48.0, 64.0, 64.0))]
+    places = [(k, rng.uniform(10, 110), rng.uniform(10, 110)) for k in range(1500)]
+    places += [(k, rng.uniform(37.6, 37.62), rng.uniform(55.69, 55.71)) for k in range(1500, 1800)] + [(1800, 32.0, 50.0), (1801, 48.0, 56.0)]
+
+    def inside(x, y, rings):
+        hits = [x < (x2 - x1) * (y - y1) / (y2 - y1) + x1 for r in rings for (x1, y1), (x2, y2) in itertools.pairwise(r) if (y1 > y) != (y2 > y)]
+        return sum(hits) % 2 == 1
+
+    want = {(k, name) for k, x, y in places for name, shape in data if inside(x, y, list(itertools.chain(*shape)))} - {(1800, "square")}
+    for most in (10, 500):
+        found = points_in_polygons(spark.createDataFrame(places, "k long, lon double, lat double"), spark.createDataFrame(data, SHAPES),
+                                   "district", "geometry", most_cells=most).collect()
+        assert len(found) == len(want) and {(r["k"], r["district"]) for r in found} == want
+
+
+def test_large_shapes_are_mostly_whole_cells():
+    ring = [(60 + 20 * math.cos(k / 50 * math.pi), 50 + 20 * math.sin(k / 50 * math.pi)) for k in range(101)]
+    cells = cover(np.array([[*a, *b] for a, b in itertools.pairwise(ring)]), .05, 500)
+    assert len(cells) <= 500 and sum(4.0 ** size for size, _, _, whole in cells if whole) > .7 * sum(4.0 ** size for size, *_ in cells)
