@@ -24,7 +24,7 @@ DIMS = 1 << 13
 PIECE = 1 << 18
 UNKNOWN = "und"
 BETWEEN = re.compile(r"[\W\d_]+")
-LETTER = re.compile(r"[^\W\d_]")
+FULL_CHARS = 300
 
 
 class Model(NamedTuple):
@@ -58,6 +58,11 @@ def _weighted(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return out / max(np.linalg.norm(out), 1e-12)
 
 
+def _reach(texts: Sequence[str]) -> np.ndarray:
+    """How near a text can come to its language's centroids, by its length: short ones share fewer runs with them."""
+    return np.sqrt(np.minimum(1.0, np.array([len(t) for t in texts]) / FULL_CHARS))
+
+
 def _cluster(x: np.ndarray, count: int) -> np.ndarray:
     """Centroids of unit vectors by cosine; each starts at the vector farthest from those before it."""
     centre = x.mean(axis=0)
@@ -73,17 +78,22 @@ def _cluster(x: np.ndarray, count: int) -> np.ndarray:
     return out
 
 
-def learn(docs: DataFrame, centroids: int = 3, rows_per_language: int = 500, slack: float = 0.25,
+def learn(docs: DataFrame, centroids: int = 3, rows_per_language: int = 500, slack: float = 0.6,
           id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> Model:
     """Fit on at most ``rows_per_language`` labelled texts of each language, taken by a hash of their id.
 
     Rows without a text or a language are left out.  A language's floor is ``slack`` times the
-    cosine that all but one in a hundred of its texts reach, so only texts unlike
-    any that were learned from are rejected.
+    cosine that all but one in a hundred of its texts reach when they are held out, less
+    for short texts.  Texts in a language that wasn't learned mostly stay below it.
     """
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
     usable = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    picked = usable.select("id", "lang").withColumn("rank", rank).where(F.col("rank") <= rows_per_language)
+    # Twice as many rows as needed pass by their hash, so that a common language isn't ranked as a whole.
+    drawn = F.shiftrightunsigned(F.xxhash64("id"), 1)
+    most = (usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+            .select("lang", (F.lit(2.0 ** 64) * rows_per_language / F.col("n")).alias("most")))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(drawn, "id"))
+    picked = (usable.select("id", "lang").join(most, "lang").where(drawn <= F.col("most"))
+              .withColumn("rank", rank).where(F.col("rank") <= rows_per_language))
     sample = settled(usable.join(F.broadcast(picked.select("id").distinct()), "id", "left_semi"))
 
     def seen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -98,9 +108,12 @@ def learn(docs: DataFrame, centroids: int = 3, rows_per_language: int = 500, sla
     idf = np.log((1 + found.get(-1, 0)) / (1 + np.array([found.get(d, 0) for d in range(DIMS)]))) + 0.1
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
-        x = np.stack([_weighted(char_counts(t), idf) for t in rows["text"].head(4 * rows_per_language)])
-        out = _cluster(x, centroids)
-        floor = slack * float(np.quantile((x @ out.T).max(axis=1), 0.01))
+        texts = rows["text"].head(4 * rows_per_language).tolist()
+        x = np.stack([_weighted(char_counts(t), idf) for t in texts])
+        out, held = _cluster(x, centroids), slice(0, None, 3)
+        rest = np.delete(x, held, axis=0)
+        near = x[held] @ (_cluster(rest, centroids) if len(rest) else out).T
+        floor = slack * float(np.quantile(near.max(axis=1) / np.maximum(_reach(texts[held]), 0.01), 0.01))
         return pd.DataFrame({"lang": rows["lang"].iloc[0], "floor": floor, "centroid": list(out)})
 
     parts = sorted(sample.groupBy("lang").applyInPandas(fit, "lang string, floor double, centroid array<double>")
@@ -124,12 +137,13 @@ def identify(docs: DataFrame, model: Model, text_col: str = "text",
         languages, centroids, floors, idf = shared.value
         out = []
         for text in texts:
-            if text is None or not languages or not LETTER.search(text):
+            if text is None or not languages or not any(map(str.isalpha, text)):
                 out.append((UNKNOWN, 0.0, True))
                 continue
             close = centroids @ _weighted(char_counts(text), idf)
             best = int(np.argmax(close))
-            out.append((languages[best], min(1.0, max(0.0, float(close[best]))), bool(close[best] < floors[best])))
+            far = close[best] < floors[best] * _reach([text])[0]
+            out.append((languages[best], min(1.0, max(0.0, float(close[best]))), bool(far)))
         return pd.DataFrame(out, columns=["language", "score", "rejected"])
 
     found = packed(docs).withColumn("found", nearest(F.col(f"doc.`{text_col}`")))

@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from bizframe.llm.steps import SPACE_CLASS, packed, settled, unpacked
+from bizframe.operators.keys import dense_keys
 from bizframe.sources.tables import read_table
 
 BUCKETS = 4096
 MAX_PATTERNS = 20_000
+SMALL_ROWS = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -83,23 +85,55 @@ def route_words(supply: Mapping[tuple, int], targets: Mapping[object, int], max_
     return taken
 
 
-def mix(docs: DataFrame, targets: Mapping[object, int], sources: str, size: str, id_col: str = "doc_id",
+def if_small(df: DataFrame) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``SMALL_ROWS`` rows, else as it is."""
+    return F.broadcast(df) if df.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS else df
+
+
+def _routed(overlapping: DataFrame, lone: DataFrame, targets: DataFrame, max_passes: int) -> tuple[DataFrame, DataFrame]:
+    """Words to take from the patterns that share sources, and the patterns left over, which share none.
+
+    The flow runs on the driver, over the patterns with several sources and those of
+    these sources alone.
+    """
+    spark = overlapping.sparkSession
+    schema = "key long, words long, taken long"
+    rows = overlapping.limit(MAX_PATTERNS + 1).collect()
+    if not rows:
+        return spark.createDataFrame([], schema), lone
+    if len(rows) > MAX_PATTERNS:
+        raise ValueError(f"more than {MAX_PATTERNS} different sets of several sources")
+    shared = settled(overlapping.select(F.explode("pattern").alias("shared")).distinct())
+    mine = F.col("source").eqNullSafe(F.col("shared"))
+    rows += lone.join(shared, mine, "left_semi").select(overlapping.columns).collect()
+    room = {r["source"]: r["target"] for r in targets.join(shared, mine, "left_semi").collect()}
+    supply = {tuple(r["pattern"]): int(r["words"] or 0) for r in rows}
+    taken = route_words(supply, room, max_passes)
+    plan = [(r["key"], supply[p], taken[p]) for r in rows for p in [tuple(r["pattern"])]]
+    return spark.createDataFrame(plan, schema), lone.join(shared, mine, "left_anti")
+
+
+def mix(docs: DataFrame, targets: Mapping[object, int] | DataFrame, sources: str, size: str, id_col: str = "doc_id",
         max_passes: int = 2, seed: int = 0) -> DataFrame:
     """``docs`` with ``passes``: how often the mix takes the document, 0 to ``max_passes``.
 
     ``sources`` is an array column, ``size`` a non-negative count of words and
-    ``targets`` the words wanted from each source (a null source is ``None``).
+    ``targets`` the words wanted from each source (a null source is ``None``), as a mapping or,
+    for many sources, as a table of ``source`` and ``target``.
     Sources without a target, documents without a source and documents without
     words are taken 0 times.  What a pattern gives beyond whole passes comes
     from the documents with the smallest seeded hash of their id, so reruns
     agree; rows that repeat an id are taken alike.
 
-    The driver gets one row per pattern, which is metadata: more than
-    ``MAX_PATTERNS`` patterns raise an error.  The words of a pattern are summed
-    in ``BUCKETS`` ranges of the hash, and the range at which the wanted amount is
-    met is the cut, so no source is ever sorted or gathered in one task.
+    A source that shares no document with another gives what its target asks for, which a
+    join works out for any number of sources.  Only patterns that share sources go
+    to the driver: more than ``MAX_PATTERNS`` of several sources raise an error.  The words of
+    a pattern are summed in ``BUCKETS`` ranges of the hash, and the range at which the wanted
+    amount is met is the cut, so no source is ever sorted or gathered in one task.
     """
-    spark, columns = docs.sparkSession, docs.columns
+    columns = docs.columns
+    if not isinstance(targets, DataFrame):
+        targets = docs.sparkSession.createDataFrame([(s, int(t)) for s, t in targets.items()], "source string, target long")
     docs = packed(docs)
     sources, size, id_col = (F.col(f"doc.`{c}`") for c in (sources, size, id_col))
     pattern = F.array_sort(F.array_distinct(F.coalesce(sources, F.array().cast("array<string>"))))
@@ -107,29 +141,46 @@ def mix(docs: DataFrame, targets: Mapping[object, int], sources: str, size: str,
     bucket = F.pmod(F.xxhash64(F.lit(seed), id_col), F.lit(BUCKETS))
     sums = settled(docs.groupBy(pattern.alias("pattern"), key.alias("key"), bucket.alias("bucket"))
                    .agg(F.sum(size).alias("words")))
-    totals = (sums.groupBy("pattern", "key").agg(F.sum("words").alias("words"))
-              .limit(MAX_PATTERNS + 1).collect())
-    if len(totals) > MAX_PATTERNS:
-        raise ValueError(f"more than {MAX_PATTERNS} different sets of sources")
-    supply = {tuple(r["pattern"]): int(r["words"] or 0) for r in totals}
-    taken = route_words(supply, targets, max_passes)
-    plan = [(r["key"], *divmod(taken[p], supply[p])) for r in totals if supply[p := tuple(r["pattern"])]]
-    wanted = spark.createDataFrame(plan, "key long, whole long, rest long")
+    totals = settled(sums.groupBy("pattern", "key").agg(F.sum("words").alias("words")))
+    lone = totals.where(F.size("pattern") == 1).withColumn("source", F.col("pattern")[0])
+    routed, lone = _routed(totals.where(F.size("pattern") > 1), lone, targets, max_passes)
+    wants = targets.select(F.col("source").alias("wanting"), F.greatest(F.col("target").cast("long"), F.lit(0)).alias("target"))
+    given = (lone.join(wants, F.col("source").eqNullSafe(F.col("wanting")))
+             .select("key", "words", F.least("target", F.col("words") * max_passes).alias("taken")))
+    wanted = routed.unionByName(given).where("words > 0").select(
+        "key", F.expr("taken div words").alias("whole"), F.expr("taken % words").alias("rest"))
 
     upto = Window.partitionBy("key").orderBy("bucket")
     miss = F.abs(F.col("upto") - F.col("rest"))
-    cuts = (sums.withColumn("upto", F.sum("words").over(upto)).join(F.broadcast(wanted), "key")
-            .groupBy("key", "whole", "rest").agg(F.min(F.struct(miss.alias("miss"), "bucket")).alias("best"))
-            .select("key", "whole", F.when(F.col("rest") <= F.col("best.miss"), -1)
-                    .otherwise(F.col("best.bucket")).alias("last")))
+    cuts = settled(sums.withColumn("upto", F.sum("words").over(upto)).join(wanted, "key")
+                   .groupBy("key", "whole", "rest").agg(F.min(F.struct(miss.alias("miss"), "bucket")).alias("best"))
+                   .select("key", "whole", F.when(F.col("rest") <= F.col("best.miss"), -1)
+                           .otherwise(F.col("best.bucket")).alias("last")))
     extra = (bucket <= F.col("last")).cast("int")
     return unpacked(
-        docs.withColumn("key", key).join(F.broadcast(cuts), "key", "left")
+        docs.withColumn("key", key).join(if_small(cuts), "key", "left")
         .withColumn("passes", F.when(size > 0, F.coalesce(F.col("whole") + extra, F.lit(0)))
                     .otherwise(0).cast("int")),
         columns, "passes")
 
 
+def targets_by_weight(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
+    """``weighted_targets`` for any number of sources: ``source``, ``words`` and ``target``.
+
+    The words per unit of weight rise from round to round, as more sources reach their
+    limit.  A round is one sum over all sources, and the rounds end when no more do.
+    """
+    factors = F.array(*[F.lit(float(w)) for w in weights])
+    ordered = dense_keys(sizes.withColumn("unnamed", F.col("source").isNull()), ["unnamed", "source"], "place")
+    rows = settled(ordered.select("source", "words", F.get(factors, (F.col("place") - 1) % len(weights)).alias("weight")))
+    limit, unit, before = F.col("words") * F.lit(float(most)), 0.0, None
+    while unit != before:
+        full = F.col("weight") * F.lit(unit) > limit
+        total, taken, open_ = rows.agg(F.sum("words"), F.sum(F.when(full, limit)), F.sum(F.when(~full, F.col("weight")))).first()
+        unit, before = ((share * total - (taken or 0.0)) / open_ if open_ else unit), unit
+    return rows.select("source", "words", F.least(F.col("weight") * F.lit(unit), limit).alias("target"))
+
+
 def weighted_targets(sizes: Mapping[object, int], weights: Sequence[float], share: float,
                      most: float) -> dict[object, float]:
     """Words wanted per source: ``share`` times all words, split by weight.
@@ -161,12 +212,11 @@ def mix_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix all documents to one and a half times their words, sources weighing 3, 1, 2 in turn."""
     docs = settled(read_table(spark, data_dir, "documents")
                    .select("doc_id", "source", word_count(F.col("text")).alias("size")))
-    sizes = source_sizes(docs, "source", "size")
-    targets = weighted_targets(sizes, weights=(3, 1, 2), share=1.5, most=2.0)
-    mixed = mix(docs.withColumn("sources", F.array("source")), {s: round(t) for s, t in targets.items()},
+    sizes = docs.groupBy("source").agg(F.sum("size").alias("words"))
+    targets = settled(targets_by_weight(sizes, weights=(3, 1, 2), share=1.5, most=2.0))
+    mixed = mix(docs.withColumn("sources", F.array("source")), targets.select("source", F.round("target").alias("target")),
                 "sources", "size")
-    facts = spark.createDataFrame([(s, sizes[s], t) for s, t in targets.items()],
-                                  "source string, source_size long, target double")
-    return (mixed.join(F.broadcast(facts), mixed["source"].eqNullSafe(facts["source"]), "left")
+    facts = if_small(targets.select(F.col("source").alias("from"), F.col("words").alias("source_size"), "target"))
+    return (mixed.join(facts, F.col("source").eqNullSafe(F.col("from")), "left")
             .select("doc_id", "size", "source_size", "target",
-                    (F.col("size") * F.col("passes")).alias("taken"), mixed["source"], "passes"))
+                    (F.col("size") * F.col("passes")).alias("taken"), "source", "passes"))
