@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizframe.llm import exact_dedup, language_id, merge_dropout, mixing, simhash
-from bizframe.llm.steps import packed, unpacked
+from bizframe.llm.steps import packed, settled, unpacked
+from bizframe.operators.relational import with_scalars
 from bizframe.session import run_dir
 from bizframe.sources.tables import read_table
 
@@ -41,9 +42,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     """
     sized = packed(docs).select("doc", "doc.doc_id", "doc.source", F.array("doc.source").alias("sources"),
                                 mixing.word_count(F.col("doc.text")).alias("size"))
-    sizes = mixing.source_sizes(sized, "source", "size")
-    mean = sum(sizes.values()) // max(1, len(sizes))
-    targets = {s: min(max(n, mean), 2 * n) for s, n in sizes.items()}
+    sizes = settled(sized.groupBy("source").agg(F.sum("size").alias("words")))
+    targets = with_scalars(sizes, sizes.agg(F.floor(F.avg("words")).alias("mean"))).select(
+        "source", F.least(F.greatest("words", "mean"), 2 * F.col("words")).alias("target"))
     mixed = mixing.mix(sized, targets, "sources", "size")
     return unpacked(mixed.where("passes > 0").withColumn("turn", F.explode(F.sequence(F.lit(1), "passes"))), docs.columns)
 
