@@ -1,16 +1,18 @@
 """Near-duplicate texts: SimHash fingerprints linked through vantage-point trees.
 
 A fingerprint has 64 bits.  Texts are linked when their fingerprints differ in
-at most ``max_bits`` bits.  The bits are cut into ``max_bits // 2 + 1`` views; two
-linked fingerprints differ in at most one bit in at least one view, so one
-vantage-point tree per view with a search radius of one bit finds every pair.
-A small radius keeps the overlap between neighbouring shards small.
+at most ``max_bits`` bits.  Over all bits nearly every fingerprint lies that near to a
+border, and would visit both sides of it at every level of a tree.  So the bits are cut
+into two blocks more than ``max_bits``, and each pair of blocks is a view with a tree of its
+own.  Linked fingerprints agree in full in at least one view, where the search radius
+shrinks to zero: no border parts them, and a tree of any depth holds each only once.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -66,26 +68,25 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _views(max_bits: int) -> tuple[list[np.uint64], int]:
-    """The masks that cut 64 bits into views, and the radius that suffices in one of them."""
-    count = max_bits // 2 + 1
+def _views(max_bits: int) -> list[np.uint64]:
+    """The bits of each view: every pair of ``max_bits`` + 2 blocks.  Differing bits spoil at most ``max_bits`` blocks."""
+    count = max_bits + 2
     edges = [round(64 * k / count) for k in range(count + 1)]
-    masks = [np.uint64(((1 << (b - a)) - 1) << a) for a, b in zip(edges, edges[1:], strict=False)]
-    return masks, max_bits // count
+    blocks = [((1 << (b - a)) - 1) << a for a, b in zip(edges, edges[1:], strict=False)]
+    return [np.uint64(a | b) for a, b in combinations(blocks, 2)]
 
 
-def shards_of(prints: np.ndarray, max_bits: int, depth: int) -> pd.DataFrame:
+def shards_of(prints: np.ndarray, max_bits: int, depth: int, radius: int = 0) -> pd.DataFrame:
     """Every leaf that each fingerprint lives in or must be compared with.
 
     Each node has a vantage point and sends fingerprints within half of the
     view's bits to one side, the rest to the other.  By the triangle inequality
-    a partner can lie across the border only if the fingerprint's own distance is
-    within the radius of it; then it visits the other side too.  Of two
+    a partner within ``radius`` bits of the view can lie across the border only if the
+    fingerprint's own distance is within the radius of it; then it visits the other side too.  Of two
     partners that a border parts, the inner one visits the outer one.
     """
-    masks, radius = _views(max_bits)
     out = []
-    for view, mask in enumerate(masks):
+    for view, mask in enumerate(_views(max_bits)):
         half = int(mask).bit_count() // 2
         own, path, lives = prints, np.ones(len(prints), np.uint64), np.ones(len(prints), bool)
         for _ in range(depth):

@@ -85,7 +85,8 @@ def test_trees_find_every_close_fingerprint():
         seen[r.print % (1 << 64)].add((r.view, r.leaf))
         if r.lives:
             home[r.print % (1 << 64)].add((r.view, r.leaf))
-    assert all(len(h) == 3 for h in home.values())
+    assert all(len(h) == 15 for h in home.values())
+    assert len(shards) == 15 * len(home)  # however deep the trees, no fingerprint is copied again
     assert all(seen[a] & home[b] or seen[b] & home[a] for a, b in zip(base.tolist(), near.tolist(), strict=True))
 
 
