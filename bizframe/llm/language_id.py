@@ -109,7 +109,7 @@ def learn(docs: DataFrame, centroids: int = 3, rows_per_language: int = 500, sla
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
         texts = rows["text"].head(4 * rows_per_language).tolist()
-        x = np.stack([_weighted(char_counts(t), idf) for t in texts])
+        x = np.stack([_weighted(char_counts(t), idf).astype(np.float32) for t in texts])
         out, held = _cluster(x, centroids), slice(0, None, 3)
         rest = np.delete(x, held, axis=0)
         near = x[held] @ (_cluster(rest, centroids) if len(rest) else out).T

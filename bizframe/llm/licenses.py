@@ -20,8 +20,14 @@ from pyspark.sql import functions as F
 from bizframe.sources.tables import read_table
 
 WORD = re.compile(r"[0-9a-z]+(?:[.-][0-9a-z]+)*")
+LOWER = {ord(c): c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
 # Words too common to point at a notice when two of them stand together.
 COMMON = set("a an and any are as at be by for from in is it not of on or that the this to with you".split())
+# Words that tell licenses apart, besides version numbers.  They must all match, with no other such word among them.
+NAMES = set("affero apache bsd by by-nc by-nc-nd by-nc-sa by-nd by-sa cc cc0 eclipse general gnu isc lesser library mit mozilla".split())
+# A short notice that names some license.  Where no known wording fits, the license is ``UNKNOWN``.
+NAMED = re.compile(r"\b(?:distributed|licensed|released) under (?:the )?(?:[\w.+-]+,? ){1,8}?(?:public )?licen[cs]e\b", re.IGNORECASE)
+UNKNOWN = "unknown"
 
 # Opening or characteristic sentences of widely used licenses and of short notices that name them.
 NOTICES = {
@@ -72,6 +78,10 @@ for name, title, version in (("GPL-1.0", "General", "1"), ("GPL-2.0", "General",
     NOTICES[f"{name} (named)"] = f"This work is licensed under the GNU {title} Public License, version {version}."
 
 
+def _names(word: str) -> bool:
+    return word in NAMES or any(c.isdigit() for c in word)
+
+
 def patience(left: Sequence[str], right: Sequence[str]) -> list[tuple[int, int]]:
     """Positions of words aligned between two sequences, rising on both sides."""
     found, todo = [], [(0, len(left), 0, len(right))]
@@ -113,8 +123,9 @@ class Wordings:
 
     def find(self, text: str) -> list[tuple[str, float, int, int]]:
         """Notices in a text as (name, coverage, start, end), in characters.  Of overlapping ones the fullest stays."""
-        low = text.lower()
-        words = WORD.findall(low)
+        # Only A-Z are lower-cased, which keeps all positions.
+        found = list(WORD.finditer(text.translate(LOWER)))
+        words = [m[0] for m in found]
         begins = defaultdict(set)
         for at, pair in enumerate(zip(words, words[1:], strict=False)):
             if pair in self.pairs:
@@ -131,25 +142,39 @@ class Wordings:
                 last = start
                 first = max(0, start - slack)
                 pairs = patience(known, words[first:start + len(known) + 2 * slack])
-                if len(pairs) >= self.coverage * len(known):
+                if len(pairs) >= self.coverage * len(known) and self._same_name(known, words, first, pairs):
                     hits.append((len(pairs), len(pairs) / len(known), name, first + pairs[0][1], first + pairs[-1][1]))
-        if not hits:
-            return []
         kept: list[tuple] = []
         for hit in sorted(hits, key=lambda h: (-h[0], -h[1], h[2], h[3])):
             if all(hit[4] < other[3] or hit[3] > other[4] for other in kept):
                 kept.append(hit)
-        spans = [m.span() for m in WORD.finditer(low)]
-        return [(name, share, spans[a][0], spans[b][1]) for _, share, name, a, b in sorted(kept, key=lambda h: h[3])]
+        named = [(name, share, found[a].start(), found[b].end()) for _, share, name, a, b in kept]
+        other = [(UNKNOWN, 0.0, *m.span()) for m in NAMED.finditer(text)]
+        named += [u for u in other if all(u[3] <= start or u[2] >= end for _, _, start, end in named)]
+        return sorted(named, key=lambda n: n[2:])
+
+    @staticmethod
+    def _same_name(known: list[str], words: list[str], first: int, pairs: list[tuple[int, int]]) -> bool:
+        """Whether the words that name the license stand in the text too, and no others between them."""
+        wanted = [k for k, word in enumerate(known) if _names(word)]
+        at = dict(pairs)
+        if not wanted:
+            return True
+        if not all(k in at for k in wanted):
+            return False
+        between = words[first + at[wanted[0]]:first + at[wanted[-1]] + 1]
+        return sum(map(_names, between)) == len(wanted)
 
 
 def find_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, coverage: float = 0.8,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per notice found: id, ``license``, ``coverage``, ``start`` and ``end``.
 
-    A notice needs ``coverage`` of its wording's words in order, two of them side by side.
+    A notice needs ``coverage`` of its wording's words in order, two of them side by side, and exactly the
+    words that name the license and its version.  A short notice that names any other license
+    is ``unknown``, with coverage 0.
     Null and empty texts have none; a text with several notices has several rows.
-    Positions count characters of the lower-cased text.
+    Positions count characters of the text.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     wordings = Wordings(notices, coverage)

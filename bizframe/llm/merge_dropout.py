@@ -38,7 +38,7 @@ MIXED = re.compile(rf"{LETTER}(?!{LETTER})(?s:.)|(?!{MARK})[\W\d_²³¹]{LETTER}
 # Words up to this length are merged many at a time, longer ones each by an agenda.  A word offers fewer
 # than three merges per character, so the skipped ones of a short word fit into 64 bits.
 SHORT = 20
-KEPT_CUTS = 600_000
+KEPT_CUTS = 300_000
 WAITING_PARTS = 300_000
 ROWS = 1000
 NEVER = np.iinfo(np.int64).max
@@ -224,7 +224,7 @@ class Cuts:
         """Forget all words and cuts."""
         self.numbers, self.words = Numbers(), []
         self.uncut = np.empty(0, np.int64)  # per word, its cut without skips; -1 for words merged one by one
-        self.next = np.empty(0, np.int64)  # per cut and further merge, the cut that skips it too; -1 if not yet known
+        self.next = np.empty(0, np.int32)  # per cut and further merge, the cut that skips it too; -1 if not yet known
         self.tokens = np.empty(0, np.int32)
         # Per cut: word, skipped merges, merges that came up, where its part of ``next`` would begin for
         # merge 0, and its tokens' start and number.
@@ -252,7 +252,7 @@ class Cuts:
         further = turns - after
         next_at = len(self.next) + np.cumsum(further) - further - after
         found = np.arange(len(self.word), len(self.word) + len(word))
-        self.next = np.append(self.next, np.full(further.sum(), -1))
+        self.next = np.append(self.next, np.full(further.sum(), -1, np.int32))
         self.tokens = np.concatenate(tokens)
         for name, new in (("word", word), ("turns", turns), ("next_at", next_at), ("start", start), ("size", size),
                           ("skipped", skipped)):

@@ -5,12 +5,14 @@ identifiers and long hexadecimal runs.  Two more kinds are too common to report
 alone: ``key`` (an unassigned run of 40 base64 characters) and ``endpoint`` (the host
 of a URL).  A credential in several parts has an access identifier, a
 secret and an endpoint, so a weak candidate counts only when an access identifier
-or an assignment stands within ``scope`` characters of it, and an endpoint also
-needs a secret there.
+stands within ``scope`` characters of it, and an endpoint also needs a secret (an
+assignment, a hexadecimal run or a key) there.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +30,11 @@ KINDS = ["assign", "access", "hex", "key", "endpoint"]
 SPAN = "array<struct<start:int,kind:int,end:int>>"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _spans(text: Column, pattern: str, kind: str, value_chars: int = 0) -> Column:
     """Spans of all matches, leftmost first and not overlapping, in characters.
 
@@ -40,17 +47,29 @@ def _spans(text: Column, pattern: str, kind: str, value_chars: int = 0) -> Colum
     lengths = F.arrays_zip(F.transform(between, F.length).alias("gap"), F.transform(found, F.length).alias("own"),
                            (F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(2)), F.length)
                             if value_chars else F.transform(found, F.length)).alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
-
-    def step(done: Column, x: Column) -> Column:
-        begin = done["at"] + x["gap"]
-        span = F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("kind"),
-                        (begin + x["own"]).alias("end"))
-        keep = x["own"].isNotNull() & (x["value"] >= value_chars)
-        return F.struct((begin + F.coalesce(x["own"], F.lit(0))).alias("at"),
-                        F.when(keep, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
 
-    return F.when(F.size(found) > 0, F.aggregate(lengths, start, step)["spans"]).otherwise(F.array().cast(SPAN))
+    def within(block: Column, begin: Column) -> Column:
+        """Ends of the matches of one block, which begins at ``begin``; the last element is where it ends."""
+        return F.aggregate(block, F.array(begin), lambda ends, x: F.concat(ends, F.array(
+            F.element_at(ends, -1) + x["gap"] + F.coalesce(x["own"], F.lit(0)))))
+
+    def total(block: Column) -> Column:
+        return F.aggregate(block, F.lit(0), lambda n, x: n + x["gap"] + F.coalesce(x["own"], F.lit(0)))
+
+    def placed(parts: Column) -> Column:
+        """Adding up positions copies those so far at every step, so it is done in blocks of about the square root."""
+        width = F.ceil(F.sqrt(F.size(parts))).cast("int")
+        blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / width).cast("int")),
+                             lambda k: F.slice(parts, k * width + 1, width))
+        return _once(blocks, lambda bs: _once(
+            within(F.transform(bs, lambda b: F.struct(total(b).alias("gap"), F.lit(0).alias("own"))), F.lit(0)),
+            lambda begins: F.flatten(F.zip_with(bs, F.slice(begins, 1, F.size(bs)), lambda b, begin: F.slice(
+                within(b, begin), 2, F.size(b))))))
+
+    spans = _once(lengths, lambda parts: F.zip_with(parts, placed(parts), lambda x, end: F.when(
+        x["own"].isNotNull() & (x["value"] >= value_chars),
+        F.struct((end - x["own"]).alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end")))))
+    return F.when(F.size(found) > 0, F.array_compact(spans)).otherwise(F.array().cast(SPAN))
 
 
 def _linked(rows: DataFrame, scope: int) -> DataFrame:
