@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bizframe.llm.steps import packed, settled, unpacked
+from bizframe.llm.steps import hand_back_memory, packed, settled, unpacked
 from bizframe.sources.tables import read_table
 
 DIMS = 1 << 13
@@ -114,7 +114,10 @@ def learn(docs: DataFrame, centroids: int = 3, rows_per_language: int = 500, sla
         rest = np.delete(x, held, axis=0)
         near = x[held] @ (_cluster(rest, centroids) if len(rest) else out).T
         floor = slack * float(np.quantile(near.max(axis=1) / np.maximum(_reach(texts[held]), 0.01), 0.01))
-        return pd.DataFrame({"lang": rows["lang"].iloc[0], "floor": floor, "centroid": list(out)})
+        found = pd.DataFrame({"lang": rows["lang"].iloc[0], "floor": floor, "centroid": list(out)})
+        del x, rest
+        hand_back_memory()
+        return found
 
     parts = sorted(sample.groupBy("lang").applyInPandas(fit, "lang string, floor double, centroid array<double>")
                    .collect(), key=lambda r: (r["lang"], r["centroid"]))
@@ -144,6 +147,7 @@ def identify(docs: DataFrame, model: Model, text_col: str = "text",
             best = int(np.argmax(close))
             far = close[best] < floors[best] * _reach([text])[0]
             out.append((languages[best], min(1.0, max(0.0, float(close[best]))), bool(far)))
+        hand_back_memory()
         return pd.DataFrame(out, columns=["language", "score", "rejected"])
 
     found = packed(docs).withColumn("found", nearest(F.col(f"doc.`{text_col}`")))

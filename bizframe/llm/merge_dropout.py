@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructType
 
-from bizframe.llm.steps import packed, unpacked
+from bizframe.llm.steps import hand_back_memory, packed, unpacked
 from bizframe.sources.tables import read_table
 
 MARK = "▁"
@@ -383,6 +383,8 @@ def tokenize(docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 0,
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc"), pa.array(found, pa.list_(pa.int32())), pa.array(same, pa.bool_())],
                     names=["doc", "tokens", "lossless"])
+                del part, texts, found, same
+                hand_back_memory()
 
     schema = (StructType().add(ready.schema["doc"]).add("tokens", ArrayType(IntegerType())).add("lossless", BooleanType()))
     return unpacked(ready.mapInArrow(encoding, schema), columns, "tokens", "lossless")

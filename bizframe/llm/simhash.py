@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from bizframe.llm.components import components
 from bizframe.llm.shards import CELL, in_cells, smallest_linked
-from bizframe.llm.steps import packed, settled, unpacked
+from bizframe.llm.steps import hand_back_memory, packed, settled, unpacked
 from bizframe.sources.tables import read_table
 
 HASH_SEED = 42
@@ -56,7 +56,9 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, words: int) -> Dat
     """Columns ``id_col`` and ``print`` for every row."""
     @F.pandas_udf("long")
     def prints(texts: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint(t, words) for t in texts], dtype="int64")
+        found = pd.Series([fingerprint(t, words) for t in texts], dtype="int64")
+        hand_back_memory()
+        return found
 
     return docs.select(id_col, prints(F.col(text_col).cast("binary")).alias("print"))
 
@@ -122,6 +124,8 @@ def near_links(prints: DataFrame, max_bits: int, leaf_rows: int = 1000, cell_row
         other = cell.loc[cell["answers"], "print"].to_numpy()
         a, b = smallest_linked(mine, other, lambda i, j: np.bitwise_count(
             mine[i].view(np.uint64)[:, None] ^ other[j].view(np.uint64)[None, :]) <= max_bits)
+        if len(cell) > leaf_rows:
+            hand_back_memory()
         return pd.DataFrame({"a": a, "b": b})
 
     routed = prints.select("print").mapInPandas(route, "view int, leaf long, print long, lives boolean")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +15,14 @@ SPACES = " \t\n\x0b\f\r"
 SPACE_CLASS = r"\x20\x09-\x0D"
 
 
+def hand_back_memory() -> None:
+    """Return freed memory to the system.  Python workers outlive their tasks and would
+    hold on to it, while the next stage needs it elsewhere on the machine."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def packed(docs: DataFrame) -> DataFrame:
     """All columns of ``docs`` in one column ``doc``, so that helper columns beside it can't clash with them."""
     return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
