@@ -38,7 +38,8 @@ MIXED = re.compile(rf"{LETTER}(?!{LETTER})(?s:.)|(?!{MARK})[\W\d_²³¹]{LETTER}
 # Words up to this length are merged many at a time, longer ones each by an agenda.  A word offers fewer
 # than three merges per character, so the skipped ones of a short word fit into 64 bits.
 SHORT = 20
-KEPT_CUTS = 300_000
+KEPT_CUTS = 150_000
+TOGETHER = 4096  # words merged at a time
 WAITING_PARTS = 300_000
 ROWS = 1000
 NEVER = np.iinfo(np.int64).max
@@ -237,8 +238,8 @@ class Cuts:
         tokens, end = [self.tokens], len(self.tokens)
         texts = [self.words[w].replace(" ", MARK) for w in word.tolist()]
         lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-        for length in np.unique(lengths).tolist():
-            group = np.flatnonzero(lengths == length)
+        same = (np.flatnonzero(lengths == length) for length in np.unique(lengths))
+        for group in (part for g in same for part in np.array_split(g, len(g) // TOGETHER + 1)):
             for places, rows, came in merge_words([texts[k] for k in group.tolist()], self.vocab, skipped[group]):
                 at, spelled = group[places], (rows >= RAW).any(axis=1)
                 turns[at] = came
