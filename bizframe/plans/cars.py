@@ -332,6 +332,33 @@ def avg_price_month(invoice: DataFrame, year: int) -> DataFrame:
             .select("month", F.lit(year).alias("year"), "price_avg"))
 
 
+def discount_cost(invoice: DataFrame, model: DataFrame, brand: DataFrame) -> DataFrame:
+    """Revenue and money given away in discounts per brand and year.
+
+    ``price`` is what was paid after ``discount`` percent were taken off the list price,
+    which is rounded to cents per invoice.  Invoices without a price or with a discount
+    that is NULL or outside 0-99 are only counted, as ``skipped``.  Invoices are added
+    up per model and year before they meet the brands.
+    """
+    usable = F.coalesce(F.col("price").isNotNull() & F.col("discount").between(0, 99), F.lit(False))
+    paid = F.when(usable, F.col("price"))
+    # The factor is worked out for usable rows alone: a discount of 100 would divide by zero.
+    rest = F.when(usable, F.lit(100) - F.col("discount")).cast("decimal(3,0)")
+    listed = F.round(paid * F.lit(100) / rest, 2)
+    per_car = invoice.groupBy("car", F.year("date").alias("year")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(paid).alias("paid"), F.sum(listed - paid).alias("given"),
+        F.count_if(~usable).alias("skipped"))
+    brands_of = (model.select(F.col("id").alias("car"), F.col("brand").alias("brand_id"))
+                 .join(brand.select(F.col("id").alias("brand_id"), F.col("name").alias("brand_name")), "brand_id", "left"))
+
+    def money(amount: str) -> Column:
+        return F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(24,2)")
+
+    return (per_car.join(brands_of, "car", "left").groupBy("brand_name", "year")
+            .agg((F.sum("n") - F.sum("skipped")).alias("invoices"), money("paid").alias("revenue"),
+                 money("given").alias("discount_cost"), F.sum("skipped").alias("skipped")))
+
+
 def cars_by_client(invoice: DataFrame, client: DataFrame, model: DataFrame, brand: DataFrame) -> DataFrame:
     """Each person's cars as one 'BRAND model' list ordered by brand, then model.
 
@@ -391,6 +418,11 @@ def avg_price_brand_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return avg_price_brand_year(t["cars"], t["invoice"], t["brand"])
 
 
+def discount_cost_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _report_tables(spark, data_dir)
+    return discount_cost(t["invoice"], t["cars"], t["brand"])
+
+
 def avg_price_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale is one invoice, so the date and price of the sales suffice."""
     return avg_price_month(_typed_sales(spark, data_dir), 2022)
@@ -556,6 +588,16 @@ SELECT b.name AS brand_name, CAST(year(i.date) AS INTEGER) AS year, {_ROUND_MEAN
 FROM cars m LEFT JOIN invoice i ON i.car = m.id LEFT JOIN brand b ON b.id = m.brand
 GROUP BY b.name, year(i.date)
 """
+DISCOUNT_COST_SQL = CARS_BASE_SQL + """, priced AS (
+  SELECT b.name AS brand_name, CAST(year(i.date) AS INTEGER) AS year, CAST(i.price * 100 AS HUGEINT) AS paid,
+         CAST(100 - i.discount AS HUGEINT) AS rest, coalesce(i.price IS NOT NULL AND i.discount BETWEEN 0 AND 99, false) AS ok
+  FROM invoice i LEFT JOIN cars m ON i.car = m.id LEFT JOIN brand b ON b.id = m.brand)
+SELECT brand_name, year, count(*) FILTER (ok) AS invoices,
+       coalesce(sum(paid) FILTER (ok), 0) / 100 AS revenue,
+       coalesce(sum((200 * paid + rest) // (2 * rest) - paid) FILTER (ok), 0) / 100 AS discount_cost,
+       count(*) FILTER (NOT ok) AS skipped
+FROM priced GROUP BY brand_name, year
+"""
 AVG_PRICE_MONTH_SQL = CARS_BASE_SQL + f"""
 SELECT CAST(month(i.date) AS INTEGER) AS month, 2022 AS year, {_ROUND_MEAN} AS price_avg
 FROM invoice i WHERE year(i.date) = 2022 GROUP BY month(i.date)

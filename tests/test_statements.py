@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from bizframe.plans import cafe, cars, delivery, hr, payroll, user_logs
+from bizframe.plans import audience, cafe, cars, delivery, delivery_trends, hr, payroll, user_logs
 
 CASES = [
     (delivery.city_ranking_job, delivery.CITY_RANKING_SQL),
@@ -82,6 +82,11 @@ CASES = [
     (hr.project_budget_job, hr.PROJECT_BUDGET_SQL),
     (user_logs.sessions_job, user_logs.SESSIONS_SQL),
     (delivery.lead_times_job, delivery.LEAD_TIMES_SQL),
+    (cars.discount_cost_job, cars.DISCOUNT_COST_SQL),
+    (delivery_trends.retention_job, delivery_trends.RETENTION_SQL),
+    (delivery_trends.status_transitions_job, delivery_trends.STATUS_TRANSITIONS_SQL),
+    (delivery_trends.dish_pairs_job, delivery_trends.DISH_PAIRS_SQL),
+    (audience.active_visitors_job, audience.ACTIVE_VISITORS_SQL),
 ]
 
 
