@@ -44,6 +44,7 @@ WAITING_PARTS = 300_000
 ROWS = 1000
 NEVER = np.iinfo(np.int64).max
 RAW = 1 << 24  # marks a character without a piece
+NO_PIECE = RAW - 1  # fills places without a character
 
 
 class Vocabulary:
@@ -58,7 +59,7 @@ class Vocabulary:
         ids = {n: i for i, n in enumerate(names)
                if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}
         self.parts = WORDS if any(map(MIXED.search, ids)) else LETTER_RUNS
-        self.of_char = np.arange(0x110000, dtype=np.int64) + RAW
+        self.of_char = np.arange(RAW, RAW + 0x110000, dtype=np.int32)
         for name, i in ids.items():
             if len(name) == 1:
                 self.of_char[ord(name)] = i
@@ -70,7 +71,10 @@ class Vocabulary:
         self._tables = list(self._hashed())
 
     def _hashed(self, bits: int = 20) -> Iterable[tuple[np.ndarray, ...]]:
-        """The merges in tables that are looked up without probing; what collides goes to the next table."""
+        """The merges in tables that are looked up without probing; what collides goes to the next table.
+
+        Free slots lead to the last merge of a table, which no pair has.
+        """
         pairs = np.array([(a << 32 | b, r, i) for (a, b), (r, i) in self.merges.items()], np.int64).reshape(-1, 3)
         turn = 0
         while len(pairs):
@@ -78,7 +82,7 @@ class Vocabulary:
             kept = np.unique(slot, return_index=True)[1]
             table = np.full(1 << bits, -1, np.int32)
             table[slot[kept]] = np.arange(len(kept))
-            yield table, pairs[kept, 0], pairs[kept, 1], pairs[kept, 2]
+            yield table, *np.append(pairs[kept], [[-1, NEVER, 0]], axis=0).T.copy()
             pairs, turn = np.delete(pairs, kept, axis=0), turn + 1
 
     @staticmethod
@@ -88,12 +92,15 @@ class Vocabulary:
 
     def look_up(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and piece that each pair merges to; pairs that don't merge rank ``NEVER``."""
-        key = left << 32 | right
-        rank, piece = np.full(key.shape, NEVER), np.zeros(key.shape, np.int64)
+        key = left.astype(np.int64) << 32 | right
+        rank, piece, open_ = np.full(len(key), NEVER), np.zeros(len(key), np.int64), np.arange(len(key))
         for turn, (table, keys, ranks, pieces) in enumerate(self._tables):
             at = table[self._slot(key, turn, 20)]
-            hit = (at >= 0) & (keys[at] == key)
-            rank[hit], piece[hit] = ranks[at[hit]], pieces[at[hit]]
+            hit = keys[at] == key
+            rank[open_], piece[open_] = np.where(hit, ranks[at], NEVER), pieces[at]
+            # Only a pair whose slot another one holds can be in the next table.
+            rest = np.flatnonzero(~hit & (at >= 0))
+            key, open_ = key[rest], open_[rest]
         return rank, piece
 
     def tokens(self, pieces: Iterable[int]) -> bytes:
@@ -160,45 +167,41 @@ def merge_word(word: str, vocab: Vocabulary, dropout: float, key: int) -> list[i
 
 def merge_words(words: list[str], vocab: Vocabulary,
                 skipped: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The same merges as in ``merge_word`` for many words of one length, a merge in each per step.
+    """The same merges as in ``merge_word`` for many words, a merge in each per step.
 
     The bits of ``skipped`` say which of a word's merges, in their order, are skipped.  Gives
     positions of words, their pieces in rows, and how many merges came up (skipped ones
     too), for all words that end up with equally many pieces.
     """
-    size = len(words[0])
-    parts = vocab.of_char[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(-1, size)]
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    # A row per word, which ends with at least one ``NO_PIECE``; this also parts it from the next row's word.
+    width = lengths.max() + 1
+    rows = np.full((len(words), width), NO_PIECE, np.int32)
+    rows[np.arange(width) < lengths[:, None]] = vocab.of_char[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
+    parts = rows.reshape(-1)
+    after = np.arange(1, len(parts) + 1)
+    before = after - 2
+    ranks, pieces = vocab.look_up(parts, np.append(parts[1:], NO_PIECE))
     word, turn = np.arange(len(words)), np.zeros(len(words), np.uint64)
-    rank, piece = vocab.look_up(parts[:, :-1], parts[:, 1:])
     while len(word):
-        if not rank.shape[1]:
-            yield word, parts, turn
-            return
-        best = rank.argmin(axis=1)
-        row = np.arange(len(word))
-        while len(row := row[(rank[row, best[row]] < NEVER) & (skipped[row] >> turn[row] & 1 > 0)]):
-            rank[row, best[row]] = NEVER
-            turn[row] += 1
-            best[row] = rank[row].argmin(axis=1)
-        more = rank[np.arange(len(word)), best] < NEVER
-        yield word[~more], parts[~more], turn[~more]
-        word, best, parts, rank, piece, turn, skipped = (
-            x[more] for x in (word, best, parts, rank, piece, turn, skipped))
-        row = np.arange(len(word))
-        parts[row, best] = piece[row, best]
-        turn += 1
-
-        def without(x: np.ndarray, at: np.ndarray) -> np.ndarray:
-            keep = np.ones(x.shape, bool)
-            keep[row, at] = False
-            return x[keep].reshape(len(x), -1) if len(x) else x[:, 1:]
-
-        parts, rank, piece = without(parts, best + 1), without(rank, best), without(piece, best)
-        for shift in (-1, 0):  # the pairs on both sides of the new piece
-            at = best + shift
-            some = np.flatnonzero((at >= 0) & (at < rank.shape[1]))
-            at = at[some]
-            rank[some, at], piece[some, at] = vocab.look_up(parts[some, at], parts[some, at + 1])
+        best = word * width + ranks.reshape(-1, width)[word].argmin(axis=1)
+        more = ranks[best] < NEVER
+        word, best = word[more], best[more]
+        skip = (skipped[word] >> turn[word] & 1).astype(bool)
+        turn[word] += 1
+        ranks[best[skip]] = NEVER
+        best = best[~skip]
+        gone = after[best]
+        end = after[gone]
+        parts[best], parts[gone], ranks[gone] = pieces[best], NO_PIECE, NEVER
+        after[best], before[end] = end, best
+        left, right = np.append(before[best], best), np.append(best, end)
+        ranks[left], pieces[left] = vocab.look_up(parts[left], parts[right])
+    left_over = rows != NO_PIECE
+    sizes = left_over.sum(axis=1)
+    for size in np.unique(sizes):
+        at = np.flatnonzero(sizes == size)
+        yield at, rows[at][left_over[at]].reshape(-1, size), turn[at]
 
 
 class Numbers(dict):
@@ -238,8 +241,8 @@ class Cuts:
         tokens, end = [self.tokens], len(self.tokens)
         texts = [self.words[w].replace(" ", MARK) for w in word.tolist()]
         lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-        same = (np.flatnonzero(lengths == length) for length in np.unique(lengths))
-        for group in (part for g in same for part in np.array_split(g, len(g) // TOGETHER + 1)):
+        by_length = np.argsort(lengths, kind="stable")
+        for group in (by_length[k:k + TOGETHER] for k in range(0, len(word), TOGETHER)):
             for places, rows, came in merge_words([texts[k] for k in group.tolist()], self.vocab, skipped[group]):
                 at, spelled = group[places], (rows >= RAW).any(axis=1)
                 turns[at] = came
